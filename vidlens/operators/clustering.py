@@ -240,6 +240,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def save_centroids(cents: Centroids, path: str) -> None:
+    """Store centres as a reusable model table: k, cluster, m, dim, total (dim null if empty)."""
+    (cents.sizes.join(cents.totals, ["k", "cluster"], "left")
+     .select("k", "cluster", "m", "dim", "total").write.mode("overwrite").parquet(path))
+
+
+def load_centroids(spark: SparkSession, path: str) -> Centroids:
+    """Load centres stored by :func:`save_centroids`."""
+    table = spark.read.parquet(path)
+    return Centroids(table.where(F.col("dim").isNotNull()).select("k", "cluster", "dim", "total"),
+                     table.select("k", "cluster", "m").distinct())
+
+
 def clustering_score(assignments: DataFrame) -> DataFrame:
     """k, n_channels, avg_sq_distance: mean squared distance to the assigned centre."""
     return assignments.groupBy("k").agg(

@@ -24,6 +24,13 @@ def split_titles(videos: DataFrame) -> DataFrame:
     return videos.select("line_id", "channel", F.posexplode(tokens).alias("pos", "token"))
 
 
+def split_titles_keeping(videos: DataFrame) -> DataFrame:
+    """Title tokens with every other column of ``videos`` kept (title dropped)."""
+    tokens = F.filter(F.split(F.col("title"), TOKEN_SPLIT_REGEX), lambda t: t != "")
+    keep = [c for c in videos.columns if c != "title"]
+    return videos.select(*keep, F.posexplode(tokens).alias("pos", "token"))
+
+
 def normalize_word(token: F.Column, keep: str = WORD_KEEP) -> F.Column:
     """Delete characters outside ``keep`` (a regex class body), then lower-case."""
     return F.lower(F.regexp_replace(token, f"[^{keep}]", ""))
@@ -33,11 +40,14 @@ def title_words(tokens: DataFrame, keep: str = WORD_KEEP,
                 min_length: int = MIN_WORD_LENGTH) -> DataFrame:
     """Words from tokens: line_id, channel, pos, word; keeps words of ``min_length`` or more.
 
+    Columns other than ``token`` pass through unchanged.
+
     ``keep=WORD_KEEP_AS_CODED`` reproduces the original tokeniser, which kept only
     A to Z and lower-case a.
     """
     word = normalize_word(F.col("token"), keep)
-    return (tokens.select("line_id", "channel", "pos", word.alias("word"))
+    keep_cols = [c for c in tokens.columns if c != "token"]
+    return (tokens.select(*keep_cols, word.alias("word"))
             .where(F.length("word") >= min_length))
 
 

@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.config import WORD_KEEP_AS_CODED
-from vidlens.operators import engagement, parsing, text
+from vidlens.config import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, WORD_KEEP_AS_CODED
+from vidlens.functions.lines import channel_from_file_name
+from vidlens.operators import (approx, clustering, engagement, manifest, parsing, quality,
+                               responses, similarity, text)
+from vidlens.plans import jobs
 from vidlens.plans.corpus import Corpus
+from vidlens.session import work_path
+from vidlens.sources import files, tables
 
 
 # Parsing and engagement -------------------------------------------------------------
@@ -60,11 +65,6 @@ def with_global_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.with_global_averages(_metrics(spark, data_dir))
 
 
-def _titled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = Corpus(spark, data_dir)
-    return engagement.video_metrics(corpus.videos)
-
-
 def above_channel_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles beating their channel's means on views, comments and ratio."""
     corpus = Corpus(spark, data_dir)
@@ -148,3 +148,416 @@ def cumulative_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_channel_vectors_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense vectors of the running totals, the original clustering input."""
     return Corpus(spark, data_dir).cumulative_vectors
+
+
+# Jobs that write files -----------------------------------------------------------------
+
+def compact_channel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compacted (file name, line) store of every collected line."""
+    return jobs.compact_channel_lines(spark, data_dir, work_path(spark, "compacted_lines"))
+
+
+def read_compacted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compacted store, written and read back."""
+    path = work_path(spark, "compacted_lines")
+    jobs.compact_channel_lines(spark, data_dir, path)
+    return files.read_compacted_lines(spark, path)
+
+
+def channel_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The averages report as written (read back)."""
+    return jobs.channel_statistics_report(spark, data_dir, work_path(spark, "channel_statistics"))
+
+
+def read_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written averages report loaded back as names and three doubles."""
+    path = work_path(spark, "channel_statistics")
+    jobs.channel_statistics_report(spark, data_dir, path)
+    return files.read_channel_stats(spark, path)
+
+
+def above_average_title_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected titles of both scopes, written per scope and channel."""
+    return jobs.above_average_title_export(spark, data_dir, work_path(spark, "selected_titles"))
+
+
+def read_selected_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written title folders read back with scope and channel from the layout."""
+    path = work_path(spark, "selected_titles")
+    jobs.above_average_title_export(spark, data_dir, path)
+    return files.read_titles(spark, path)
+
+
+def vocabulary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted vocabulary with dimensions, written one word per line."""
+    return jobs.vocabulary_export(spark, data_dir, work_path(spark, "vocabulary"))
+
+
+def channel_vector_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense channel vectors, written as labelled count lines."""
+    return jobs.channel_vector_export(spark, data_dir, work_path(spark, "vectors"))
+
+
+def read_channel_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written labelled vectors read back as double arrays."""
+    path = work_path(spark, "vectors")
+    jobs.channel_vector_export(spark, data_dir, path)
+    return files.read_vectors(spark, path)
+
+
+def kmeans_sweep_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means for every k from 2 to n-2, with labels of every round and a score log."""
+    return jobs.kmeans_sweep_export(spark, data_dir, work_path(spark, "kmeans_sweep"))
+
+
+def elbow_curve_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original elbow curve: fixed seeds over running-total vectors."""
+    return jobs.elbow_curve_as_coded(spark, data_dir, work_path(spark, "elbow_as_coded"))
+
+
+def export_channel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed videos written as per-channel files and parsed back."""
+    return jobs.export_channel_files(spark, data_dir, work_path(spark, "channel_files"))
+
+
+def ingest_stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel videos after ingesting the latest stored responses, with files rewritten."""
+    path = work_path(spark, "channel_files")
+    jobs.export_channel_files(spark, data_dir, path)
+    return jobs.ingest_stored_responses(spark, data_dir, path).select(
+        "channel", "source", "video_id", "line_id", "views", "likes", "dislikes", "comments", "title")
+
+
+def engagement_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected titles recomputed over the videos after ingest."""
+    return jobs.engagement_report_refresh(spark, data_dir, work_path(spark, "engagement_refresh"))
+
+
+# Manifest ------------------------------------------------------------------------------
+
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifest.read_manifest(tables.manifest_lines(spark, data_dir))
+
+
+def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest entries (channel, reference)."""
+    return _entries(spark, data_dir)
+
+
+def classify_channel_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest entries with their reference kind."""
+    return manifest.classify_channel_refs(_entries(spark, data_dir))
+
+
+def pending_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed channels with no collected video yet."""
+    return manifest.pending_channels(_entries(spark, data_dir), Corpus(spark, data_dir).videos)
+
+
+def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every channel name in the manifest, the files or the responses."""
+    return manifest.manifest_coverage(_entries(spark, data_dir), Corpus(spark, data_dir).videos,
+                                      tables.channel_responses(spark, data_dir))
+
+
+def case_colliding_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel names differing only in letter case."""
+    lines = tables.video_lines(spark, data_dir)
+    names = (_entries(spark, data_dir).select("channel")
+             .unionByName(lines.select(channel_from_file_name(F.col("file_name")).alias("channel")))
+             .unionByName(tables.channel_responses(spark, data_dir).select("channel")))
+    return manifest.case_colliding_channels(names)
+
+
+# Stored responses ----------------------------------------------------------------------
+
+def channel_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads playlist, video count and page count of every looked-up channel."""
+    return responses.channel_uploads(tables.channel_responses(spark, data_dir))
+
+
+def distinct_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listed video ids per channel."""
+    return responses.distinct_video_ids(tables.playlist_pages(spark, data_dir))
+
+
+def batch_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed video ids packed into requests of 50."""
+    return responses.batch_video_ids(tables.playlist_pages(spark, data_dir))
+
+
+def videos_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per returned video and fetch."""
+    return responses.videos_from_responses(tables.video_batches(spark, data_dir))
+
+
+def latest_video_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's most recent record."""
+    return responses.latest_video_snapshot(tables.video_batches(spark, data_dir))
+
+
+def incomplete_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced, listed and returned video counts per collected channel."""
+    return responses.incomplete_collections(tables.channel_responses(spark, data_dir),
+                                            tables.playlist_pages(spark, data_dir),
+                                            tables.video_batches(spark, data_dir))
+
+
+def response_problem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problem counts of the stored responses per table."""
+    return responses.response_problem_counts(tables.channel_responses(spark, data_dir),
+                                             tables.playlist_pages(spark, data_dir),
+                                             tables.video_batches(spark, data_dir))
+
+
+def unfetched_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed ids no stored response returned, packed into requests."""
+    return responses.unfetched_video_ids(tables.playlist_pages(spark, data_dir),
+                                         tables.video_batches(spark, data_dir))
+
+
+def video_counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter changes of videos fetched more than once."""
+    return responses.video_counter_growth(tables.video_batches(spark, data_dir))
+
+
+def channel_refresh_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old files versus latest collections."""
+    return responses.channel_refresh_delta(Corpus(spark, data_dir).videos,
+                                           jobs.ingested_videos(spark, data_dir))
+
+
+# Quality and profiles ------------------------------------------------------------------
+
+def _selected(corpus: Corpus) -> DataFrame:
+    metrics = corpus.videos.select("line_id", "channel", "views", "comments", "title",
+                                   engagement.ratio(F.col("likes"), F.col("dislikes")).alias("ratio"))
+    return engagement.above_channel_average(engagement.with_channel_averages(metrics))
+
+
+def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles occurring twice or more within a channel."""
+    return quality.repeated_titles(Corpus(spark, data_dir).videos)
+
+
+def counter_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of unavailable counters per channel."""
+    return quality.counter_availability(Corpus(spark, data_dir).videos)
+
+
+def channel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, lines and parsed lines per channel."""
+    corpus = Corpus(spark, data_dir)
+    return quality.channel_files(corpus.lines, corpus.videos)
+
+
+def channel_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-channel profile of engagement and vocabulary."""
+    corpus = Corpus(spark, data_dir)
+    return quality.channel_engagement_profile(engagement.channel_averages(corpus.metrics),
+                                              _selected(corpus), corpus.counts)
+
+
+def selected_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word use in selected titles against all titles."""
+    corpus = Corpus(spark, data_dir)
+    return quality.selected_title_words(corpus.words, _selected(corpus))
+
+
+def title_vs_performance_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement and selection rate by title word count."""
+    corpus = Corpus(spark, data_dir)
+    return quality.title_vs_performance_by_length(corpus.metrics, corpus.words, _selected(corpus))
+
+
+# Approximate aggregates ----------------------------------------------------------------
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct words overall and per channel."""
+    return approx.approx_vocabulary_size(Corpus(spark, data_dir).words)
+
+
+def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of views per channel."""
+    return approx.approx_view_quantiles(Corpus(spark, data_dir).videos)
+
+
+def approx_distinct_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listed ids per channel."""
+    return approx.approx_distinct_ids(responses.page_items(tables.playlist_pages(spark, data_dir)))
+
+
+# Similarity ----------------------------------------------------------------------------
+
+def similar_channels_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most cosine-similar channels of every channel."""
+    return similarity.similar_channels_topk(Corpus(spark, data_dir).entries)
+
+
+def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel pairs with cosine similarity of at least 0.8."""
+    return similarity.similar_channel_pairs(Corpus(spark, data_dir).entries, 0.8)
+
+
+# Clustering ----------------------------------------------------------------------------
+
+def _seeds(corpus: Corpus, ks: list[int], seed: int = DEFAULT_SEED) -> DataFrame:
+    return clustering.hashed_seeds(corpus.channels, ks, seed)
+
+
+def _default_ks(corpus: Corpus) -> list[int]:
+    return [min(DEFAULT_K, corpus.channels.count())]
+
+
+def initial_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k starting centres: the vectors of k distinct channels, labelled 0 to k-1."""
+    corpus = Corpus(spark, data_dir)
+    seeds = _seeds(corpus, _default_ks(corpus))
+    return seeds.join(corpus.vectors, "channel").select(
+        F.col("cluster").cast("int"), "channel", "vector")
+
+
+def _round_one(corpus: Corpus):
+    seeds = _seeds(corpus, _default_ks(corpus))
+    entries = corpus.entries
+    norms = clustering.point_norms(entries, corpus.channels)
+    cents = clustering.seed_centroids(entries, seeds)
+    return entries, norms, cents
+
+
+def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared distance of every channel to every seed centre."""
+    entries, norms, cents = _round_one(Corpus(spark, data_dir))
+    return clustering.centroid_distances(entries, norms, cents).select(
+        "channel", F.col("cluster").cast("int"), "d2")
+
+
+def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest seed centre of every channel."""
+    entries, norms, cents = _round_one(Corpus(spark, data_dir))
+    return clustering.assign_clusters(entries, norms, cents).select(
+        "channel", F.col("cluster").cast("int"), "d2")
+
+
+def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centres moved to their members' means after one assignment to the seeds."""
+    corpus = Corpus(spark, data_dir)
+    entries, norms, cents = _round_one(corpus)
+    labels = clustering.assign_clusters(entries, norms, cents)
+    moved = clustering.update_centroids(entries, labels, cents)
+    members = labels.groupBy("k", "cluster").agg(F.count(F.lit(1)).alias("n_members"))
+    size = text.vocabulary_size(corpus.indexed_vocabulary)
+    means = clustering.centre_vectors(moved).select(
+        F.col("cluster").alias("channel"), "dim", "value")
+    vectors = text.dense_vectors(means, moved.sizes.select(F.col("cluster").alias("channel")), size)
+    return (vectors.select(F.col("channel").alias("cluster"), "vector")
+            .join(members.select("cluster", "n_members"), "cluster", "left")
+            .select(F.col("cluster").cast("int"),
+                    F.coalesce("n_members", F.lit(0)).cast("bigint").alias("n_members"), "vector"))
+
+
+def changed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels whose cluster changes between the first and the second k-means round."""
+    corpus = Corpus(spark, data_dir)
+    entries, norms, cents = _round_one(corpus)
+    first = clustering.assign_clusters(entries, norms, cents)
+    moved = clustering.update_centroids(entries, first, cents)
+    second = clustering.assign_clusters(entries, norms, moved)
+    return clustering.changed_assignments(second, first).select(
+        "channel", F.col("previous_cluster").cast("int"), F.col("cluster").cast("int"))
+
+
+def _kmeans(corpus: Corpus, move_centroids: bool = True) -> clustering.KMeansResult:
+    seeds = _seeds(corpus, _default_ks(corpus))
+    return clustering.kmeans(corpus.entries, corpus.channels, seeds,
+                             max_iter=DEFAULT_MAX_ITER, move_centroids=move_centroids)
+
+
+def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lloyd's k-means from seeded centres until no label changes."""
+    result = _kmeans(Corpus(spark, data_dir))
+    return result.assignments.select("channel", F.col("cluster").cast("int"),
+                                     F.col("iteration").cast("int"), "d2")
+
+
+def kmeans_fixed_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original clustering whose centres never move: scored against the seeds."""
+    result = _kmeans(Corpus(spark, data_dir), move_centroids=False)
+    return clustering.clustering_score(result.assignments).select(
+        F.col("k").cast("int"), F.lit(2).alias("iterations"), "avg_sq_distance")
+
+
+def clustering_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean squared distance to the final centre of a k-means run."""
+    result = _kmeans(Corpus(spark, data_dir))
+    return clustering.clustering_score(result.assignments).select(
+        F.col("k").cast("int"), "n_channels", "avg_sq_distance")
+
+
+def assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every round's labels of a k-means run, written partitioned by k and iteration."""
+    result = _kmeans(Corpus(spark, data_dir))
+    path = work_path(spark, "assignments")
+    files.write_assignments(result.history, path)
+    return files.read_assignments(spark, path).select(
+        F.col("k").cast("int"), F.col("iteration").cast("int"), "channel",
+        F.col("cluster").cast("int"))
+
+
+def cluster_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten heaviest words of every final k-means centre."""
+    corpus = Corpus(spark, data_dir)
+    result = _kmeans(corpus)
+    means = clustering.centre_vectors(result.centroids)
+    return clustering.top_words(means, corpus.indexed_vocabulary, 10).select(
+        F.col("cluster").cast("int"), F.col("rank").cast("int"), "word", "weight")
+
+
+SWEEP_KS = (2, 3, 4, 5, 6, 8, 10, 12, 16)
+
+
+def kmeans_sweep_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elbow curve for a list of k: rounds used, empty clusters and mean squared distance."""
+    corpus = Corpus(spark, data_dir)
+    n = corpus.channels.count()
+    ks = [k for k in SWEEP_KS if k <= n]
+    result = clustering.kmeans(corpus.entries, corpus.channels, _seeds(corpus, ks),
+                               max_iter=DEFAULT_MAX_ITER)
+    scores = clustering.clustering_score(result.assignments)
+    used = result.assignments.groupBy("k").agg(
+        F.count_distinct("cluster").alias("_used"), F.max("iteration").alias("iterations"))
+    return scores.join(used, "k").select(
+        F.col("k").cast("int"), F.col("iterations").cast("int"),
+        (F.col("k") - F.col("_used")).cast("int").alias("n_empty"), "avg_sq_distance")
+
+
+def score_log_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Scores of several k appended by ``runs`` runs to one log; returns the log."""
+    corpus = Corpus(spark, data_dir)
+    n = corpus.channels.count()
+    ks = [k for k in SWEEP_KS[:4] if k <= n]
+    path = work_path(spark, "score_log")
+    for _ in range(runs):
+        result = clustering.kmeans(corpus.entries, corpus.channels, _seeds(corpus, ks),
+                                   max_iter=DEFAULT_MAX_ITER)
+        files.append_scores(clustering.clustering_score(result.assignments)
+                            .select(F.col("k").cast("int"), "avg_sq_distance"), path)
+    return files.read_scores(spark, path)
+
+
+def assign_new_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place newly collected channels in the nearest cluster learned from channels on file."""
+    corpus = Corpus(spark, data_dir)
+    result = _kmeans(corpus)
+    model_path = work_path(spark, "kmeans_model")
+    clustering.save_centroids(result.centroids, model_path)
+    model = clustering.load_centroids(spark, model_path)
+    snapshot = responses.latest_video_snapshot(tables.video_batches(spark, data_dir))
+    new = snapshot.join(corpus.channels, "channel", "left_anti")
+    titled = new.select(F.monotonically_increasing_id().alias("line_id"), "channel", "title")
+    words = text.title_words(text.split_titles(titled))
+    entries = text.sparse_vectors(text.channel_word_counts(words), corpus.indexed_vocabulary)
+    channels = new.select("channel").distinct()
+    norms = clustering.point_norms(entries, channels)
+    labels = clustering.assign_clusters(entries, norms, model)
+    return labels.select("channel", F.col("cluster").cast("int"), "d2")
