@@ -105,3 +105,32 @@ def test_hashed_seeds_are_distinct_prefixes(spark):
         assert sorted(chosen) == list(range(k))
         assert len(set(chosen.values())) == k
     assert all(by_k[9][c] == by_k[5][c] for c in range(5))
+
+
+@pytest.mark.parametrize("trial", [2, 3])
+def test_blocked_kernel_kmeans_matches_numpy(spark, trial):
+    from vidlens.operators.kernel_kmeans import blocked_kernel_kmeans
+
+    rng = np.random.default_rng(trial)
+    x = rng.poisson(0.6, size=(25, 10)) * rng.integers(1, 4, size=(25, 1))
+    rows = [(i, d, float(v)) for i, vec in enumerate(x) for d, v in enumerate(vec) if v != 0]
+    entries = spark.createDataFrame(rows, "channel long, dim long, value double")
+    channels = spark.createDataFrame([(i,) for i in range(len(x))], "channel long")
+    seed_idx = {2: [3, 4], 4: [0, 5, 9, 11], 6: [1, 2, 6, 7, 8, 10]}
+    seeds = spark.createDataFrame(
+        [(k, c, ch) for k, idx in seed_idx.items() for c, ch in enumerate(idx)],
+        "k int, cluster int, channel long")
+    gram = gram_matrix(entries, channels, block_size=6)
+    got = blocked_kernel_kmeans(gram, seeds, n=len(x), blocks=3).assignments.collect()
+    capped = blocked_kernel_kmeans(gram, seeds, n=len(x), blocks=2, max_iter=2,
+                                   fail_unconverged=False).assignments.collect()
+    for k, idx in seed_idx.items():
+        labels, iterations, d2 = _numpy_lloyd(x, idx)
+        want = {i: (int(labels[i]), iterations, round(float(d2[i]), 6)) for i in range(len(x))}
+        have = {r["channel"]: (r["cluster"], r["iteration"], round(r["d2"], 6)) for r in got if r["k"] == k}
+        assert have == want
+        labels2, it2, d22 = _numpy_lloyd(x, idx, max_iter=2)
+        want2 = {i: (int(labels2[i]), it2, round(float(d22[i]), 6)) for i in range(len(x))}
+        have2 = {r["channel"]: (r["cluster"], r["iteration"], round(r["d2"], 6))
+                 for r in capped if r["k"] == k}
+        assert have2 == want2

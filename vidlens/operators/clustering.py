@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.config import DEFAULT_MAX_ITER, TIE_RELATIVE
+from vidlens.config import BROADCAST_MAX_ROWS, DEFAULT_MAX_ITER, TIE_RELATIVE
 from vidlens.functions.ranking import rank_distinct
 from vidlens.session import broadcast_if_small, cut_lineage
 
@@ -31,12 +31,15 @@ class Centroids:
 
     totals: DataFrame
     sizes: DataFrame
+    broadcastable: bool | None = None  # measured when materialised
 
-    def materialise(self) -> "Centroids":
-        return Centroids(cut_lineage(self.totals), cut_lineage(self.sizes))
+    def materialise(self, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> "Centroids":
+        totals = cut_lineage(self.totals)
+        return Centroids(totals, cut_lineage(self.sizes), totals.count() <= max_broadcast_rows)
 
     def only(self, ks: list[int]) -> "Centroids":
-        return Centroids(self.totals.where(F.col("k").isin(ks)), self.sizes.where(F.col("k").isin(ks)))
+        return Centroids(self.totals.where(F.col("k").isin(ks)),
+                         self.sizes.where(F.col("k").isin(ks)), self.broadcastable)
 
 
 def point_norms(entries: DataFrame, channels: DataFrame) -> DataFrame:
@@ -96,7 +99,10 @@ def centroid_distances(entries: DataFrame, norms: DataFrame, cents: Centroids) -
     stat_list = stats.select(
         F.collect_list(F.struct("k", "cluster", "m", "csq"))).scalar()
     grid = norms.select("channel", "sq", F.inline(stat_list))
-    totals = broadcast_if_small(cents.totals)
+    if cents.broadcastable is None:
+        totals = broadcast_if_small(cents.totals)
+    else:
+        totals = F.broadcast(cents.totals) if cents.broadcastable else cents.totals
     dots = (entries.join(totals, "dim")
             .groupBy("k", "cluster", "channel")
             .agg(F.sum(F.col("value") * F.col("total")).alias("dot")))
@@ -191,7 +197,7 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
     columns = ["k", "channel", "cluster", "iteration", "d2"]
     while active:
         iteration += 1
-        labels = cut_lineage(assign_clusters(entries, norms, cents)
+        labels = cut_lineage(_with_previous(assign_clusters(entries, norms, cents), previous)
                              .withColumn("iteration", F.lit(iteration)))
         rounds.append(labels)
         if not move_centroids:
@@ -204,7 +210,7 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
             break
         converged: list[int] = []
         if previous is not None:
-            changed = _counts_by_k(changed_assignments(labels, previous))
+            changed = _changed_by_k(labels)
             converged = [k for k in active if changed.get(k, 0) == 0]
         capped: list[int] = []
         if max_iter is not None and iteration >= max_iter:
@@ -226,13 +232,28 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
         iterations.update({k: iteration for k in converged + capped})
         active = [k for k in active if k not in converged and k not in capped]
         cents = moved.only(active)
-        previous = labels.where(F.col("k").isin(active))
+        previous = labels.where(F.col("k").isin(active)).select("k", "channel", "cluster")
     centroids = Centroids(_union([c.totals for c in final_cents]),
                           _union([c.sizes for c in final_cents]))
     history = _union(rounds).select("k", "iteration", "channel", "cluster")
     return KMeansResult(_union(final_labels), history, centroids, iterations)
 
 
+def _with_previous(labels: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Labels with the previous round's cluster of each channel (null in the first round)."""
+    if previous is None:
+        return labels.withColumn("previous_cluster", F.lit(None).cast("int"))
+    prev = previous.select("k", "channel", F.col("cluster").alias("previous_cluster"))
+    return labels.join(prev, ["k", "channel"], "left")
+
+
+def _changed_by_k(labels: DataFrame) -> dict[int, int]:
+    """Number of channels per k whose label differs from the previous round."""
+    changed = labels.where(~F.col("cluster").eqNullSafe(F.col("previous_cluster")))
+    return {row["k"]: row["n"] for row in
+            changed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:

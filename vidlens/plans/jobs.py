@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlens.config import DEFAULT_SEED
-from vidlens.operators import clustering, engagement, parsing, responses
+from vidlens.operators import clustering, engagement, parsing, responses, text
 from vidlens.operators.gram import gram_matrix
-from vidlens.operators.kernel_kmeans import kernel_kmeans
+from vidlens.operators.kernel_kmeans import blocked_kernel_kmeans
 from vidlens.plans.corpus import Corpus
 from vidlens.session import cut_lineage
 from vidlens.sources import files, tables
@@ -73,12 +73,31 @@ def sweep_ks(n: int) -> list[int]:
 
 def kmeans_sweep(spark: SparkSession, corpus_entries: DataFrame, channels: DataFrame, ks: list[int],
                  seed: int = DEFAULT_SEED, move_centroids: bool = True) -> clustering.KMeansResult | None:
-    """k-means for every k in ``ks`` on the Gram matrix of the channel vectors."""
+    """k-means for every k in ``ks`` on the Gram matrix of the channel vectors.
+
+    Channels get integer ids (their rank by name); the Gram matrix is split into
+    row blocks, one task per block, and each round multiplies a block with the
+    table of centre members inside its task.
+    """
     if not ks:
         return None
-    seeds = clustering.hashed_seeds(channels, ks, seed)
-    gram = gram_matrix(corpus_entries, channels)
-    return kernel_kmeans(gram, seeds, max_iter=None, move_centroids=move_centroids)
+    # Rounds join and group on integer channel ids rather than names.
+    ids = cut_lineage(text.rank_channels(channels).select("channel", F.col("rank").alias("cid")))
+    seeds = clustering.hashed_seeds(channels, ks, seed).join(ids, "channel").select(
+        "k", "cluster", F.col("cid").alias("channel"))
+    entries = corpus_entries.join(ids, "channel").select(F.col("cid").alias("channel"), "dim", "value")
+    gram = gram_matrix(entries, ids.select(F.col("cid").alias("channel")))
+    n = ids.count()
+    blocks = max(1, min(spark.sparkContext.defaultParallelism, n))
+    result = blocked_kernel_kmeans(gram, seeds, n, blocks, max_iter=None,
+                                   move_centroids=move_centroids)
+    names = ids.select(F.col("cid").alias("channel"), F.col("channel").alias("_name"))
+
+    def named(df: DataFrame) -> DataFrame:
+        return df.join(names, "channel").drop("channel").withColumnRenamed("_name", "channel")
+
+    return clustering.KMeansResult(named(result.assignments), named(result.history), None,
+                                   result.iterations)
 
 
 def kmeans_sweep_export(spark: SparkSession, data_dir: str, out_dir: str,
