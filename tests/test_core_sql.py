@@ -41,6 +41,43 @@ CASES = [
      ["channel", "word", "n"]),
     ("index_vocabulary", q.index_vocabulary, sql.INDEX_VOCABULARY_SQL, ["word", "dim"]),
     ("index_tokens", q.index_tokens, sql.INDEX_TOKENS_SQL, ["line_id", "pos", "channel", "word", "dim"]),
+    ("cumulative_word_counts", q.cumulative_word_counts, sql.CUMULATIVE_WORD_COUNTS_SQL,
+     ["channel", "word", "n"]),
+    ("read_manifest", q.read_manifest, sql.READ_MANIFEST_SQL, ["line_id", "channel", "channel_ref"]),
+    ("classify_channel_refs", q.classify_channel_refs, sql.CLASSIFY_CHANNEL_REFS_SQL,
+     ["line_id", "channel", "channel_ref", "ref_kind"]),
+    ("pending_channels", q.pending_channels, sql.PENDING_CHANNELS_SQL,
+     ["channel", "channel_ref", "ref_kind"]),
+    ("manifest_coverage", q.manifest_coverage, sql.MANIFEST_COVERAGE_SQL,
+     ["channel", "n_listings", "n_videos", "has_responses", "status"]),
+    ("channel_uploads", q.channel_uploads, sql.CHANNEL_UPLOADS_SQL,
+     ["channel", "fetched_at", "playlist_id", "video_count", "page_count"]),
+    ("distinct_video_ids", q.distinct_video_ids, sql.DISTINCT_VIDEO_IDS_SQL, ["channel", "video_id"]),
+    ("batch_video_ids", q.batch_video_ids, sql.BATCH_VIDEO_IDS_SQL, ["channel", "batch", "n_ids", "ids"]),
+    ("videos_from_responses", q.videos_from_responses, sql.VIDEOS_FROM_RESPONSES_SQL,
+     ["channel", "video_id", "fetched_at", "title", "views", "likes", "dislikes", "comments"]),
+    ("latest_video_snapshot", q.latest_video_snapshot, sql.LATEST_VIDEO_SNAPSHOT_SQL,
+     ["channel", "video_id", "fetched_at", "title", "views", "likes", "dislikes", "comments"]),
+    ("video_counter_growth", q.video_counter_growth, sql.VIDEO_COUNTER_GROWTH_SQL,
+     ["channel", "video_id", "first_at", "last_at", "views_delta", "likes_delta", "comments_delta"]),
+    ("unfetched_video_ids", q.unfetched_video_ids, sql.UNFETCHED_VIDEO_IDS_SQL,
+     ["channel", "batch", "n_ids", "ids"]),
+    ("ingest_stored_responses", q.ingest_stored_responses, sql.INGEST_STORED_RESPONSES_SQL,
+     ["channel", "source", "video_id", "line_id", "views", "likes", "dislikes", "comments", "title"]),
+    ("repeated_titles", q.repeated_titles, sql.REPEATED_TITLES_SQL,
+     ["channel", "title", "n", "n_lines_identical"]),
+    ("counter_availability", q.counter_availability, sql.COUNTER_AVAILABILITY_SQL,
+     ["channel", "n_videos", "views_na", "likes_na", "dislikes_na", "comments_na", "zero_dislikes"]),
+    ("channel_files", q.channel_files, sql.CHANNEL_FILES_SQL,
+     ["channel", "n_files", "n_lines", "n_parsed"]),
+    ("channel_engagement_profile", q.channel_engagement_profile, sql.CHANNEL_ENGAGEMENT_PROFILE_SQL,
+     ["channel", "n_videos", "avg_views", "avg_comments", "avg_ratio", "n_selected",
+      "share_selected", "n_tokens", "n_words"]),
+    ("selected_title_words", q.selected_title_words, sql.SELECTED_TITLE_WORDS_SQL,
+     ["word", "n_all", "n_selected", "n_channels_selected"]),
+    ("title_vs_performance_by_length", q.title_vs_performance_by_length,
+     sql.TITLE_VS_PERFORMANCE_BY_LENGTH_SQL,
+     ["n_words", "n_videos", "avg_views", "avg_ratio", "share_selected"]),
 ]
 
 

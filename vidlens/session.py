@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 
 def build_session(app_name: str = "vidlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Session with the settings the operators are designed for.
 
     Adaptive execution re-plans joins with runtime sizes, coalesces small shuffle
@@ -35,6 +36,8 @@ def build_session(app_name: str = "vidlens", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
