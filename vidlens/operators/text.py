@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vidlens.config import MIN_WORD_LENGTH, TOKEN_SPLIT_REGEX, WORD_KEEP, WORD_KEEP_AS_CODED
 from vidlens.functions.ranking import rank_distinct
-from vidlens.functions.vectors import dense_from_entries
+from vidlens.functions.vectors import dense_from_sorted, sorted_entries
 
 
 def split_titles(videos: DataFrame) -> DataFrame:
@@ -91,8 +91,9 @@ def dense_vectors(entries: DataFrame, channels: DataFrame, size: F.Column) -> Da
     grouped = entries.groupBy("channel").agg(
         F.collect_list(F.struct(F.col("dim").cast("long").alias("dim"),
                                 F.col("value").alias("value"))).alias("_entries"))
-    return (channels.select("channel").join(grouped, "channel", "left")
-            .select("channel", dense_from_entries(F.col("_entries"), size).alias("vector")))
+    ordered = (channels.select("channel").join(grouped, "channel", "left")
+               .select("channel", sorted_entries(F.col("_entries")).alias("_sorted")))
+    return ordered.select("channel", dense_from_sorted(F.col("_sorted"), size).alias("vector"))
 
 
 def vocabulary_size(indexed_vocab: DataFrame) -> F.Column:
