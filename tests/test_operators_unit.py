@@ -183,3 +183,24 @@ def test_request_batches_of_fifty(spark):
     assert got == {("a", 0): 49, ("b", 0): 50, ("c", 0): 50, ("c", 1): 1}
     first = [r["ids"] for r in responses.batch_ids(df).where("channel = 'c' AND batch = 1").collect()]
     assert first == ["id050"]
+
+
+def test_raw_text_files_and_sequence_file_round_trip(spark, tmp_out):
+    import os
+
+    folder = f"{tmp_out}/raw"
+    os.makedirs(folder)
+    # Invented collected files with CRLF endings and names needing escapes.
+    with open(f"{folder}/a b+c.txt", "wb") as out:
+        out.write(b"1 | 2 | 3 | 4 | first\r\n5 | 6 | 7 | 8 | x | y\r\n")
+    with open(f"{folder}/007.2.txt", "wb") as out:
+        out.write("9 | 9 | 0 | 9 | café\n".encode())
+    lines = files.read_channel_text_files(spark, folder)
+    got = sorted((r["file_name"], r["line"]) for r in lines.collect())
+    assert got == [("007.2.txt", "9 | 9 | 0 | 9 | café"), ("a b+c.txt", "1 | 2 | 3 | 4 | first"),
+                   ("a b+c.txt", "5 | 6 | 7 | 8 | x | y")]
+    files.write_sequence_file(lines, f"{tmp_out}/seq")
+    back = sorted((r["file_name"], r["line"]) for r in files.read_sequence_file(spark, f"{tmp_out}/seq").collect())
+    assert back == got
+    parsed = parsing.parse_video_lines(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    assert sorted(r["channel"] for r in parsed.collect()) == ["007", "a b+c", "a b+c"]

@@ -29,7 +29,8 @@ def compact_channel_lines(spark: SparkSession, data_dir: str, out_path: str) ->
 
 def channel_statistics_report(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Write the averages report (channel rows and the global row) and read it back."""
-    stats = engagement.channel_statistics(Corpus(spark, data_dir).metrics)
+    # One row per channel: materialised once, then validated, written and read back.
+    stats = cut_lineage(engagement.channel_statistics(Corpus(spark, data_dir).metrics))
     files.write_channel_stats(stats, out_path)
     return files.read_channel_stats(spark, out_path)
 
@@ -60,10 +61,10 @@ def vocabulary_export(spark: SparkSession, data_dir: str, out_path: str) -> Data
 
 
 def channel_vector_export(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the labelled dense vectors; returns channel, vector."""
+    """Write the labelled dense vectors; returns them as read back (channel, vector)."""
     vectors = Corpus(spark, data_dir).vectors
     files.write_vectors(vectors, out_path)
-    return vectors
+    return files.read_vectors(spark, out_path)
 
 
 def sweep_ks(n: int) -> list[int]:
@@ -173,7 +174,7 @@ def engagement_report_refresh(spark: SparkSession, data_dir: str, out_dir: str)
     metrics = videos.select("_row", "channel", "source", "video_id", "line_id", "views", "comments",
                             "title",
                             engagement.ratio(F.col("likes"), F.col("dislikes")).alias("ratio"))
-    stats = engagement.channel_statistics(metrics)
+    stats = cut_lineage(engagement.channel_statistics(metrics))
     files.write_channel_stats(stats, f"{out_dir}/stats")
     selected = engagement.above_channel_average(engagement.with_channel_averages(metrics))
     files.write_titles(selected.select(F.lit("Channel").alias("scope"), "channel",
