@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlens.config import BROADCAST_MAX_ROWS, DEFAULT_MAX_ITER, TIE_RELATIVE
@@ -254,6 +254,14 @@ def _changed_by_k(labels: DataFrame) -> dict[int, int]:
             changed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _round_summary(labels: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """Per k: channels whose label changed, and the number of clusters in use."""
+    changed = (~F.col("cluster").eqNullSafe(F.col("previous_cluster"))).cast("long")
+    rows = labels.groupBy("k").agg(F.sum(changed).alias("n"),
+                                   F.count_distinct("cluster").alias("used")).collect()
+    return {r["k"]: r["n"] for r in rows}, {r["k"]: r["used"] for r in rows}
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -282,15 +290,8 @@ def clustering_score(assignments: DataFrame) -> DataFrame:
 
 def top_words(centre_means: DataFrame, indexed_vocab: DataFrame, top: int = 10) -> DataFrame:
     """cluster, rank, word, weight: each centre's ``top`` heaviest words (ties by word)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("k", "cluster").orderBy(F.desc("weight"), F.asc("word"))
     weights = (centre_means.where(F.col("value") > 0).join(indexed_vocab, "dim")
                .select("k", "cluster", "word", F.col("value").alias("weight")))
     return (weights.select("*", F.row_number().over(w).alias("rank"))
             .where(F.col("rank") <= top).select("k", "cluster", "rank", "word", "weight"))
-
-
-def tie_tolerant_less(a: Column, b: Column, tolerance: float = TIE_RELATIVE) -> Column:
-    """a < b by more than the relative tie tolerance."""
-    return a < b - F.abs(b) * F.lit(tolerance)
