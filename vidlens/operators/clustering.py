@@ -33,9 +33,20 @@ class Centroids:
     sizes: DataFrame
     broadcastable: bool | None = None  # measured when materialised
 
-    def materialise(self, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> "Centroids":
-        totals = cut_lineage(self.totals)
-        return Centroids(totals, cut_lineage(self.sizes), totals.count() <= max_broadcast_rows)
+    def materialise(self, broadcastable: bool | None = None,
+                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> "Centroids":
+        """Write sums and sizes as one table and return both views of it.
+
+        ``broadcastable`` states a known size bound; without it the written sums
+        are counted.
+        """
+        table = cut_lineage(self.sizes.join(self.totals, ["k", "cluster"], "left")
+                            .select("k", "cluster", "m", "dim", "total"))
+        totals = table.where(F.col("dim").isNotNull()).select("k", "cluster", "dim", "total")
+        sizes = table.select("k", "cluster", "m").distinct()
+        if broadcastable is None:
+            broadcastable = totals.count() <= max_broadcast_rows
+        return Centroids(totals, sizes, broadcastable)
 
     def only(self, ks: list[int]) -> "Centroids":
         return Centroids(self.totals.where(F.col("k").isin(ks)),
@@ -186,8 +197,12 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
     """
     entries = cut_lineage(entries.select("channel", "dim", "value"))
     norms = cut_lineage(point_norms(entries, channels))
-    cents = seed_centroids(entries, seeds).materialise()
-    active = sorted(_counts_by_k(seeds))
+    sizes_by_k = _counts_by_k(seeds)
+    active = sorted(sizes_by_k)
+    # Centre sums have at most (number of centres) x (dimensions in use) rows.
+    bound = sum(sizes_by_k.values()) * entries.select("dim").distinct().count()
+    small = bound <= BROADCAST_MAX_ROWS
+    cents = seed_centroids(entries, seeds).materialise(small)
     final_labels: list[DataFrame] = []
     final_cents: list[Centroids] = []
     rounds: list[DataFrame] = []
@@ -217,7 +232,7 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
             capped = [k for k in active if k not in converged]
             if capped and fail_unconverged:
                 raise RuntimeError(f"k-means did not converge within {max_iter} rounds for k={capped}")
-        moved = update_centroids(entries, labels, cents).materialise()
+        moved = update_centroids(entries, labels, cents).materialise(small)
         if converged:
             # Converged: the centres of this round are the means of the final members.
             final_labels.append(labels.where(F.col("k").isin(converged)).select(*columns))
