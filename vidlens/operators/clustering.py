@@ -9,8 +9,9 @@ members' vectors (``total``) and their number ``m``; the squared distance
 
 is then evaluated on integer-valued sums, which keeps ties exact for count data.
 
-Each round cuts lineage with a checkpoint; the driver only sees the number of
-changed labels per k, and a k leaves the active set once it has converged.
+Each round cuts lineage with a written table in the shared checkpoint folder;
+Spark's driver only sees the number of changed labels per k, and a k leaves the
+active set once it has converged.
 """
 
 from __future__ import annotations

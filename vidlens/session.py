@@ -1,7 +1,7 @@
 """Spark session, shared work folder and lineage cuts.
 
-Iterative jobs (k-means rounds) and reused small results cut their lineage with a
-reliable ``checkpoint()`` into the cluster's shared checkpoint folder, so a lost
+Iterative jobs (k-means rounds) and reused small results cut their lineage by
+writing a Parquet table into the cluster's shared checkpoint folder, so a lost
 executor never forces a recomputation from the raw tables.
 """
 
