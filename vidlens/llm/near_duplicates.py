@@ -184,7 +184,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, key: str
     roots = components(links).withColumnRenamed("node", "content")
     rooted = cut_lineage(sketched.select("doc", "content").join(roots, "content", "left")
                          .select("doc", F.coalesce("root", "content").alias("root")))
-    classes = rooted.groupBy("root").agg(F.min("doc").alias("class_id"), F.count("*").alias("class_size"))
+    # Stored, so that the join reads plain tables and can split a class with very many documents.
+    classes = cut_lineage(rooted.groupBy("root").agg(F.min("doc").alias("class_id"), F.count("*").alias("class_size")))
     return rooted.join(classes, "root").select(F.col("doc").alias(key), "class_id", "class_size")
 
 
