@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.llm.benchmark_leaks import find_leaks
+from vidlens.llm.benchmark_leaks import without_leaks
 from vidlens.llm.byte_pairs import encode_documents
 from vidlens.llm.line_rules import clean_lines
 from vidlens.llm.near_duplicates import keep_one_of_each
@@ -19,17 +19,29 @@ from vidlens.session import cut_lineage
 from vidlens.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in ``row``, where no name can clash."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text")
+
+
+def unpacked(kept: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns again."""
+    return kept.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in columns])
+
+
 def drop_poor_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the line rules keep, without the lines that failed."""
-    judged = clean_lines(docs).where("kept")
-    columns = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(docs.schema["n_chars"].dataType)}
-    return judged.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
+    judged = clean_lines(packed(docs)).where("kept").withColumn("text", F.col("clean_text"))
+    kept = unpacked(judged, docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents not predicted to be toxic."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return score_toxicity(docs, labels, ~held_out()).where("predicted = 0").select(*docs.columns)
+    return unpacked(score_toxicity(packed(docs), labels, ~held_out()).where("predicted = 0"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return unpacked(without_leaks(packed(docs), read_table(spark, sf_dir, "benchmark")), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlens.llm.text_batches import with_text_columns
 from vidlens.session import cut_lineage
 
 MAX_EDIT_SHARE = 0.1  # edits among an item's characters
@@ -168,3 +169,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MA
 
         found.append(texts.mapInPandas(search, schema))
     return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], schema)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MAX_EDIT_SHARE,
+                  min_chars: int = MIN_CHARS, text: str = "text", item: str = "item_id",
+                  item_text: str = "text") -> DataFrame:
+    """The documents that hold no benchmark passage, without a shuffle.
+
+    Each block of items is one more pass over the documents still left; a column
+    named ``leaked`` is replaced and dropped.
+    """
+    for block in item_blocks(benchmark, item, item_text, min_chars):
+        sent = docs.sparkSession.sparkContext.broadcast((block, max_edit_share))
+
+        def setup(sent=sent):
+            finder = LeakFinder(*sent.value)
+            return lambda texts: {"leaked": [any(True for _ in finder.find(plain(t or ""))) for t in texts]}
+
+        docs = with_text_columns(docs, text, setup, "leaked boolean").where("not leaked").drop("leaked")
+    return docs

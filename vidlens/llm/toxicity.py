@@ -34,7 +34,7 @@ DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 SPACED = re.compile(r"(?<!\S)[^\W_](?: [^\W_]){3,}(?!\S)")
 WORD = re.compile(r"[^\W\d_]+")
 CLASSES = 64  # letters of the character model; class 0 is everything that is no letter
-SAMPLE_DOCS = 10_000  # labelled documents that the scorer learns from
+SAMPLE_DOCS = 6_000  # labelled documents that the scorer learns from
 STEMS = (4, 5, 6, 7)  # letters of word beginnings that are features besides whole words
 TOXIC_FROM = 0.7
 
