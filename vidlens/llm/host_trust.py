@@ -63,6 +63,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, roun
     the target's. Rounds end when the total change is below ``tolerance`` of the
     seeds' mass. Each round is stored in the shared checkpoint folder.
     """
+    links = cut_lineage(links)
     out = links.groupBy("src").agg(F.sum("links").alias("all_out"))
     back = links.groupBy("dst").agg(F.sum("links").alias("all_in"))
     arcs = links.join(out, "src").join(back, "dst")

@@ -37,7 +37,8 @@ class Element:
     __slots__ = ("tag", "parent", "items", "skip", "chars", "tags", "link_chars", "link_tags", "density", "dense_sum")
 
     def __init__(self, tag: str, parent: Element | None, skip: bool = False):
-        self.tag, self.parent, self.items, self.skip = tag, parent, [], skip
+        self.tag, self.parent, self.items = tag, parent, []
+        self.skip = skip or parent is not None and parent.skip
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.dense_sum = 0.0
 
@@ -130,7 +131,7 @@ def weigh(tree: PageTree) -> None:
 
 def main_elements(tree: PageTree) -> list[Element]:
     """Subtrees of the main text, in page order."""
-    shown = [x for x in tree.elements if x.dense_sum and x.tag not in INLINE and not hidden_above(x)]
+    shown = [x for x in tree.elements if x.dense_sum and x.tag not in INLINE and not x.skip]
     if not shown:
         return []
     best = max(shown, key=lambda x: x.dense_sum)
@@ -141,32 +142,18 @@ def main_elements(tree: PageTree) -> list[Element]:
     best = next((x for x in path if x.tag in ARTICLE), best)
     # Every element from the best one up to the body bounds what counts as dense.
     threshold = min(x.density for x in path)
-    above = set(map(id, path))
+    inside = {id(x) for x in path[:path.index(best)]}
     found: list[Element] = []
-
-    def collect(node: Element) -> None:
-        for x in node.children():
-            if x is best:
-                found.append(x)
-            elif id(x) in above:
-                collect(x)
-            elif x.tag in ARTICLE and x.density >= threshold and x.dense_sum >= best.dense_sum / 2:
-                found.append(x)
-
-    if best is tree.root:
-        return [best]
-    collect(tree.root)
+    for node in tree.elements:  # parents come before their children
+        also = node.tag in ARTICLE and node.density >= threshold and node.dense_sum >= best.dense_sum / 2
+        if id(node.parent) in inside:
+            inside.add(id(node))
+        elif (node is best or also and node not in path) and not node.skip:
+            found.append(node)
+            inside.add(id(node))
     return found
 
 
-def hidden_above(node: Element) -> bool:
-    while node is not None:
-        if node.skip:
-            return True
-        node = node.parent
-    return False
-
-
 def blocks(node: Element) -> list[str]:
     """Texts of the blocks below an element, white space inside a block as one space."""
     found, part = [], []

@@ -36,15 +36,15 @@ RUNS = [(re.compile(r"[^\W\d_]+"), lambda m: "a" if m[0].islower() else "A" if m
 def label_model(patterns: dict[str, int], rounds: int = 100) -> tuple[dict[str, float], np.ndarray]:
     """Probability of good for each combination of votes, and each labeller's vote rates.
 
-    Classes start as the majority of votes; each round re-estimates every
-    labeller's chance of each vote in good and in bad documents.
+    Documents with two bad votes or more start as bad; each round re-estimates
+    every labeller's chance of each vote in good and in bad documents.
     """
     names = list(patterns)
     if not names:
         return {}, np.zeros((0, 2, 3))
     counts = np.array([patterns[n] for n in names], float)
     votes = np.array([[VOTES.index(v) for v in n] for n in names])
-    good = sigmoid(2.0 * (votes - 1).sum(1) - 4.0)
+    good = sigmoid(4.0 - 3.0 * (votes == VOTES.index(BAD)).sum(1))
     each = np.eye(3)[votes]
     for _ in range(rounds):
         weights = np.stack([1 - good, good], 1) * counts[:, None]

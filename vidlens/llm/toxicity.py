@@ -118,7 +118,7 @@ def disguised(token: str) -> str:
     if inner.isalpha() and len(core) - len(inner) != 1:
         return inner if DRAWN_OUT.search(inner) else ""
     letters = sum(map(str.isalpha, core))
-    return core if 2 * letters >= len(core) and letters >= 2 and core != "" else ""
+    return core if letters >= 2 and 3 * letters >= len(core) else ""
 
 
 def token_words(token: str, restorer: Restorer) -> list[str]:
