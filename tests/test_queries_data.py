@@ -332,7 +332,10 @@ def test_streamed_words_equal_batch_words(spark, sf_dir):
     videos = q.videos_from_responses(spark, sf_dir)
     assert_same_rows(rows_of_spark(streams.first_seen_words(spark, sf_dir), cols),
                      rows_of_spark(streams.word_first_sightings(videos), cols))
+
+
+def test_hourly_volume_counts_every_record_once(spark, sf_dir):
     volume = streams.hourly_fetch_volume(spark, sf_dir).collect()
-    items = q.videos_from_responses(spark, sf_dir).count()
-    assert volume and all((r["window_end"] - r["window_start"]).total_seconds() == 3600 for r in volume)
-    assert 0 < sum(r["n_records"] for r in volume) <= 2 * items
+    records = q.videos_from_responses(spark, sf_dir).select("channel", "video_id", "fetched_at").distinct()
+    hours = records.groupBy("channel", F.date_trunc("hour", "fetched_at").alias("hour")).count().collect()
+    assert {(r.channel, r.window_start): r.n_records for r in volume} == {(r.channel, r.hour): r["count"] for r in hours}

@@ -12,6 +12,24 @@ COUNTER_PATTERN = r"^[+-]?[0-9]+$"
 # A line that is empty or holds only white space (Unicode-aware).
 BLANK_PATTERN = r"(?U)^[\s\x1C-\x1F]*$"
 
+# Marks a line break inside a written field; texts without breaks or this character stay as they are.
+BREAK_MARK = "\x1b"
+BREAK_CODES = (("\x1b", "e"), ("\n", "n"), ("\r", "r"))
+
+
+def one_line(value: Column) -> Column:
+    """A text as part of one line: its line breaks become marked letters."""
+    for char, code in BREAK_CODES:
+        value = F.replace(value, F.lit(char), F.lit(BREAK_MARK + code))
+    return value
+
+
+def from_one_line(value: Column) -> Column:
+    """The text that :func:`one_line` was given."""
+    for char, code in reversed(BREAK_CODES):
+        value = F.replace(value, F.lit(BREAK_MARK + code), F.lit(char))
+    return value
+
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""

@@ -47,8 +47,8 @@ def selected_titles(corpus: Corpus) -> DataFrame:
 
 
 def above_average_title_export(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the selected titles per scope and channel; returns the selection."""
-    titles = selected_titles(Corpus(spark, data_dir))
+    """Write the selected titles per scope and channel; returns the selection, made once."""
+    titles = cut_lineage(selected_titles(Corpus(spark, data_dir)))
     files.write_titles(titles, out_path)
     return titles
 
@@ -148,13 +148,24 @@ def ingest_stored_responses(spark: SparkSession, data_dir: str, files_dir: str)
     ``files_dir`` holds one ``channel=<name>`` folder per channel. Only the
     folders of channels in the stored responses are replaced (dynamic partition
     overwrite); every other channel's folder is left untouched. A rerun writes
-    the same files. Returns every channel's videos after the ingest.
+    the same files. A collected channel without any video keeps no old video.
+    Returns every channel's videos after the ingest.
     """
-    videos = ingested_videos(spark, data_dir)
-    files.write_channel_files(videos.where(F.col("source") == "responses"), files_dir)
+    videos = cut_lineage(ingested_videos(spark, data_dir))
+    collected = videos.where(F.col("source") == "responses")
+    emptied = (tables.video_batches(spark, data_dir).select("channel").distinct()
+               .join(collected.select("channel").distinct(), "channel", "left_anti"))
+    files.write_channel_files(collected, files_dir, emptied)
     return videos
 
 
+def quarantine_lines(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the lines that are no video records, with the reason, and return what was written."""
+    lines = parsing.malformed_video_lines(Corpus(spark, data_dir).lines)
+    lines.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(lines.schema).parquet(out_path)
+
+
 def export_channel_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write parsed videos as per-channel five-field files and read them back."""
     videos = Corpus(spark, data_dir).videos
@@ -176,7 +187,7 @@ def engagement_report_refresh(spark: SparkSession, data_dir: str, out_dir: str)
                             engagement.ratio(F.col("likes"), F.col("dislikes")).alias("ratio"))
     stats = cut_lineage(engagement.channel_statistics(metrics))
     files.write_channel_stats(stats, f"{out_dir}/stats")
-    selected = engagement.above_channel_average(engagement.with_channel_averages(metrics))
+    selected = cut_lineage(engagement.above_channel_average(engagement.with_channel_averages(metrics)))
     files.write_titles(selected.select(F.lit("Channel").alias("scope"), "channel",
                                        F.col("_row").alias("line_id"), "title"),
                        f"{out_dir}/titles")

@@ -27,8 +27,8 @@ def parse_video_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_video_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collected lines that are not video records, with the reason."""
-    return parsing.malformed_video_lines(Corpus(spark, data_dir).lines)
+    """Collected lines that are not video records, with the reason, written apart from the videos."""
+    return jobs.quarantine_lines(spark, data_dir, work_path(spark, "quarantine"))
 
 
 def video_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,8 +383,11 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct listed ids per channel."""
-    return approx.approx_distinct_ids(responses.page_items(tables.playlist_pages(spark, data_dir)))
+    """Estimated distinct listed ids per channel; 0 if all its pages are empty."""
+    pages = tables.playlist_pages(spark, data_dir)
+    listed = responses.page_items(pages).select("channel", "video_id")
+    return approx.approx_distinct_ids(listed.unionByName(
+        pages.select("channel", F.lit(None).cast("string").alias("video_id"))))
 
 
 # Similarity ----------------------------------------------------------------------------

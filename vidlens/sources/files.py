@@ -11,6 +11,9 @@
 * score log: ``k TAB score`` lines, appended by every run
 * channel files: the five-field video lines under ``channel=<name>/``
 
+Names and titles may hold any character: line breaks inside them are written as
+marked letters (see :mod:`vidlens.functions.lines`), and only a line feed ends a line.
+
 Writers never delete anything but the partitions they replace; readers give
 partition columns explicit string or integer types, so a channel named ``007``
 stays a string.
@@ -18,10 +21,11 @@ stays a string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlens.config import FIELD_SEP, GLOBAL_NAME
+from vidlens.functions.lines import from_one_line, one_line
 from vidlens.operators.parsing import parse_video_lines
 
 # Compacted store -------------------------------------------------------------------
@@ -77,9 +81,9 @@ def write_channel_stats(stats: DataFrame, path: str) -> None:
     if clash:
         raise ValueError(f"a channel is named {GLOBAL_NAME}, the reserved global name")
     rows = stats_report_rows(stats)
-    line = F.concat_ws("\t", "name", *[F.col(c).cast("string")
+    line = F.concat_ws("\t", one_line(F.col("name")), *[F.col(c).cast("string")
                                        for c in ("avg_views", "avg_comments", "avg_ratio")])
-    rows.orderBy("name").select(line.alias("value")).write.mode("overwrite").text(path)
+    rows.orderBy("name").select(line.alias("value")).write.mode("overwrite").text(path, lineSep="\n")
 
 
 def read_channel_stats(spark: SparkSession, path: str) -> DataFrame:
@@ -88,10 +92,10 @@ def read_channel_stats(spark: SparkSession, path: str) -> DataFrame:
     No character is special but the last three tabs of a line; a name that occurs
     on two lines fails the read.
     """
-    pattern = r"^(.*)\t([^\t]*)\t([^\t]*)\t([^\t]*)$"
-    raw = spark.read.text(path)
+    pattern = r"(?s)^(.*)\t([^\t]*)\t([^\t]*)\t([^\t]*)$"
+    raw = spark.read.text(path, lineSep="\n")
     rows = raw.select(
-        F.regexp_extract("value", pattern, 1).alias("name"),
+        from_one_line(F.regexp_extract("value", pattern, 1)).alias("name"),
         *[F.regexp_extract("value", pattern, i).cast("double").alias(c)
           for i, c in ((2, "avg_views"), (3, "avg_comments"), (4, "avg_ratio"))])
     repeated = rows.groupBy("name").count().where(F.col("count") > 1).limit(1).collect()
@@ -105,6 +109,11 @@ def read_channel_stats(spark: SparkSession, path: str) -> DataFrame:
 TITLES_SCHEMA = "value string, scope string, channel string"
 
 
+def folder_channel() -> Column:
+    """The channel of a channel folder; an empty name has the folder of missing values."""
+    return F.coalesce(F.col("channel"), F.lit("")).alias("channel")
+
+
 def write_titles(titles: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write titles one per line under scope=<scope>/channel=<channel>/.
 
@@ -114,14 +123,14 @@ def write_titles(titles: DataFrame, path: str, partitions: int | None = None) ->
     """
     n = partitions or int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (titles.repartitionByRange(n, "scope", "channel", "line_id")
-     .select(F.col("title").alias("value"), "scope", "channel")
-     .write.mode("overwrite").partitionBy("scope", "channel").text(path))
+     .select(one_line(F.col("title")).alias("value"), "scope", "channel")
+     .write.mode("overwrite").partitionBy("scope", "channel").text(path, lineSep="\n"))
 
 
 def read_titles(spark: SparkSession, path: str) -> DataFrame:
     """Read title folders back: scope, channel, title."""
-    return (spark.read.schema(TITLES_SCHEMA).text(path)
-            .select("scope", "channel", F.col("value").alias("title")))
+    return (spark.read.schema(TITLES_SCHEMA).text(path, lineSep="\n")
+            .select("scope", folder_channel(), from_one_line(F.col("value")).alias("title")))
 
 
 # Vocabulary --------------------------------------------------------------------------
@@ -136,21 +145,23 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("word"))
 
 
+# A label, then what follows the line's last tab.
+LABELLED_LINE = r"(?s)^(.*)\t([^\t]*)$"
+
 # Vectors -------------------------------------------------------------------------------
 
 def write_vectors(vectors: DataFrame, path: str) -> None:
     """Write ``label TAB counts``, the counts as space-separated integers."""
     counts = F.array_join(F.transform("vector", lambda x: x.cast("bigint").cast("string")), " ")
-    (vectors.select(F.concat_ws("\t", "channel", counts).alias("value"))
-     .write.mode("overwrite").text(path))
+    (vectors.select(F.concat_ws("\t", one_line(F.col("channel")), counts).alias("value"))
+     .write.mode("overwrite").text(path, lineSep="\n"))
 
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Read labelled vectors back as channel, vector array<double>."""
-    pattern = r"^(.*)\t([^\t]*)$"
-    raw = spark.read.text(path).select(
-        F.regexp_extract("value", pattern, 1).alias("channel"),
-        F.regexp_extract("value", pattern, 2).alias("_counts"))
+    raw = spark.read.text(path, lineSep="\n").select(
+        from_one_line(F.regexp_extract("value", LABELLED_LINE, 1)).alias("channel"),
+        F.regexp_extract("value", LABELLED_LINE, 2).alias("_counts"))
     vector = F.when(F.col("_counts") == "", F.array().cast("array<double>")).otherwise(
         F.split("_counts", " ").cast("array<double>"))
     return raw.select("channel", vector.alias("vector"))
@@ -158,26 +169,27 @@ def read_vectors(spark: SparkSession, path: str) -> DataFrame:
 
 # Assignments and scores ----------------------------------------------------------------
 
-ASSIGNMENTS_SCHEMA = "channel string, cluster int, k int, iteration int"
+ASSIGNMENTS_SCHEMA = "value string, k int, iteration int"
 
 
 def write_assignments(history: DataFrame, path: str) -> None:
     """Write labels as ``channel TAB cluster`` under k=<k>/iteration=<iteration>/."""
-    (history.select("channel", "cluster", "k", "iteration")
-     .write.mode("overwrite").partitionBy("k", "iteration")
-     .option("sep", "\t").option("quote", "").option("escape", "").csv(path))
+    line = F.concat_ws("\t", one_line(F.col("channel")), F.col("cluster").cast("string"))
+    (history.select(line.alias("value"), "k", "iteration")
+     .write.mode("overwrite").partitionBy("k", "iteration").text(path, lineSep="\n"))
 
 
 def read_assignments(spark: SparkSession, path: str, k: int | None = None,
                      iteration: int | None = None) -> DataFrame:
     """Read labels; filters on k and iteration prune the partitions that are scanned."""
-    df = (spark.read.schema(ASSIGNMENTS_SCHEMA).option("sep", "\t").option("quote", "")
-          .option("escape", "").csv(path))
+    df = spark.read.schema(ASSIGNMENTS_SCHEMA).text(path, lineSep="\n").select(
+        "k", "iteration", from_one_line(F.regexp_extract("value", LABELLED_LINE, 1)).alias("channel"),
+        F.regexp_extract("value", LABELLED_LINE, 2).cast("int").alias("cluster"))
     if k is not None:
         df = df.where(F.col("k") == k)
     if iteration is not None:
         df = df.where(F.col("iteration") == iteration)
-    return df.select("k", "iteration", "channel", "cluster")
+    return df
 
 
 SCORES_SCHEMA = "k int, avg_sq_distance double"
@@ -203,17 +215,24 @@ def video_line(videos: DataFrame):
     """The five-field line of a video: views, likes, dislikes, comments, title."""
     return F.concat_ws(FIELD_SEP, *[F.col(c).cast("string")
                                     for c in ("views", "likes", "dislikes", "comments")],
-                       F.col("title"))
+                       one_line(F.col("title")))
 
 
-def write_channel_files(videos: DataFrame, path: str) -> None:
+def write_channel_files(videos: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
     """Write each channel's videos as five-field lines under channel=<name>/.
 
-    Dynamic partition overwrite replaces only the channels present in ``videos``.
+    Dynamic partition overwrite replaces only the channels present in ``videos``,
+    and those in ``emptied``, which have no video left: their file becomes one
+    blank line. Range partitioning gives a small channel one file and splits a
+    huge one over several tasks.
     """
-    (videos.select(video_line(videos).alias("value"), "channel")
+    n = int(videos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = videos.select(video_line(videos).alias("value"), "channel")
+    if emptied is not None:
+        lines = lines.unionByName(emptied.select(F.lit("").alias("value"), "channel"))
+    (lines.repartitionByRange(n, "channel", F.xxhash64("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("channel").text(path))
+     .partitionBy("channel").text(path, lineSep="\n"))
 
 
 def read_channel_files(spark: SparkSession, path: str) -> DataFrame:
@@ -221,11 +240,11 @@ def read_channel_files(spark: SparkSession, path: str) -> DataFrame:
 
     The folder's channel becomes the file name, so parsing recovers the channel.
     """
-    raw = spark.read.schema(CHANNEL_FILES_SCHEMA).text(path)
+    raw = spark.read.schema(CHANNEL_FILES_SCHEMA).text(path, lineSep="\n")
     return raw.select(F.monotonically_increasing_id().alias("line_id"),
-                      F.col("channel").alias("file_name"), F.col("value").alias("line"))
+                      folder_channel().alias("file_name"), F.col("value").alias("line"))
 
 
 def read_channel_videos(spark: SparkSession, path: str) -> DataFrame:
     """Parsed videos of written channel folders."""
-    return parse_video_lines(read_channel_files(spark, path))
+    return parse_video_lines(read_channel_files(spark, path)).withColumn("title", from_one_line(F.col("title")))

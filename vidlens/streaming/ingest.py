@@ -161,20 +161,27 @@ VOLUME_SCHEMA = "channel string, window_start timestamp, window_end timestamp, n
 
 
 def hourly_volume(stream: DataFrame, table: str, checkpoint: str,
-                  lateness: str = "24 hours") -> StreamingQuery:
+                  lateness: str = "72 hours") -> StreamingQuery:
     """Start counting records per channel and one-hour fetch window.
 
-    Rows whose fetch time is older than the watermark (the latest fetch time seen
-    minus ``lateness``) are dropped; a window is written once the watermark has
-    passed its end.
+    A record stored twice counts once. Rows whose fetch time is older than the
+    watermark (the latest fetch time seen minus ``lateness``) are dropped. Every
+    batch writes the windows that it changed, so the newest are never missing.
     """
     items = responses.video_items(stream).select("channel", "video_id", "fetched_at")
-    counts = (items.withWatermark("fetched_at", lateness)
+    counts = (items.withWatermark("fetched_at", lateness).dropDuplicates(["channel", "video_id", "fetched_at"])
               .groupBy(F.window("fetched_at", "1 hour"), "channel")
               .agg(F.count(F.lit(1)).alias("n_records")))
     flat = counts.select("channel", F.col("window.start").alias("window_start"),
                          F.col("window.end").alias("window_end"), "n_records")
-    return _start(flat, table, checkpoint, "append")
+    return _start(flat, table, checkpoint, "update")
+
+
+def read_hourly_volume(spark: SparkSession, table: str) -> DataFrame:
+    """The latest count of every window: channel, window_start, window_end, n_records."""
+    written = spark.read.schema(f"{VOLUME_SCHEMA}, batch_id long").parquet(table)
+    return written.groupBy("channel", "window_start", "window_end").agg(
+        F.max_by("n_records", "batch_id").alias("n_records"))
 
 
 def hourly_fetch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +189,7 @@ def hourly_fetch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "hourly_fetch_volume")
     stream = _table_stream(spark, data_dir)
     hourly_volume(stream, f"{out}/volume", f"{out}/_checkpoint").awaitTermination()
-    return _read_partitions(spark, f"{out}/volume", VOLUME_SCHEMA)
+    return read_hourly_volume(spark, f"{out}/volume")
 
 
 # First sighting of title words --------------------------------------------------------
