@@ -55,6 +55,40 @@ def _means(df: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def group_averages(metrics: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """Channels, videos and video means of groups of channels.
+
+    ``members`` maps channels to ``group``. The means come from each channel's
+    sums, so the videos are never joined.
+    """
+    sums = members.join(_channel_sums(metrics), "channel", "left").groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_channels"),
+        *[F.sum(c).alias(c) for c in ("n_videos", "sum_views", "sum_comments", "sum_ratio")])
+    return _means(sums, group, "n_channels")
+
+
+def daily_selection(records: DataFrame) -> DataFrame:
+    """Means per channel and UTC fetch day, and how many videos beat all three.
+
+    A video counts once a day, with its latest record of that day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    counters = ["views", "likes", "dislikes", "comments"]
+    latest = (records.select("channel", "video_id", "fetched_at", day.alias("fetch_day"), *counters)
+              .groupBy("channel", "fetch_day", "video_id")
+              .agg(F.max_by(F.struct(*counters), "fetched_at").alias("_last"))
+              .select("channel", "fetch_day", F.col("_last.views").alias("views"), F.col("_last.comments").alias("comments"),
+                      ratio(F.col("_last.likes"), F.col("_last.dislikes")).alias("ratio")))
+    means = _means(latest.groupBy("channel", "fetch_day").agg(
+        F.count(F.lit(1)).alias("n_videos"), F.sum(F.col("views").cast(EXACT)).alias("sum_views"),
+        F.sum(F.col("comments").cast(EXACT)).alias("sum_comments"), F.sum("ratio").alias("sum_ratio")),
+        "channel", "fetch_day")
+    beats = ((F.col("views") > F.col("avg_views")) & (F.col("comments") > F.col("avg_comments"))
+             & (F.col("ratio") > F.col("avg_ratio")))
+    columns = ["channel", "fetch_day", "n_videos", "avg_views", "avg_comments", "avg_ratio"]
+    return latest.join(means, ["channel", "fetch_day"]).groupBy(*columns).agg(F.count_if(beats).alias("n_selected"))
+
+
 def channel_averages(metrics: DataFrame) -> DataFrame:
     """Per channel: n_videos, avg_views, avg_comments, avg_ratio (mean of per-video ratios)."""
     return _means(_channel_sums(metrics), "channel")

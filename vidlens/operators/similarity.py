@@ -1,6 +1,6 @@
 """Cosine similarity between channel word-count vectors.
 
-Both queries are built on the blocked channel products of
+Pairs are found from hashed signatures, or exactly. The exact queries are built on the blocked channel products of
 :mod:`vidlens.operators.gram`: every pair of channel blocks is multiplied inside
 one task, and only the pairs a query keeps leave it. No pair list is ever
 materialised as rows, and a word shared by every channel costs no more than any
@@ -9,10 +9,13 @@ other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlens.operators.gram import _block_product, _blocks, _norms, top_cosine_candidates
+from vidlens.session import cut_lineage
 
 
 def nonzero_channels(entries: DataFrame) -> DataFrame:
@@ -65,3 +68,40 @@ def similar_channel_pairs(entries: DataFrame, threshold: float = 0.8,
     pairs = (left.groupBy("bi", "bj").cogroup(right.groupBy("bi", "bj"))
              .applyInPandas(_pairs_above(threshold), PAIR_SCHEMA))
     return pairs.dropDuplicates(["channel_a", "channel_b"])
+
+
+BAND_BITS = 8
+# Chance that a pair exactly at the threshold shares no band.
+MISSED = 0.02
+
+
+def hashed_similar_pairs(entries: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """channel_a, channel_b, cosine of pairs that reach the threshold, from hashed candidates.
+
+    Each bit of a channel's signature says on which side of a random hyperplane its
+    vector lies, so similar vectors share many bits. Channels with an equal band of
+    bits are candidates, and only their exact cosines are computed. A lower threshold
+    takes more bands.
+    """
+    agreeing = (1 - math.acos(min(1.0, threshold)) / math.pi) ** BAND_BITS
+    n_bands = 1 if agreeing == 1 else math.ceil(math.log(MISSED) / math.log(1 - agreeing))
+    filled = cut_lineage(entries.where(F.col("value") != 0).select("channel", "dim", "value"))
+    sides = []
+    for bit in range(BAND_BITS * n_bands):
+        hashed = F.xxhash64("dim", F.lit(bit // 64))
+        sides.append(F.sum(F.when(F.shiftright(hashed, bit % 64).bitwiseAND(F.lit(1)) == 1, F.col("value"))
+                           .otherwise(-F.col("value"))) > 0)
+    bands = [F.concat(F.lit(f"{b}:"), *[side.cast("int").cast("string") for side in sides[b * BAND_BITS:(b + 1) * BAND_BITS]])
+             for b in range(n_bands)]
+    signed = cut_lineage(filled.groupBy("channel").agg(F.array(*bands).alias("bands"),
+                                                              F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm")))
+    banded = signed.select("channel", F.explode("bands").alias("band"))
+    pairs = (banded.withColumnRenamed("channel", "channel_a").join(banded.withColumnRenamed("channel", "channel_b"), "band")
+             .where("channel_a < channel_b").select("channel_a", "channel_b").distinct())
+    side = lambda name: filled.select(F.col("channel").alias(f"channel_{name}"), "dim", F.col("value").alias(name))
+    norm = lambda name: signed.select(F.col("channel").alias(f"channel_{name}"), F.col("norm").alias(f"norm_{name}"))
+    dots = (pairs.join(side("a"), "channel_a").join(side("b"), ["channel_b", "dim"])
+            .groupBy("channel_a", "channel_b").agg(F.sum(F.col("a") * F.col("b")).alias("dot")))
+    return (dots.join(norm("a"), "channel_a").join(norm("b"), "channel_b")
+            .select("channel_a", "channel_b", (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("cosine"))
+            .where(F.col("cosine") >= threshold))

@@ -390,6 +390,11 @@ def approx_distinct_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         pages.select("channel", F.lit(None).cast("string").alias("video_id"))))
 
 
+def selected_title_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and fetch day, how many videos beat the day's means of their channel."""
+    return engagement.daily_selection(responses.video_items(tables.video_batches(spark, data_dir)))
+
+
 # Similarity ----------------------------------------------------------------------------
 
 def similar_channels_topk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,6 +407,11 @@ def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_channel_pairs(Corpus(spark, data_dir).entries, 0.8)
 
 
+def similar_channel_pairs_lsh(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Channel pairs above a cosine threshold, found by hashing and verified by exact cosines."""
+    return similarity.hashed_similar_pairs(Corpus(spark, data_dir).entries, threshold)
+
+
 # Clustering ----------------------------------------------------------------------------
 
 def _seeds(corpus: Corpus, ks: list[int], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -534,11 +544,44 @@ def kmeans_sweep_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("k") - F.col("_used")).cast("int").alias("n_empty"), "avg_sq_distance")
 
 
+def channel_cluster_summary(spark: SparkSession, data_dir: str, seeds_by_k: dict[int, list[str]] | None = None,
+                            k: int | None = None) -> DataFrame:
+    """Size, mean engagement and top words of each cluster of one k of a sweep.
+
+    ``seeds_by_k`` gives each k its starting channels (hashed ones if not given);
+    ``k`` is the one to describe, else that with the lowest mean squared distance
+    for its number of clusters.
+    """
+    corpus = Corpus(spark, data_dir)
+    if seeds_by_k:
+        seeds = clustering.seeds_frame(spark, seeds_by_k)
+    else:
+        n = corpus.channels.count()
+        seeds = _seeds(corpus, [x for x in SWEEP_KS if x <= n])
+    result = clustering.kmeans(corpus.entries, corpus.channels, seeds, max_iter=DEFAULT_MAX_ITER)
+    scores = {r["k"]: r["avg_sq_distance"] for r in clustering.clustering_score(result.assignments).collect()}
+    chosen = k if k is not None else min(scores, key=lambda x: (scores[x] * x, x))
+    if chosen not in scores:
+        raise ValueError(f"k={chosen} is not part of the sweep")
+    members = result.assignments.where(F.col("k") == chosen).select("channel", "cluster")
+    words = clustering.top_words(clustering.centre_vectors(result.centroids).where(F.col("k") == chosen),
+                                 corpus.indexed_vocabulary, 10)
+    words = words.groupBy("cluster").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda x: x["word"]).alias("top_words"))
+    return (seeds.where(F.col("k") == chosen).select("cluster", F.col("channel").alias("seed_channel"))
+            .join(engagement.group_averages(corpus.metrics, members, "cluster"), "cluster", "left")
+            .join(words, "cluster", "left")
+            .select(F.col("cluster").cast("int"), "seed_channel",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_channels", "n_videos")],
+                    "avg_views", "avg_comments", "avg_ratio",
+                    F.coalesce("top_words", F.array().cast("array<string>")).alias("top_words")))
+
+
 def score_log_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Scores of several k appended by ``runs`` runs to one log; returns the log."""
     corpus = Corpus(spark, data_dir)
     n = corpus.channels.count()
-    ks = [k for k in SWEEP_KS[:4] if k <= n]
+    ks = [k for k in SWEEP_KS if k <= n]
     path = work_path(spark, "score_log")
     for _ in range(runs):
         result = clustering.kmeans(corpus.entries, corpus.channels, _seeds(corpus, ks),
