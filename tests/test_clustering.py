@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from vidlens.operators import clustering as C
-from vidlens.operators.gram import gram_matrix
-from vidlens.operators.kernel_kmeans import kernel_kmeans
+from vidlens.operators import kernel_kmeans
+from vidlens.operators.gram import block_products
 
 
 def _entries(spark, points: dict[str, list[float]]):
@@ -75,7 +75,7 @@ def _numpy_lloyd(x: np.ndarray, seeds: list[int], max_iter: int = 100):
 
 
 @pytest.mark.parametrize("trial", [0, 1])
-def test_sparse_and_kernel_kmeans_match_numpy(spark, trial):
+def test_sparse_kmeans_matches_numpy(spark, trial):
     rng = np.random.default_rng(trial)
     x = rng.poisson(0.6, size=(30, 12)) * rng.integers(1, 4, size=(30, 1))
     names = [f"ch{i:02d}" for i in range(len(x))]
@@ -84,14 +84,11 @@ def test_sparse_and_kernel_kmeans_match_numpy(spark, trial):
     seed_idx = {3: [0, 5, 9], 5: [1, 2, 3, 4, 7]}
     seeds = C.seeds_frame(spark, {k: [names[i] for i in idx] for k, idx in seed_idx.items()})
     sparse = C.kmeans(entries, channels, seeds).assignments.collect()
-    kernel = kernel_kmeans(gram_matrix(entries, channels, block_size=7), seeds).assignments.collect()
     for k, idx in seed_idx.items():
         labels, iterations, d2 = _numpy_lloyd(x, idx)
         want = {names[i]: (int(labels[i]), iterations, round(float(d2[i]), 6)) for i in range(len(x))}
-        for got in (sparse, kernel):
-            have = {r["channel"]: (r["cluster"], r["iteration"], round(r["d2"], 6))
-                    for r in got if r["k"] == k}
-            assert have == want
+        have = {r["channel"]: (r["cluster"], r["iteration"], round(r["d2"], 6)) for r in sparse if r["k"] == k}
+        assert have == want
 
 
 def test_hashed_seeds_are_distinct_prefixes(spark):
@@ -107,30 +104,27 @@ def test_hashed_seeds_are_distinct_prefixes(spark):
     assert all(by_k[9][c] == by_k[5][c] for c in range(5))
 
 
-@pytest.mark.parametrize("trial", [2, 3])
-def test_blocked_kernel_kmeans_matches_numpy(spark, trial):
-    from vidlens.operators.kernel_kmeans import blocked_kernel_kmeans
+def test_every_k_has_one_range_of_centres():
+    ks = [k for r in range(40) for k in kernel_kmeans._ks(r)]
+    assert ks == list(range(1, len(ks) + 1))
+    assert all(kernel_kmeans.first_centre(k) // kernel_kmeans.CENTRES == r for r in range(40) for k in kernel_kmeans._ks(r))
 
-    rng = np.random.default_rng(trial)
-    x = rng.poisson(0.6, size=(25, 10)) * rng.integers(1, 4, size=(25, 1))
+
+@pytest.mark.parametrize("n", [25, 300])
+def test_sweep_kmeans_matches_numpy(spark, n):
+    rng = np.random.default_rng(n)
+    x = rng.poisson(0.6, size=(n, 10)) * rng.integers(1, 4, size=(n, 1))
+    x[3] = 0
     rows = [(i, d, float(v)) for i, vec in enumerate(x) for d, v in enumerate(vec) if v != 0]
     entries = spark.createDataFrame(rows, "channel long, dim long, value double")
-    channels = spark.createDataFrame([(i,) for i in range(len(x))], "channel long")
-    seed_idx = {2: [3, 4], 4: [0, 5, 9, 11], 6: [1, 2, 6, 7, 8, 10]}
-    seeds = spark.createDataFrame(
-        [(k, c, ch) for k, idx in seed_idx.items() for c, ch in enumerate(idx)],
-        "k int, cluster int, channel long")
-    gram = gram_matrix(entries, channels, block_size=6)
-    got = blocked_kernel_kmeans(gram, seeds, n=len(x), blocks=3).assignments.collect()
-    capped = blocked_kernel_kmeans(gram, seeds, n=len(x), blocks=2, max_iter=2,
-                                   fail_unconverged=False).assignments.collect()
+    channels = spark.createDataFrame([(i,) for i in range(n)], "channel long")
+    seed_idx = {k: [int(i) for i in rng.permutation(n)[:k]] for k in (2, 4, 6, n - 2)}
+    if n > 200:
+        seed_idx[190] = list(range(190))  # a k in the second range of centres
+    seeds = spark.createDataFrame([(k, c, ch) for k, idx in seed_idx.items() for c, ch in enumerate(idx)],
+                                  "k int, cluster int, channel long")
+    got = kernel_kmeans.sweep_kmeans(block_products(entries, channels), seeds).assignments.collect()
     for k, idx in seed_idx.items():
         labels, iterations, d2 = _numpy_lloyd(x, idx)
-        want = {i: (int(labels[i]), iterations, round(float(d2[i]), 6)) for i in range(len(x))}
-        have = {r["channel"]: (r["cluster"], r["iteration"], round(r["d2"], 6)) for r in got if r["k"] == k}
-        assert have == want
-        labels2, it2, d22 = _numpy_lloyd(x, idx, max_iter=2)
-        want2 = {i: (int(labels2[i]), it2, round(float(d22[i]), 6)) for i in range(len(x))}
-        have2 = {r["channel"]: (r["cluster"], r["iteration"], round(r["d2"], 6))
-                 for r in capped if r["k"] == k}
-        assert have2 == want2
+        want = {i: (int(labels[i]), iterations, round(float(d2[i]), 6)) for i in range(n)}
+        assert {r["channel"]: (r["cluster"], r["iteration"], round(r["d2"], 6)) for r in got if r["k"] == k} == want

@@ -21,9 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vidlens.config import BROADCAST_MAX_ROWS, DEFAULT_MAX_ITER, TIE_RELATIVE
+from vidlens.config import DEFAULT_MAX_ITER, TIE_RELATIVE
 from vidlens.functions.ranking import rank_distinct
-from vidlens.session import broadcast_if_small, cut_lineage
+from vidlens.session import cut_lineage
 
 
 @dataclass
@@ -32,26 +32,18 @@ class Centroids:
 
     totals: DataFrame
     sizes: DataFrame
-    broadcastable: bool | None = None  # measured when materialised
 
-    def materialise(self, broadcastable: bool | None = None,
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> "Centroids":
-        """Write sums and sizes as one table and return both views of it.
-
-        ``broadcastable`` states a known size bound; without it the written sums
-        are counted.
-        """
+    def materialise(self) -> "Centroids":
+        """Write sums and sizes as one table and return both views of it."""
         table = cut_lineage(self.sizes.join(self.totals, ["k", "cluster"], "left")
                             .select("k", "cluster", "m", "dim", "total"))
         totals = table.where(F.col("dim").isNotNull()).select("k", "cluster", "dim", "total")
         sizes = table.select("k", "cluster", "m").distinct()
-        if broadcastable is None:
-            broadcastable = totals.count() <= max_broadcast_rows
-        return Centroids(totals, sizes, broadcastable)
+        return Centroids(totals, sizes)
 
     def only(self, ks: list[int]) -> "Centroids":
         return Centroids(self.totals.where(F.col("k").isin(ks)),
-                         self.sizes.where(F.col("k").isin(ks)), self.broadcastable)
+                         self.sizes.where(F.col("k").isin(ks)))
 
 
 def point_norms(entries: DataFrame, channels: DataFrame) -> DataFrame:
@@ -102,8 +94,7 @@ def _centre_stats(cents: Centroids) -> DataFrame:
 def centroid_distances(entries: DataFrame, norms: DataFrame, cents: Centroids) -> DataFrame:
     """k, channel, cluster, d2 for every channel and every centre of every k.
 
-    Dot products come from joining entries with the centres on dim (the centres
-    are broadcast after a size check). The full channel-by-centre grid is
+    Dot products come from joining entries with the centres on dim. The full channel-by-centre grid is
     generated from the small table of centre statistics, so pairs that share no
     dimension still get their distance.
     """
@@ -111,11 +102,7 @@ def centroid_distances(entries: DataFrame, norms: DataFrame, cents: Centroids) -
     stat_list = stats.select(
         F.collect_list(F.struct("k", "cluster", "m", "csq"))).scalar()
     grid = norms.select("channel", "sq", F.inline(stat_list))
-    if cents.broadcastable is None:
-        totals = broadcast_if_small(cents.totals)
-    else:
-        totals = F.broadcast(cents.totals) if cents.broadcastable else cents.totals
-    dots = (entries.join(totals, "dim")
+    dots = (entries.join(cents.totals, "dim")
             .groupBy("k", "cluster", "channel")
             .agg(F.sum(F.col("value") * F.col("total")).alias("dot")))
     m = F.col("m").cast("double")
@@ -198,12 +185,8 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
     """
     entries = cut_lineage(entries.select("channel", "dim", "value"))
     norms = cut_lineage(point_norms(entries, channels))
-    sizes_by_k = _counts_by_k(seeds)
-    active = sorted(sizes_by_k)
-    # Centre sums have at most (number of centres) x (dimensions in use) rows.
-    bound = sum(sizes_by_k.values()) * entries.select("dim").distinct().count()
-    small = bound <= BROADCAST_MAX_ROWS
-    cents = seed_centroids(entries, seeds).materialise(small)
+    active = sorted(_counts_by_k(seeds))
+    cents = seed_centroids(entries, seeds).materialise()
     final_labels: list[DataFrame] = []
     final_cents: list[Centroids] = []
     rounds: list[DataFrame] = []
@@ -233,7 +216,7 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
             capped = [k for k in active if k not in converged]
             if capped and fail_unconverged:
                 raise RuntimeError(f"k-means did not converge within {max_iter} rounds for k={capped}")
-        moved = update_centroids(entries, labels, cents).materialise(small)
+        moved = update_centroids(entries, labels, cents).materialise()
         if converged:
             # Converged: the centres of this round are the means of the final members.
             final_labels.append(labels.where(F.col("k").isin(converged)).select(*columns))

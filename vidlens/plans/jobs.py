@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from vidlens.config import DEFAULT_SEED
 from vidlens.operators import clustering, engagement, parsing, responses, text
-from vidlens.operators.gram import gram_matrix
-from vidlens.operators.kernel_kmeans import blocked_kernel_kmeans
+from vidlens.operators.gram import block_products
+from vidlens.operators.kernel_kmeans import sweep_kmeans
 from vidlens.plans.corpus import Corpus
 from vidlens.session import cut_lineage
 from vidlens.sources import files, tables
@@ -72,26 +72,26 @@ def sweep_ks(n: int) -> list[int]:
     return list(range(2, n - 1))
 
 
-def kmeans_sweep(spark: SparkSession, corpus_entries: DataFrame, channels: DataFrame, ks: list[int],
-                 seed: int = DEFAULT_SEED, move_centroids: bool = True) -> clustering.KMeansResult | None:
-    """k-means for every k in ``ks`` on the Gram matrix of the channel vectors.
-
-    Channels get integer ids (their rank by name); the Gram matrix is split into
-    row blocks, one task per block, and each round multiplies a block with the
-    table of centre members inside its task.
-    """
+def sweep_seeds(corpus: Corpus, seed: int = DEFAULT_SEED,
+                seeds_by_k: dict[int, list[str]] | None = None) -> DataFrame | None:
+    """k, cluster, channel for every k of the sweep: the caller's channels, or hashed ones for a k without."""
+    given = seeds_by_k or {}
+    ks = sweep_ks(corpus.channels.count())
     if not ks:
         return None
-    # Rounds join and group on integer channel ids rather than names.
+    hashed = clustering.hashed_seeds(corpus.channels, ks, seed).where(~F.col("k").isin(list(given)))
+    return hashed.unionByName(clustering.seeds_frame(corpus.spark, given)) if given else hashed
+
+
+def kmeans_sweep(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
+                 move_centroids: bool = True) -> clustering.KMeansResult:
+    """k-means for every k in ``seeds`` (k, cluster, channel), on the channels' inner products."""
+    # Rounds join and group on integer channel ids (ranks by name) rather than names.
     ids = cut_lineage(text.rank_channels(channels).select("channel", F.col("rank").alias("cid")))
-    seeds = clustering.hashed_seeds(channels, ks, seed).join(ids, "channel").select(
-        "k", "cluster", F.col("cid").alias("channel"))
-    entries = corpus_entries.join(ids, "channel").select(F.col("cid").alias("channel"), "dim", "value")
-    gram = gram_matrix(entries, ids.select(F.col("cid").alias("channel")))
-    n = ids.count()
-    blocks = max(1, min(spark.sparkContext.defaultParallelism, n))
-    result = blocked_kernel_kmeans(gram, seeds, n, blocks, max_iter=None,
-                                   move_centroids=move_centroids)
+    seeds = seeds.join(ids, "channel").select("k", "cluster", F.col("cid").alias("channel"))
+    entries = entries.join(ids, "channel").select(F.col("cid").alias("channel"), "dim", "value")
+    products = block_products(entries, ids.select(F.col("cid").alias("channel")))
+    result = sweep_kmeans(products, seeds, move_centroids)
     names = ids.select(F.col("cid").alias("channel"), F.col("channel").alias("_name"))
 
     def named(df: DataFrame) -> DataFrame:
@@ -102,17 +102,17 @@ def kmeans_sweep(spark: SparkSession, corpus_entries: DataFrame, channels: DataF
 
 
 def kmeans_sweep_export(spark: SparkSession, data_dir: str, out_dir: str,
-                        seed: int = DEFAULT_SEED) -> DataFrame:
+                        seed: int = DEFAULT_SEED, seeds_by_k: dict[int, list[str]] | None = None) -> DataFrame:
     """k-means for k = 2 .. n-2 with every round's labels kept and one score line per k.
 
     Writes ``assignments/`` (k=/iteration= partitions) and appends to ``scores/``.
     Returns k, channel, cluster, avg_sq_distance of the final rounds.
     """
     corpus = Corpus(spark, data_dir)
-    channels = corpus.channels
-    result = kmeans_sweep(spark, corpus.entries, channels, sweep_ks(channels.count()), seed)
-    if result is None:
+    seeds = sweep_seeds(corpus, seed, seeds_by_k)
+    if seeds is None:
         return spark.createDataFrame([], "k int, channel string, cluster int, avg_sq_distance double")
+    result = kmeans_sweep(corpus.entries, corpus.channels, seeds)
     files.write_assignments(result.history, f"{out_dir}/assignments")
     scores = clustering.clustering_score(result.assignments)
     files.append_scores(scores.select("k", "avg_sq_distance"), f"{out_dir}/scores")
@@ -122,14 +122,13 @@ def kmeans_sweep_export(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def elbow_curve_as_coded(spark: SparkSession, data_dir: str, out_dir: str,
-                         seed: int = DEFAULT_SEED) -> DataFrame:
+                         seed: int = DEFAULT_SEED, seeds_by_k: dict[int, list[str]] | None = None) -> DataFrame:
     """The original score log: fixed seed centres over running-total vectors, k = 2 .. n-2."""
     corpus = Corpus(spark, data_dir)
-    channels = corpus.channels
-    result = kmeans_sweep(spark, corpus.cumulative_entries, channels, sweep_ks(channels.count()),
-                          seed, move_centroids=False)
-    if result is None:
+    seeds = sweep_seeds(corpus, seed, seeds_by_k)
+    if seeds is None:
         return spark.createDataFrame([], "k int, avg_sq_distance double")
+    result = kmeans_sweep(corpus.cumulative_entries, corpus.channels, seeds, move_centroids=False)
     scores = clustering.clustering_score(result.assignments).select(
         F.col("k").cast("int"), "avg_sq_distance")
     files.append_scores(scores, f"{out_dir}/scores")
