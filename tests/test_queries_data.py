@@ -309,12 +309,10 @@ def test_streams_survive_a_restart(spark, sf_dir, tmp_out):
     drop_files(ordered[:half], 1)
     stream = streams.read_video_batches_stream(spark, inbox, files_per_trigger=1)
     streams.video_upserts(stream, f"{tmp_out}/videos", f"{tmp_out}/ck1").awaitTermination()
-    streams.channel_average_deltas(stream, f"{tmp_out}/deltas", f"{tmp_out}/ck2").awaitTermination()
     drop_files(ordered[half:], 2)
     drop_files(ordered[half:half + 5], 3)  # made-up replay: a few rows stored a second time
     stream = streams.read_video_batches_stream(spark, inbox, files_per_trigger=1)
     streams.video_upserts(stream, f"{tmp_out}/videos", f"{tmp_out}/ck1").awaitTermination()
-    streams.channel_average_deltas(stream, f"{tmp_out}/deltas", f"{tmp_out}/ck2").awaitTermination()
 
     cols = ["channel", "video_id", "fetched_at", "title", "views", "likes", "dislikes", "comments"]
     assert_same_rows(rows_of_spark(streams.read_upserted_videos(spark, f"{tmp_out}/videos"), cols),
@@ -323,7 +321,7 @@ def test_streams_survive_a_restart(spark, sf_dir, tmp_out):
     metrics = snapshot.select("channel", "views", "comments",
                               engagement.ratio(F.col("likes"), F.col("dislikes")).alias("ratio"))
     avg_cols = ["channel", "n_videos", "avg_views", "avg_comments", "avg_ratio"]
-    assert_same_rows(rows_of_spark(streams.read_channel_averages(spark, f"{tmp_out}/deltas"), avg_cols),
+    assert_same_rows(rows_of_spark(streams.read_channel_averages(spark, f"{tmp_out}/videos"), avg_cols),
                      rows_of_spark(engagement.channel_averages(metrics), avg_cols))
 
 

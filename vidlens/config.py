@@ -27,9 +27,6 @@ REQUEST_BATCH_SIZE = 50
 # Items per page of a playlist listing.
 PAGE_SIZE = 50
 
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Defaults of the clustering queries.
 DEFAULT_K = 5
 DEFAULT_SEED = 42

@@ -7,7 +7,7 @@ exactly as decimals, so the means do not depend on float summation order.
 
 The global means reach every video as scalar subqueries (computed once and
 shipped as constants); the channel means reach their videos through a join whose
-small side is broadcast only after its size has been measured.
+small side is written first, so that Spark knows its size.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlens.config import BROADCAST_MAX_ROWS
-from vidlens.session import broadcast_if_small
+from vidlens.session import cut_lineage
 
 EXACT = "decimal(38,0)"
 
@@ -125,18 +124,16 @@ def channel_statistics(metrics: DataFrame) -> DataFrame:
     return channels.unionByName(overall)
 
 
-def with_channel_averages(metrics: DataFrame, averages: DataFrame | None = None,
-                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def with_channel_averages(metrics: DataFrame, averages: DataFrame | None = None) -> DataFrame:
     """Attach each video's channel means (avg_views, avg_comments, avg_ratio).
 
-    The per-channel table is materialised and broadcast when it has at most
-    ``max_broadcast_rows`` rows; otherwise the join shuffles on channel.
+    The per-channel table is written first, so that its size in bytes is known when
+    Spark chooses between a broadcast and a shuffle of all videos.
     """
     if averages is None:
         averages = channel_averages(metrics)
-    small = broadcast_if_small(
-        averages.select("channel", "avg_views", "avg_comments", "avg_ratio"), max_broadcast_rows)
-    return metrics.join(small, "channel").select(
+    stored = cut_lineage(averages.select("channel", "avg_views", "avg_comments", "avg_ratio"))
+    return metrics.join(stored, "channel").select(
         *metrics.columns, "avg_views", "avg_comments", "avg_ratio")
 
 
@@ -154,12 +151,15 @@ def with_global_averages(metrics: DataFrame) -> DataFrame:
                           g_ratio.alias("g_ratio"))
 
 
+def beats_channel() -> Column:
+    """Whether a video with its channel's means is strictly above all three."""
+    return ((F.col("views") > F.col("avg_views")) & (F.col("comments") > F.col("avg_comments"))
+            & (F.col("ratio") > F.col("avg_ratio")))
+
+
 def above_channel_average(with_averages: DataFrame) -> DataFrame:
     """Videos whose views, comments and ratio are all strictly above their channel's means."""
-    return with_averages.where(
-        (F.col("views") > F.col("avg_views"))
-        & (F.col("comments") > F.col("avg_comments"))
-        & (F.col("ratio") > F.col("avg_ratio")))
+    return with_averages.where(beats_channel())
 
 
 def above_global_average(with_globals: DataFrame, thresholds: str = "per_metric") -> DataFrame:

@@ -14,7 +14,7 @@ from vidlens.config import PAGE_SIZE, REQUEST_BATCH_SIZE
 from vidlens.functions.ranking import rank_distinct
 from vidlens.functions.responses import (CHANNEL_BODY, COUNTER_FIELDS, PAGE_BODY, VIDEO_BODY,
                                          counter, parse_body)
-from vidlens.session import broadcast_if_small
+from vidlens.session import cut_lineage
 
 VIDEO_COLUMNS = ["channel", "video_id", "fetched_at", "title", "views", "likes", "dislikes",
                  "comments"]
@@ -58,7 +58,7 @@ def batch_ids(ids: DataFrame, size: int = REQUEST_BATCH_SIZE) -> DataFrame:
     """
     keyed = ids.select("channel", "video_id", F.struct("channel", "video_id").alias("_key"))
     ranked = rank_distinct(keyed, "_key", "_rank").select("channel", "video_id", "_rank")
-    starts = broadcast_if_small(ranked.groupBy("channel").agg(F.min("_rank").alias("_start")))
+    starts = cut_lineage(ranked.groupBy("channel").agg(F.min("_rank").alias("_start")))
     positioned = ranked.join(starts, "channel").select(
         "channel", "video_id",
         ((F.col("_rank") - F.col("_start")) / size).cast("int").alias("batch"))
@@ -191,7 +191,7 @@ def latest_runs(batches: DataFrame) -> DataFrame:
     """
     starts = (batches.where(F.col("batch_no") == 0).groupBy("channel")
               .agg(F.max("fetched_at").alias("_start")))
-    return batches.join(broadcast_if_small(starts), "channel").where(
+    return batches.join(cut_lineage(starts), "channel").where(
         F.col("fetched_at") >= F.col("_start")).drop("_start")
 
 

@@ -1,10 +1,8 @@
 """Cosine similarity between channel word-count vectors.
 
-Pairs are found from hashed signatures, or exactly. The exact queries are built on the blocked channel products of
-:mod:`vidlens.operators.gram`: every pair of channel blocks is multiplied inside
-one task, and only the pairs a query keeps leave it. No pair list is ever
-materialised as rows, and a word shared by every channel costs no more than any
-other.
+Pairs above a threshold are found from hashed signatures. Each channel's most similar
+ones are exact: every pair of channel blocks is multiplied inside one task
+(:mod:`vidlens.operators.gram`), and only the best candidates leave it.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlens.operators.gram import _block_product, _blocks, _norms, top_cosine_candidates
+from vidlens.operators.gram import top_cosine_candidates
 from vidlens.session import cut_lineage
 
 
@@ -37,37 +35,22 @@ def similar_channels_topk(entries: DataFrame, top: int = 5, block_size: int = 25
             .select("channel", F.col("rank").cast("int"), "other_channel", "cosine"))
 
 
-PAIR_SCHEMA = "channel_a string, channel_b string, cosine double"
+def recommended_titles(similar: DataFrame, selected: DataFrame, top: int = 10) -> DataFrame:
+    """channel, rank, other_channel, line_id, title, views: the most viewed selected titles of similar channels.
 
-
-def _pairs_above(threshold: float):
-    import numpy as np
-    import pandas as pd
-
-    def task(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"channel_a": [], "channel_b": [], "cosine": []})
-        if left.empty or right.empty:
-            return empty
-        a_names, b_names, product = _block_product(left, right)
-        cosine = product / np.outer(_norms(left, a_names), _norms(right, b_names))
-        ia, ib = np.nonzero(cosine >= threshold - 1e-12)
-        a, b, c = a_names[ia], b_names[ib], cosine[ia, ib]
-        keep = a < b
-        first = np.where(keep, a, b)
-        second = np.where(keep, b, a)
-        out = pd.DataFrame({"channel_a": first, "channel_b": second, "cosine": c})
-        return out[out["channel_a"] != out["channel_b"]].drop_duplicates(["channel_a", "channel_b"])
-    return task
-
-
-def similar_channel_pairs(entries: DataFrame, threshold: float = 0.8,
-                          block_size: int = 256) -> DataFrame:
-    """channel_a < channel_b, cosine for every pair of channels with cosine >= ``threshold``."""
-    channels = nonzero_channels(entries)
-    left, right = _blocks(entries, channels, block_size)
-    pairs = (left.groupBy("bi", "bj").cogroup(right.groupBy("bi", "bj"))
-             .applyInPandas(_pairs_above(threshold), PAIR_SCHEMA))
-    return pairs.dropDuplicates(["channel_a", "channel_b"])
+    ``similar`` is the result of :func:`similar_channels_topk`, ``selected`` has
+    channel, line_id, title and views. A title counts once per channel, by its most
+    viewed video; ties go to the lowest line_id.
+    """
+    order = [F.desc("views"), F.asc("line_id")]
+    best = F.max_by(F.struct("views", "line_id"), F.struct("views", -F.col("line_id")))
+    titles = selected.groupBy("channel", "title").agg(best.alias("best")).select("channel", "title", "best.*")
+    # No channel can contribute more than its own first ones.
+    first = titles.select("*", F.row_number().over(Window.partitionBy("channel").orderBy(*order)).alias("own"))
+    offered = first.where(F.col("own") <= top).withColumnRenamed("channel", "other_channel")
+    ranked = similar.where(F.col("cosine") > 0).select("channel", "other_channel").join(offered, "other_channel").select(
+        "*", F.row_number().over(Window.partitionBy("channel").orderBy(*order)).alias("rank"))
+    return ranked.where(F.col("rank") <= top).select("channel", "rank", "other_channel", "line_id", "title", "views")
 
 
 BAND_BITS = 8

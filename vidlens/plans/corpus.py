@@ -1,8 +1,7 @@
 """Shared building blocks of the jobs: videos, words, vocabulary and vectors.
 
-Each function takes the stored tables' folder and returns lazy DataFrames; the
-only materialised step is the vocabulary numbering, which every vector job
-reuses.
+Everything is a lazy DataFrame but the word counts, the list of channels and the
+vocabulary numbering: every vector job reuses them, so they are written once.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidlens.config import WORD_KEEP
 from vidlens.operators import engagement, parsing, text
+from vidlens.session import cut_lineage
 from vidlens.sources import tables
 
 
@@ -24,9 +24,12 @@ class Corpus:
     spark: SparkSession
     data_dir: str
     keep: str = WORD_KEEP
+    stored_lines: DataFrame | None = None  # line_id, file_name, line, instead of the table of lines
 
     @cached_property
     def lines(self) -> DataFrame:
+        if self.stored_lines is not None:
+            return self.stored_lines
         return tables.video_lines(self.spark, self.data_dir)
 
     @cached_property
@@ -51,28 +54,34 @@ class Corpus:
 
     @cached_property
     def indexed_vocabulary(self) -> DataFrame:
-        return text.index_vocabulary(self.vocabulary)
+        return text.index_vocabulary(text.vocabulary(self.stored_counts))
 
     @cached_property
     def counts(self) -> DataFrame:
         return text.channel_word_counts(self.words)
 
+    @cached_property
+    def stored_counts(self) -> DataFrame:
+        """The word counts, written once: vocabulary, numbering and vectors all start from them."""
+        return cut_lineage(self.counts)
+
     @cached_property
     def channels(self) -> DataFrame:
-        return text.video_channels(self.videos)
+        """Every channel with a video, words or not; written once."""
+        return cut_lineage(text.video_channels(self.videos))
 
     @cached_property
     def entries(self) -> DataFrame:
         """Sparse vectors: channel, dim, value."""
-        return text.sparse_vectors(self.counts, self.indexed_vocabulary)
+        return text.sparse_vectors(self.stored_counts, self.indexed_vocabulary)
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return text.channel_vectors(self.videos, self.indexed_vocabulary, self.counts)
+        return text.dense_vectors(self.entries, self.channels, text.vocabulary_size(self.indexed_vocabulary))
 
     @cached_property
     def cumulative_counts(self) -> DataFrame:
-        return text.cumulative_word_counts(self.counts, self.channels)
+        return text.cumulative_word_counts(self.stored_counts, self.channels)
 
     @cached_property
     def cumulative_entries(self) -> DataFrame:

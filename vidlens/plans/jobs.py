@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.config import DEFAULT_SEED
-from vidlens.operators import clustering, engagement, parsing, responses, text
+from vidlens.config import DEFAULT_K, DEFAULT_SEED
+from vidlens.operators import clustering, engagement, manifest, parsing, responses, text
 from vidlens.operators.gram import block_products
 from vidlens.operators.kernel_kmeans import sweep_kmeans
 from vidlens.plans.corpus import Corpus
@@ -173,6 +173,75 @@ def export_channel_files(spark: SparkSession, data_dir: str, out_dir: str) -> Da
         "channel", "views", "likes", "dislikes", "comments", "title")
 
 
+def resume_channel_collection(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Add the stored responses of listed channels that the store of channel files lacks.
+
+    A new store first takes the videos on file. Channels in the store stay as they
+    are. A channel's folder appears whole or not at all, so after a stop the next
+    run adds what is missing; a store that stopped during its first load starts
+    again. Returns every video in the store.
+    """
+    corpus = Corpus(spark, data_dir)
+    if not files.is_loaded(spark, store):
+        files.write_channel_files(corpus.videos, store)
+        files.mark_loaded(spark, store)
+    present = files.read_channel_videos(spark, store).select("channel").distinct()
+    listed = manifest.read_manifest(tables.manifest_lines(spark, data_dir)).select("channel").distinct()
+    lacking = cut_lineage(listed.join(present, "channel", "left_anti"))
+    collected = responses.run_videos(tables.video_batches(spark, data_dir).join(lacking, "channel", "left_semi"))
+    files.write_channel_files(collected, store)
+    return files.read_channel_videos(spark, store).select("channel", "views", "likes", "dislikes", "comments", "title")
+
+
+def analyse_channel_folder(spark: SparkSession, folder: str, out_dir: str, k: int | None = None,
+                           seeds: list[str] | None = None) -> DataFrame:
+    """The whole analysis of a collector's folder of channel text files.
+
+    Writes under ``out_dir``: ``lines`` (the files in one store), ``stats``,
+    ``titles``, ``vocabulary``, ``vectors``, ``assignments`` (labels of every k from 2
+    to n-2 and every round), and appends to ``scores``. Returns one row per channel
+    with its means, numbers of selected titles and words, and its cluster for
+    ``k``, whose clusters are numbered by the names of their starting channels.
+    """
+    raw = files.read_channel_text_files(spark, folder)
+    raw.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line").write.mode("overwrite").parquet(
+        f"{out_dir}/lines")
+    corpus = Corpus(spark, folder, stored_lines=spark.read.parquet(f"{out_dir}/lines"))
+    stats = cut_lineage(engagement.channel_statistics(corpus.metrics))
+    files.write_channel_stats(stats, f"{out_dir}/stats")
+    titles = cut_lineage(selected_titles(corpus))
+    files.write_titles(titles, f"{out_dir}/titles")
+    files.write_vocabulary(corpus.indexed_vocabulary, f"{out_dir}/vocabulary")
+    files.write_vectors(corpus.vectors, f"{out_dir}/vectors")
+    clusters = _folder_clusters(corpus, out_dir, k, seeds)
+    selected = titles.where("scope = 'Channel'").groupBy("channel").agg(F.count(F.lit(1)).alias("n_selected"))
+    words = corpus.stored_counts.groupBy("channel").agg(F.count(F.lit(1)).alias("n_words"))
+    return (stats.where(~F.col("is_global")).join(selected, "channel", "left").join(words, "channel", "left")
+            .join(clusters, "channel", "left")
+            .select("channel", "n_videos", "avg_views", "avg_comments", "avg_ratio",
+                    F.coalesce("n_selected", F.lit(0)).cast("long").alias("n_selected"),
+                    F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), "cluster",
+                    F.coalesce("is_seed", F.lit(False)).alias("is_seed")))
+
+
+def _folder_clusters(corpus: Corpus, out_dir: str, k: int | None, seeds: list[str] | None) -> DataFrame:
+    """channel, cluster, is_seed for one k, after clustering for every k and logging the scores."""
+    ks = sweep_ks(corpus.channels.count())
+    if not ks:
+        return corpus.spark.createDataFrame([], "channel string, cluster int, is_seed boolean")
+    if seeds is None:
+        k = min(DEFAULT_K, ks[-1]) if k is None else k
+        seeds = [row["channel"] for row in clustering.hashed_seeds(corpus.channels, [k], DEFAULT_SEED).collect()]
+    if len(seeds) not in ks or k not in (None, len(seeds)):
+        raise ValueError(f"k must be from 2 to {ks[-1]}, with as many starting channels")
+    start = {len(seeds): sorted(seeds, key=str.encode)}
+    result = kmeans_sweep(corpus.entries, corpus.channels, sweep_seeds(corpus, seeds_by_k=start))
+    files.write_assignments(result.history, f"{out_dir}/assignments")
+    files.append_scores(clustering.clustering_score(result.assignments), f"{out_dir}/scores")
+    return result.assignments.where(F.col("k") == len(seeds)).select(
+        "channel", F.col("cluster").cast("int"), F.col("channel").isin(seeds).alias("is_seed"))
+
+
 def engagement_report_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Averages and channel-scope selections over the videos after ingest.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vidlens.config import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, WORD_KEEP_AS_CODED
 from vidlens.functions.lines import channel_from_file_name
 from vidlens.operators import (approx, clustering, engagement, manifest, parsing, quality,
-                               responses, similarity, text)
+                               responses, similarity, success, text)
 from vidlens.plans import jobs
 from vidlens.plans.corpus import Corpus
 from vidlens.session import work_path
@@ -327,6 +327,11 @@ def channel_refresh_delta(spark: SparkSession, data_dir: str) -> DataFrame:
                                            jobs.ingested_videos(spark, data_dir))
 
 
+def resume_channel_collection(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Videos of a lasting store after adding the listed channels that it lacked."""
+    return jobs.resume_channel_collection(spark, data_dir, store or work_path(spark, "channel_store"))
+
+
 # Quality and profiles ------------------------------------------------------------------
 
 def _selected(corpus: Corpus) -> DataFrame:
@@ -403,8 +408,8 @@ def similar_channels_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel pairs with cosine similarity of at least 0.8."""
-    return similarity.similar_channel_pairs(Corpus(spark, data_dir).entries, 0.8)
+    """Nearly all channel pairs with cosine similarity of at least 0.8, without comparing all pairs."""
+    return similarity.hashed_similar_pairs(Corpus(spark, data_dir).entries, 0.8)
 
 
 def similar_channel_pairs_lsh(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
@@ -412,50 +417,73 @@ def similar_channel_pairs_lsh(spark: SparkSession, data_dir: str, threshold: flo
     return similarity.hashed_similar_pairs(Corpus(spark, data_dir).entries, threshold)
 
 
+def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a channel's viewers may watch next: the most viewed selected titles of its most similar channels."""
+    corpus = Corpus(spark, data_dir)
+    return similarity.recommended_titles(similarity.similar_channels_topk(corpus.entries), _selected(corpus))
+
+
+def predict_title_success(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Chance of every title to beat its channel's means, learned from the words of other titles."""
+    videos = Corpus(spark, data_dir).videos.withColumn("ratio", engagement.ratio(F.col("likes"), F.col("dislikes")))
+    judged = engagement.with_channel_averages(videos).withColumn("succeeded", engagement.beats_channel())
+    return success.cross_scores(judged.select("line_id", "channel", "title", "succeeded"),
+                                model_path or work_path(spark, "title_model"))
+
+
 # Clustering ----------------------------------------------------------------------------
 
-def _seeds(corpus: Corpus, ks: list[int], seed: int = DEFAULT_SEED) -> DataFrame:
-    return clustering.hashed_seeds(corpus.channels, ks, seed)
+# ``seeds`` names the starting channels of one k, ``seeds_by_k`` those of several. Without
+# them, each k starts from channels chosen by a hash.
 
+SWEEP_KS = (2, 3, 4, 5, 6, 8, 10, 12, 16)
 
-def _default_ks(corpus: Corpus) -> list[int]:
-    return [min(DEFAULT_K, corpus.channels.count())]
 
+def _seeds(corpus: Corpus, seeds_by_k: dict[int, list[str]] | None, ks: tuple[int, ...]) -> DataFrame:
+    """k, cluster, channel from the caller's names, else hashed ones for each of ``ks`` that has enough channels."""
+    if seeds_by_k:
+        return clustering.seeds_frame(corpus.spark, seeds_by_k)
+    n = corpus.channels.count()
+    return clustering.hashed_seeds(corpus.channels, sorted({min(k, n) for k in ks} if len(ks) == 1 else
+                                                           {k for k in ks if k <= n}), DEFAULT_SEED)
 
-def initial_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _one_start(corpus: Corpus, seeds: list[str] | None) -> DataFrame:
+    return _seeds(corpus, {len(seeds): seeds} if seeds else None, (DEFAULT_K,))
+
+
+def initial_centroids(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """k starting centres: the vectors of k distinct channels, labelled 0 to k-1."""
     corpus = Corpus(spark, data_dir)
-    seeds = _seeds(corpus, _default_ks(corpus))
-    return seeds.join(corpus.vectors, "channel").select(
+    return _one_start(corpus, seeds).join(corpus.vectors, "channel").select(
         F.col("cluster").cast("int"), "channel", "vector")
 
 
-def _round_one(corpus: Corpus):
-    seeds = _seeds(corpus, _default_ks(corpus))
+def _round_one(corpus: Corpus, seeds: list[str] | None):
     entries = corpus.entries
     norms = clustering.point_norms(entries, corpus.channels)
-    cents = clustering.seed_centroids(entries, seeds)
+    cents = clustering.seed_centroids(entries, _one_start(corpus, seeds))
     return entries, norms, cents
 
 
-def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_distances(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Squared distance of every channel to every seed centre."""
-    entries, norms, cents = _round_one(Corpus(spark, data_dir))
+    entries, norms, cents = _round_one(Corpus(spark, data_dir), seeds)
     return clustering.centroid_distances(entries, norms, cents).select(
         "channel", F.col("cluster").cast("int"), "d2")
 
 
-def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_clusters(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Nearest seed centre of every channel."""
-    entries, norms, cents = _round_one(Corpus(spark, data_dir))
+    entries, norms, cents = _round_one(Corpus(spark, data_dir), seeds)
     return clustering.assign_clusters(entries, norms, cents).select(
         "channel", F.col("cluster").cast("int"), "d2")
 
 
-def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_centroids(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Centres moved to their members' means after one assignment to the seeds."""
     corpus = Corpus(spark, data_dir)
-    entries, norms, cents = _round_one(corpus)
+    entries, norms, cents = _round_one(corpus, seeds)
     labels = clustering.assign_clusters(entries, norms, cents)
     moved = clustering.update_centroids(entries, labels, cents)
     members = labels.groupBy("k", "cluster").agg(F.count(F.lit(1)).alias("n_members"))
@@ -469,10 +497,10 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n_members", F.lit(0)).cast("bigint").alias("n_members"), "vector"))
 
 
-def changed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_assignments(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Channels whose cluster changes between the first and the second k-means round."""
     corpus = Corpus(spark, data_dir)
-    entries, norms, cents = _round_one(corpus)
+    entries, norms, cents = _round_one(corpus, seeds)
     first = clustering.assign_clusters(entries, norms, cents)
     moved = clustering.update_centroids(entries, first, cents)
     second = clustering.assign_clusters(entries, norms, moved)
@@ -480,36 +508,35 @@ def changed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         "channel", F.col("previous_cluster").cast("int"), F.col("cluster").cast("int"))
 
 
-def _kmeans(corpus: Corpus, move_centroids: bool = True) -> clustering.KMeansResult:
-    seeds = _seeds(corpus, _default_ks(corpus))
-    return clustering.kmeans(corpus.entries, corpus.channels, seeds,
+def _kmeans(corpus: Corpus, seeds: list[str] | None, move_centroids: bool = True) -> clustering.KMeansResult:
+    return clustering.kmeans(corpus.entries, corpus.channels, _one_start(corpus, seeds),
                              max_iter=DEFAULT_MAX_ITER, move_centroids=move_centroids)
 
 
-def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Lloyd's k-means from seeded centres until no label changes."""
-    result = _kmeans(Corpus(spark, data_dir))
+    result = _kmeans(Corpus(spark, data_dir), seeds)
     return result.assignments.select("channel", F.col("cluster").cast("int"),
                                      F.col("iteration").cast("int"), "d2")
 
 
-def kmeans_fixed_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_fixed_centroids(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """The original clustering whose centres never move: scored against the seeds."""
-    result = _kmeans(Corpus(spark, data_dir), move_centroids=False)
+    result = _kmeans(Corpus(spark, data_dir), seeds, move_centroids=False)
     return clustering.clustering_score(result.assignments).select(
         F.col("k").cast("int"), F.lit(2).alias("iterations"), "avg_sq_distance")
 
 
-def clustering_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustering_score(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Mean squared distance to the final centre of a k-means run."""
-    result = _kmeans(Corpus(spark, data_dir))
+    result = _kmeans(Corpus(spark, data_dir), seeds)
     return clustering.clustering_score(result.assignments).select(
         F.col("k").cast("int"), "n_channels", "avg_sq_distance")
 
 
-def assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_history(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Every round's labels of a k-means run, written partitioned by k and iteration."""
-    result = _kmeans(Corpus(spark, data_dir))
+    result = _kmeans(Corpus(spark, data_dir), seeds)
     path = work_path(spark, "assignments")
     files.write_assignments(result.history, path)
     return files.read_assignments(spark, path).select(
@@ -517,24 +544,20 @@ def assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cluster").cast("int"))
 
 
-def cluster_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_top_words(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Ten heaviest words of every final k-means centre."""
     corpus = Corpus(spark, data_dir)
-    result = _kmeans(corpus)
+    result = _kmeans(corpus, seeds)
     means = clustering.centre_vectors(result.centroids)
     return clustering.top_words(means, corpus.indexed_vocabulary, 10).select(
         F.col("cluster").cast("int"), F.col("rank").cast("int"), "word", "weight")
 
 
-SWEEP_KS = (2, 3, 4, 5, 6, 8, 10, 12, 16)
-
-
-def kmeans_sweep_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_sweep_scores(spark: SparkSession, data_dir: str,
+                        seeds_by_k: dict[int, list[str]] | None = None) -> DataFrame:
     """Elbow curve for a list of k: rounds used, empty clusters and mean squared distance."""
     corpus = Corpus(spark, data_dir)
-    n = corpus.channels.count()
-    ks = [k for k in SWEEP_KS if k <= n]
-    result = clustering.kmeans(corpus.entries, corpus.channels, _seeds(corpus, ks),
+    result = clustering.kmeans(corpus.entries, corpus.channels, _seeds(corpus, seeds_by_k, SWEEP_KS),
                                max_iter=DEFAULT_MAX_ITER)
     scores = clustering.clustering_score(result.assignments)
     used = result.assignments.groupBy("k").agg(
@@ -553,11 +576,7 @@ def channel_cluster_summary(spark: SparkSession, data_dir: str, seeds_by_k: dict
     for its number of clusters.
     """
     corpus = Corpus(spark, data_dir)
-    if seeds_by_k:
-        seeds = clustering.seeds_frame(spark, seeds_by_k)
-    else:
-        n = corpus.channels.count()
-        seeds = _seeds(corpus, [x for x in SWEEP_KS if x <= n])
+    seeds = _seeds(corpus, seeds_by_k, SWEEP_KS)
     result = clustering.kmeans(corpus.entries, corpus.channels, seeds, max_iter=DEFAULT_MAX_ITER)
     scores = {r["k"]: r["avg_sq_distance"] for r in clustering.clustering_score(result.assignments).collect()}
     chosen = k if k is not None else min(scores, key=lambda x: (scores[x] * x, x))
@@ -577,24 +596,24 @@ def channel_cluster_summary(spark: SparkSession, data_dir: str, seeds_by_k: dict
                     F.coalesce("top_words", F.array().cast("array<string>")).alias("top_words")))
 
 
-def score_log_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Scores of several k appended by ``runs`` runs to one log; returns the log."""
+def score_log_append(spark: SparkSession, data_dir: str, runs: int = 2,
+                     seeds_by_k: dict[int, list[str]] | None = None, path: str | None = None) -> DataFrame:
+    """Scores of several k appended by ``runs`` runs to the log at ``path``; returns the whole log."""
     corpus = Corpus(spark, data_dir)
-    n = corpus.channels.count()
-    ks = [k for k in SWEEP_KS if k <= n]
-    path = work_path(spark, "score_log")
+    seeds = _seeds(corpus, seeds_by_k, SWEEP_KS)
+    path = path or work_path(spark, "score_log")
     for _ in range(runs):
-        result = clustering.kmeans(corpus.entries, corpus.channels, _seeds(corpus, ks),
+        result = clustering.kmeans(corpus.entries, corpus.channels, seeds,
                                    max_iter=DEFAULT_MAX_ITER)
         files.append_scores(clustering.clustering_score(result.assignments)
                             .select(F.col("k").cast("int"), "avg_sq_distance"), path)
     return files.read_scores(spark, path)
 
 
-def assign_new_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_new_channels(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
     """Place newly collected channels in the nearest cluster learned from channels on file."""
     corpus = Corpus(spark, data_dir)
-    result = _kmeans(corpus)
+    result = _kmeans(corpus, seeds)
     model_path = work_path(spark, "kmeans_model")
     clustering.save_centroids(result.centroids, model_path)
     model = clustering.load_centroids(spark, model_path)

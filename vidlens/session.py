@@ -12,9 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlens.config import BROADCAST_MAX_ROWS
-from pyspark.sql import functions as F
-
 
 def build_session(app_name: str = "vidlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -79,16 +76,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/vidlens-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a small side of a join and hint a broadcast only if it is small.
-
-    The row count is read from the materialised data, so the broadcast is always
-    backed by a measured size. Larger inputs are returned unhinted and joined by
-    a shuffle, where adaptive execution splits skewed keys.
-    """
-    materialised = cut_lineage(df)
-    if materialised.count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised

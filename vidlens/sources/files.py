@@ -21,11 +21,12 @@ stays a string.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlens.config import FIELD_SEP, GLOBAL_NAME
-from vidlens.functions.lines import from_one_line, one_line
+from vidlens.functions.lines import from_one_line, one_line, strip_cr
 from vidlens.operators.parsing import parse_video_lines
 
 # Compacted store -------------------------------------------------------------------
@@ -60,11 +61,12 @@ def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
 def read_channel_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every text file under ``path``, tagged with its base file name.
 
-    Output: file_name, line. Lines lose their line terminators, CRLF included.
+    Output: file_name, line. A line feed ends a line; one carriage return before it
+    goes too.
     """
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return raw.select(name.alias("file_name"), F.col("value").alias("line"))
+    return raw.select(name.alias("file_name"), strip_cr(F.col("value")).alias("line"))
 
 
 # Averages report ---------------------------------------------------------------------
@@ -235,6 +237,22 @@ def write_channel_files(videos: DataFrame, path: str, emptied: DataFrame | None
      .partitionBy("channel").text(path, lineSep="\n"))
 
 
+LOADED = "_loaded"
+
+
+def mark_loaded(spark: SparkSession, path: str) -> None:
+    """Note beside the channel folders that their first load is complete."""
+    spark.range(1).select(F.lit("loaded").alias("value")).write.mode("overwrite").text(f"{path}/{LOADED}")
+
+
+def is_loaded(spark: SparkSession, path: str) -> bool:
+    """Whether the first load of a store of channel files was completed."""
+    try:
+        return not spark.read.text(f"{path}/{LOADED}").isEmpty()
+    except AnalysisException:  # there is no such folder yet
+        return False
+
+
 def read_channel_files(spark: SparkSession, path: str) -> DataFrame:
     """Read channel folders back as collected lines: line_id, file_name, line.
 

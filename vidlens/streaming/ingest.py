@@ -8,21 +8,17 @@ loses nor duplicates output. Readers merge the partitions into the final table.
 
 * ``video_upserts``: latest record per video (a streaming aggregate, no
   watermark: a late row is never dropped, it just loses to a newer fetch)
-* ``channel_average_deltas``: per-video state that turns every newer record into
-  a change of its channel's sums, so channel means follow the latest counters
+* ``read_channel_averages``: channel means over that table, which follow the latest
+  counters
 * ``hourly_volume``: records per channel and event-time hour, with a watermark
 * ``word_sightings``: first sighting of every title word
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vidlens.operators import engagement, responses, text
 from vidlens.session import work_path
@@ -83,76 +79,30 @@ def read_upserted_videos(spark: SparkSession, table: str) -> DataFrame:
         *responses.VIDEO_COLUMNS)
 
 
-def streaming_video_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored video batches into a video table that keeps each latest record."""
-    out = work_path(spark, "streaming_video_ingest")
-    stream = _table_stream(spark, data_dir)
-    video_upserts(stream, f"{out}/videos", f"{out}/_checkpoint").awaitTermination()
-    return read_upserted_videos(spark, f"{out}/videos")
+def _ingested(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Bring the video table under ``out`` up to date, from where its checkpoint stopped."""
+    video_upserts(_table_stream(spark, data_dir), f"{out}/videos", f"{out}/_checkpoint").awaitTermination()
+    return f"{out}/videos"
 
 
-# Channel means that follow the latest counters ----------------------------------------
+def streaming_video_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the stored video batches into a video table that keeps each latest record.
 
-DELTA_SCHEMA = ("channel string, d_videos long, d_views long, d_comments long, d_ratio double")
-VIDEO_STATE_SCHEMA = "fetched_us long, views long, comments long, ratio double"
-
-
-def _video_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per video: if a newer record arrived, emit its change of the channel's sums."""
-    newest = None
-    for frame in batches:
-        top = frame.loc[frame["fetched_at"].idxmax()]
-        if newest is None or top["fetched_at"] > newest["fetched_at"]:
-            newest = top
-    if newest is None:
-        return
-    newest_us = pd.Timestamp(newest["fetched_at"]).value // 1000
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest_us:
-        return
-    state.update((int(newest_us), int(newest["views"]), int(newest["comments"]),
-                  float(newest["ratio"])))
-    if old is None:
-        delta = (1, int(newest["views"]), int(newest["comments"]), float(newest["ratio"]))
-    else:
-        delta = (0, int(newest["views"]) - old[1], int(newest["comments"]) - old[2],
-                 float(newest["ratio"]) - old[3])
-    yield pd.DataFrame([{"channel": key[0], "d_videos": delta[0], "d_views": delta[1],
-                         "d_comments": delta[2], "d_ratio": delta[3]}])
-
-
-def channel_average_deltas(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Start the stream of channel-sum changes, one per newer video record."""
-    items = responses.video_items(stream).select(
-        "channel", "video_id", "fetched_at", "views", "comments",
-        engagement.ratio(F.col("likes"), F.col("dislikes")).alias("ratio"))
-    deltas = items.groupBy("channel", "video_id").applyInPandasWithState(
-        _video_deltas, DELTA_SCHEMA, VIDEO_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return _start(deltas, table, checkpoint, "append")
+    A later call with the same ``out`` resumes from its checkpoint.
+    """
+    return read_upserted_videos(spark, _ingested(spark, data_dir, out or work_path(spark, "streaming_video_ingest")))
 
 
+# Channel means that follow the latest counters ----------------------------------------
+
 def read_channel_averages(spark: SparkSession, table: str) -> DataFrame:
-    """Channel means from the summed changes: channel, n_videos, avg_views, avg_comments, avg_ratio."""
-    deltas = _read_partitions(spark, table, DELTA_SCHEMA)
-    sums = deltas.groupBy("channel").agg(
-        F.sum("d_videos").alias("n_videos"),
-        F.sum(F.col("d_views").cast(engagement.EXACT)).alias("sum_views"),
-        F.sum(F.col("d_comments").cast(engagement.EXACT)).alias("sum_comments"),
-        F.sum("d_ratio").alias("sum_ratio"))
-    n = F.col("n_videos").cast("double")
-    return sums.where(F.col("n_videos") > 0).select(
-        "channel", "n_videos", (F.col("sum_views").cast("double") / n).alias("avg_views"),
-        (F.col("sum_comments").cast("double") / n).alias("avg_comments"),
-        (F.col("sum_ratio") / n).alias("avg_ratio"))
-
-
-def streaming_channel_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel means over the upserted videos, each with its latest counters."""
+    return engagement.channel_averages(engagement.video_metrics(read_upserted_videos(spark, table)))
+
+
+def streaming_channel_averages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the stored video batches into channel means over each video's latest record."""
-    out = work_path(spark, "streaming_channel_averages")
-    stream = _table_stream(spark, data_dir)
-    channel_average_deltas(stream, f"{out}/deltas", f"{out}/_checkpoint").awaitTermination()
-    return read_channel_averages(spark, f"{out}/deltas")
+    return read_channel_averages(spark, _ingested(spark, data_dir, out or work_path(spark, "streaming_channel_averages")))
 
 
 # Hourly volume with a watermark -------------------------------------------------------
