@@ -25,7 +25,7 @@ FOLDS = 5
 
 def word_list(title: Column) -> Column:
     """A title's words in byte order, repeats included."""
-    words = F.transform(F.split(title, TOKEN_SPLIT_REGEX), normalize_word)
+    words = F.transform(F.split(title, TOKEN_SPLIT_REGEX), lambda token: normalize_word(token))
     return F.array_sort(F.filter(words, lambda w: F.length(w) >= MIN_WORD_LENGTH))
 
 
