@@ -78,6 +78,17 @@ def test_many_edited_copies_form_one_class(spark):
     assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_near_copies_are_found_among_many_texts_with_one_long_passage(spark):
+    passage, texts = prose(21, 220).split(), []
+    for i in range(200):
+        own = prose(1000 + i, 100).split()
+        changed = [f"new{i}" if k % 16 == 8 else w for k, w in enumerate(own)]
+        texts += [(i, " ".join(passage + own), "en"), (1000 + i, " ".join(passage + changed), "en")]
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert classes == {i: i % 1000 for i, _, _ in texts}
+
+
 def test_similarity_is_the_share_of_shingles_aligned():
     rng = random.Random(5)
     for _ in range(60):

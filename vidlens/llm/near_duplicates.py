@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Texts at the least similarity share one sketch with a chance of 0.8 ** 3, any of 12 with 0.9998.
 SKETCHES, SKETCH_SHINGLES = 12, 3
+SPLITS = 2  # times that a large group with unlinked texts is split by one more sketch
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,20 +122,37 @@ def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
     return with_text_columns(docs, text, setup, "content binary, sketches array<long>", [key])
 
 
-def candidate_pairs(contents: DataFrame) -> DataFrame:
-    """Pairs of texts with an equal sketch: each text with three leaders of its sketch's group.
+def candidate_pairs(grouped: DataFrame) -> DataFrame:
+    """Pairs of texts of a group that no link joins yet: each text with three leaders of its group.
 
-    Groups of up to three texts are compared whole. In a larger group, links run
-    through its leaders, which differ from sketch to sketch, so the number of
-    pairs stays in proportion to the number of texts.
+    ``grouped`` has ``content``, ``sketches`` (the group's) and ``root`` (the text's
+    component so far). Groups of up to three texts are compared whole. In a larger
+    group, links run through its leaders, which differ from group to group, so the
+    number of pairs stays in proportion to the number of texts.
     """
-    sketched = contents.select("content", F.explode("sketches").alias("sketch"))
-    leaders = (sketched.groupBy("sketch")
-               .agg(F.count("*").alias("size"), F.min("content").alias("low"), F.max("content").alias("high"),
-                    F.min_by("content", F.xxhash64("content", "sketch")).alias("other"))
-               .where("size > 1").select("sketch", F.explode(F.array("low", "high", "other")).alias("leader")))
-    return (sketched.join(leaders, "sketch").where("content != leader")
-            .select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct())
+    member = F.struct("content", "root")
+    leaders = (grouped.groupBy("sketches")
+               .agg(F.min("root").alias("first"), F.max("root").alias("last"), F.min(member).alias("low"),
+                    F.max(member).alias("high"), F.min_by(member, F.xxhash64("content", "sketches")).alias("other"))
+               .where("first != last").select("sketches", F.explode(F.array("low", "high", "other")).alias("leader")))
+    return (grouped.join(leaders, "sketches").where("root != leader.root")
+            .select(F.least("content", "leader.content").alias("a"), F.greatest("content", "leader.content").alias("b"))
+            .distinct())
+
+
+def split_groups(grouped: DataFrame, contents: DataFrame) -> DataFrame:
+    """Members of large groups that hold unlinked texts, grouped anew by one more equal sketch.
+
+    Texts that share a long passage, but little else, can have a sketch in common
+    with thousands of others. The more sketches agree, the more alike are a
+    group's texts, so that its leaders reach them.
+    """
+    mixed = (grouped.groupBy("sketches").agg(F.count("*").alias("size"), F.min("root").alias("first"), F.max("root").alias("last"))
+             .where("size > 3 and first != last").select("sketches"))
+    others = contents.select("content", F.col("sketches").alias("own"))
+    return (grouped.join(mixed, "sketches").join(others, "content")
+            .select("content", "root", "sketches", F.explode(F.array_except("own", "sketches")).alias("sketch"))
+            .select("content", "root", F.array_sort(F.concat("sketches", F.array("sketch"))).alias("sketches")).distinct())
 
 
 def verified_links(pairs: DataFrame, contents: DataFrame, docs: DataFrame, key: str, text: str,
@@ -168,6 +186,25 @@ def verified_links(pairs: DataFrame, contents: DataFrame, docs: DataFrame, key:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary, similarity double")
 
 
+def linked_contents(contents: DataFrame, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """Component of every text that has a near-duplicate: node, root."""
+    grouped = (contents.select("content", F.col("content").alias("root"), F.explode("sketches").alias("sketch"))
+               .select("content", "root", F.array("sketch").alias("sketches")))
+    links = None
+    for splits in range(SPLITS + 1):
+        pairs = cut_lineage(candidate_pairs(grouped))
+        found = cut_lineage(verified_links(pairs, contents, docs, key, text, least))
+        links = found if links is None else links.unionByName(found)
+        roots = components(links)
+        if splits < SPLITS:
+            rooted = cut_lineage(grouped.drop("root").join(roots.withColumnRenamed("node", "content"), "content", "left")
+                                 .withColumn("root", F.coalesce("root", "content")))
+            grouped = cut_lineage(split_groups(rooted, contents))
+            if grouped.isEmpty():
+                break
+    return roots
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """Class of every document: key, ``class_id`` (the class's least key) and ``class_size``.
@@ -178,10 +215,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, key: str
     null has a class by equal text only. Each input row has one row in the result.
     """
     sketched = cut_lineage(sketch_documents(docs, key, text).withColumnRenamed(key, "doc"))
-    contents = sketched.groupBy("content").agg(F.min("doc").alias("doc"), F.any_value("sketches").alias("sketches"))
-    pairs = cut_lineage(candidate_pairs(contents))
-    links = verified_links(pairs, contents, docs, key, text, least)
-    roots = components(links).withColumnRenamed("node", "content")
+    contents = cut_lineage(sketched.groupBy("content")
+                           .agg(F.min("doc").alias("doc"), F.any_value("sketches").alias("sketches")))
+    roots = linked_contents(contents, docs, key, text, least).withColumnRenamed("node", "content")
     rooted = cut_lineage(sketched.select("doc", "content").join(roots, "content", "left")
                          .select("doc", F.coalesce("root", "content").alias("root")))
     # Stored, so that the join reads plain tables and can split a class with very many documents.
