@@ -190,9 +190,12 @@ def linked_contents(contents: DataFrame, docs: DataFrame, key: str, text: str, l
     """Component of every text that has a near-duplicate: node, root."""
     grouped = (contents.select("content", F.col("content").alias("root"), F.explode("sketches").alias("sketch"))
                .select("content", "root", F.array("sketch").alias("sketches")))
-    links = None
+    links = checked = None
     for splits in range(SPLITS + 1):
-        pairs = cut_lineage(candidate_pairs(grouped))
+        pairs = candidate_pairs(grouped)
+        # A group's leaders often lead its parts too: no pair is aligned twice.
+        pairs = cut_lineage(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"))
+        checked = pairs if checked is None else checked.unionByName(pairs)
         found = cut_lineage(verified_links(pairs, contents, docs, key, text, least))
         links = found if links is None else links.unionByName(found)
         roots = components(links)
