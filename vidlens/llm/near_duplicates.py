@@ -3,13 +3,16 @@
 A document is its sequence of five-word shingles. Each sketch takes the few
 shingles with the smallest hashes, a repeated shingle counting anew at each
 occurrence, and keeps them in text order. So equal sketches point at texts that
-share shingles in the same order, which is what few edits leave. Candidates are
-then aligned: their similarity is the number of shingles matched in order over the
-number of all shingles of both texts, matched ones counted once.
+share shingles in the same order, which is what few edits leave. They join most
+copies at little cost. Texts that are still apart are then compared wherever they
+share one of their rarest shingles, which similar texts always do, so no link is
+lost. Candidates are aligned: their similarity is the number of shingles matched in
+order over the number of all shingles of both texts, matched ones counted once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlens.llm.components import components
-from vidlens.llm.text_batches import with_text_columns
+from vidlens.llm.text_batches import text_slices, with_text_columns
 from vidlens.llm.word_codes import WordCodes, mixed
 from vidlens.session import cut_lineage
 
@@ -27,7 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Texts at the least similarity share one sketch with a chance of 0.8 ** 3, any of 12 with 0.9998.
 SKETCHES, SKETCH_SHINGLES = 12, 3
-SPLITS = 2  # times that a large group with unlinked texts is split by one more sketch
+USE_COUNTERS = 1 << 18  # counters of shingle uses; shingles that share one only change the order of rareness
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,36 +126,19 @@ def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def candidate_pairs(grouped: DataFrame) -> DataFrame:
-    """Pairs of texts of a group that no link joins yet: each text with three leaders of its group.
+    """Pairs of texts with an equal sketch: each text with three leaders of its group.
 
-    ``grouped`` has ``content``, ``sketches`` (the group's) and ``root`` (the text's
-    component so far). Groups of up to three texts are compared whole. In a larger
-    group, links run through its leaders, which differ from group to group, so the
-    number of pairs stays in proportion to the number of texts.
+    ``grouped`` has ``content`` and ``sketch``. Links run through a group's leaders,
+    which differ from group to group, so the number of pairs stays in proportion to
+    the number of texts. Similar texts of a large group that no leader joins are left
+    to ``rare_pairs``.
     """
-    member = F.struct("content", "root")
-    leaders = (grouped.groupBy("sketches")
-               .agg(F.min("root").alias("first"), F.max("root").alias("last"), F.min(member).alias("low"),
-                    F.max(member).alias("high"), F.min_by(member, F.xxhash64("content", "sketches")).alias("other"))
-               .where("first != last").select("sketches", F.explode(F.array("low", "high", "other")).alias("leader")))
-    return (grouped.join(leaders, "sketches").where("root != leader.root")
-            .select(F.least("content", "leader.content").alias("a"), F.greatest("content", "leader.content").alias("b"))
-            .distinct())
-
-
-def split_groups(grouped: DataFrame, contents: DataFrame) -> DataFrame:
-    """Members of large groups that hold unlinked texts, grouped anew by one more equal sketch.
-
-    Texts that share a long passage, but little else, can have a sketch in common
-    with thousands of others. The more sketches agree, the more alike are a
-    group's texts, so that its leaders reach them.
-    """
-    mixed = (grouped.groupBy("sketches").agg(F.count("*").alias("size"), F.min("root").alias("first"), F.max("root").alias("last"))
-             .where("size > 3 and first != last").select("sketches"))
-    others = contents.select("content", F.col("sketches").alias("own"))
-    return (grouped.join(mixed, "sketches").join(others, "content")
-            .select("content", "root", "sketches", F.explode(F.array_except("own", "sketches")).alias("sketch"))
-            .select("content", "root", F.array_sort(F.concat("sketches", F.array("sketch"))).alias("sketches")).distinct())
+    leaders = (grouped.groupBy("sketch")
+               .agg(F.min("content").alias("low"), F.max("content").alias("high"),
+                    F.min_by("content", F.xxhash64("content", "sketch")).alias("other"))
+               .where("low != high").select("sketch", F.explode(F.array("low", "high", "other")).alias("leader")))
+    return (grouped.join(leaders, "sketch").where("content != leader")
+            .select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct())
 
 
 def verified_links(pairs: DataFrame, contents: DataFrame, docs: DataFrame, key: str, text: str,
@@ -186,26 +172,94 @@ def verified_links(pairs: DataFrame, contents: DataFrame, docs: DataFrame, key:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary, similarity double")
 
 
+def shingle_uses(docs: DataFrame, text: str) -> np.ndarray:
+    """How often the shingles of each counter occur in all texts; every task sums up its own first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, found = WordCodes(), np.zeros(USE_COUNTERS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch, text):
+                made = [occurrence_labelled(shingle_codes(codes.of((t or "").lower().split())))
+                        for t in part.column(text).to_pylist()]
+                found += np.bincount(counters(np.concatenate(made)), minlength=USE_COUNTERS)
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], names=["counter", "uses"])
+
+    uses = np.zeros(USE_COUNTERS, np.int64)
+    rows = docs.select(text).mapInArrow(count, "counter long, uses long").groupBy("counter").agg(F.sum("uses")).toPandas()
+    uses[rows.iloc[:, 0].to_numpy(np.int64)] = rows.iloc[:, 1]
+    return uses
+
+
+def counters(codes: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (codes % np.uint64(USE_COUNTERS)).astype(np.int64)
+
+
+def rarest_shingles(codes: np.ndarray, uses: np.ndarray, least: float) -> np.ndarray:
+    """The rarest shingles of a text, rarest first, of which any similar text has at least one.
+
+    A similar text shares at least ``least`` of this one's shingles, so it can't
+    lack one more than the rest.
+    """
+    labelled = occurrence_labelled(codes)
+    taken = len(labelled) - math.ceil(least * len(labelled) - 1e-6) + 1
+    return labelled[np.lexsort((labelled, uses[counters(labelled)]))[:taken]]
+
+
+def rare_pairs(docs: DataFrame, text: str, roots: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of different components that may reach the least similarity: a, b.
+
+    Two texts of m and n shingles need ``least / (1 + least) * (m + n)`` common
+    ones. The rarest common one then has at least as many places from it to the end
+    in either text's order of rareness. Texts of one component never meet, however many
+    they are.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(shingle_uses(docs, text))
+
+    def setup():
+        codes = WordCodes()
+
+        def compute(texts: list) -> dict:
+            words = [codes.of((t or "").lower().split()) for t in texts]
+            shingles = [shingle_codes(w) for w in words]
+            return {"content": [xxhash.xxh3_128_digest(w.tobytes()) for w in words], "size": [len(s) for s in shingles],
+                    "rare": [rarest_shingles(s, sent.value, least).view(np.int64) for s in shingles]}
+
+        return compute
+
+    rare = with_text_columns(docs, text, setup, "content binary, size int, rare array<long>", []).dropDuplicates(["content"])
+    rare = cut_lineage(rare.join(roots.withColumnRenamed("node", "content"), "content", "left")
+                       .withColumn("root", F.coalesce("root", "content")))
+    placed = rare.select("content", "root", "size", F.posexplode("rare").alias("place", "shingle"))
+    mixed = (placed.groupBy("shingle").agg(F.min(F.xxhash64("root")).alias("first"), F.max(F.xxhash64("root")).alias("last"))
+             .where("first != last").select("shingle"))
+    placed = cut_lineage(placed.join(mixed, "shingle"))
+    needed = 2 * least / (1 + least)
+    # The shorter text of a pair (by content if equally long) has its common shingle among fewer places.
+    short = placed.where(F.col("place") <= F.col("size") * (1 - needed) + 1e-6)
+    heads = placed.select("shingle", "root").distinct()
+    apart = (short.select("shingle", F.col("root").alias("root_a")).distinct()
+             .join(heads.withColumnRenamed("root", "root_b"), "shingle").where("root_a != root_b"))
+    a = short.select("shingle", F.col("root").alias("root_a"), F.col("content").alias("a"), F.col("size").alias("m"),
+                     F.col("place").alias("i"))
+    b = placed.select("shingle", F.col("root").alias("root_b"), F.col("content").alias("b"), F.col("size").alias("n"),
+                      F.col("place").alias("j"))
+    common = (F.col("m") + F.col("n")) * (needed / 2) - 1e-6
+    return (apart.join(a, ["shingle", "root_a"]).join(b, ["shingle", "root_b"])
+            .where((F.struct("m", "a") < F.struct("n", "b")) & (F.col("m") - F.col("i") >= common)
+                   & (F.col("n") - F.col("j") >= common))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def linked_contents(contents: DataFrame, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
     """Component of every text that has a near-duplicate: node, root."""
-    grouped = (contents.select("content", F.col("content").alias("root"), F.explode("sketches").alias("sketch"))
-               .select("content", "root", F.array("sketch").alias("sketches")))
-    links = checked = None
-    for splits in range(SPLITS + 1):
-        pairs = candidate_pairs(grouped)
-        # A group's leaders often lead its parts too: no pair is aligned twice.
-        pairs = cut_lineage(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"))
-        checked = pairs if checked is None else checked.unionByName(pairs)
-        found = cut_lineage(verified_links(pairs, contents, docs, key, text, least))
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-        if splits < SPLITS:
-            rooted = cut_lineage(grouped.drop("root").join(roots.withColumnRenamed("node", "content"), "content", "left")
-                                 .withColumn("root", F.coalesce("root", "content")))
-            grouped = cut_lineage(split_groups(rooted, contents))
-            if grouped.isEmpty():
-                break
-    return roots
+    first = cut_lineage(candidate_pairs(contents.select("content", F.explode("sketches").alias("sketch"))))
+    links = cut_lineage(verified_links(first, contents, docs, key, text, least))
+    roots = components(links)
+    # No pair is aligned twice.
+    pairs = cut_lineage(rare_pairs(docs, text, roots, least).join(first, ["a", "b"], "left_anti"))
+    found = cut_lineage(verified_links(pairs, contents, docs, key, text, least))
+    return roots if found.isEmpty() else components(links.unionByName(found))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id",
