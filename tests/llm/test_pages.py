@@ -68,3 +68,11 @@ def test_trust_equals_repeated_sums(spark):
     for row in found.collect():
         assert row.trust == pytest.approx(trust[row.host], abs=0.01)
         assert row.distrust == pytest.approx(distrust[row.host], abs=0.01)
+
+
+def test_distrust_crosses_several_links_beside_many_unlinked_hosts(spark):
+    seeds = spark.range(100_000).selectExpr("concat('h', id) AS host", "1.0D AS trust", "0.0D AS distrust")
+    seeds = seeds.union(spark.createDataFrame([("a", 0.0, 1.0)], seeds.schema))
+    links = spark.createDataFrame([("b", "a", 1), ("c", "b", 1), ("d", "c", 1)], "src string, dst string, links long")
+    found = {r.host: r.distrust for r in spread_trust(seeds, links).where("distrust > trust").collect()}
+    assert found == pytest.approx({h: 0.15 * 0.85**i for i, h in enumerate("abcd")})

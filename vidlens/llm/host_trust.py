@@ -54,14 +54,14 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
             .where("src != '' and src != dst").groupBy("src", "dst").agg(F.count("*").alias("links")))
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 30,
-                 tolerance: float = 1e-3) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Personalised PageRank of trust and reversed distrust: host, trust, distrust.
 
     ``seeds`` (host, trust, distrust) holds each host's own share. Trust follows a
     link in proportion to the source's links, distrust goes back in proportion to
-    the target's. Rounds end when the total change is below ``tolerance`` of the
-    seeds' mass. Each round is stored in the shared checkpoint folder.
+    the target's. Rounds end when no host's score changes by more than ``tolerance`` of
+    itself, so also small scores arrive, however long the chain of links and however
+    many other hosts there are. Each round is stored in the shared checkpoint folder.
     """
     links = cut_lineage(links)
     out = links.groupBy("src").agg(F.sum("links").alias("all_out"))
@@ -76,7 +76,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, roun
     own = cut_lineage(seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"),
                                    (F.col("distrust") * (1 - damping)).alias("distrust")))
     scores = own
-    for _ in range(rounds):
+    while True:
         passed = scores.join(arcs, "host").select(
             F.col("to").alias("host"), (F.col("trust") * F.col("trust_share") * damping).alias("trust"),
             (F.col("distrust") * F.col("distrust_share") * damping).alias("distrust"),
@@ -86,13 +86,10 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, roun
         kept = own.select("host", "trust", "distrust", F.lit(0.0).alias("old_trust"), F.lit(0.0).alias("old_distrust"))
         summed = cut_lineage(reduce(DataFrame.unionByName, [kept, passed, last]).groupBy("host").agg(
             *[F.sum(c).alias(c) for c in ("trust", "distrust", "old_trust", "old_distrust")]))
-        change, mass = summed.agg(
-            F.sum(F.abs(F.col("trust") - F.col("old_trust")) + F.abs(F.col("distrust") - F.col("old_distrust"))),
-            F.sum(F.col("trust") + F.col("distrust"))).first()
         scores = summed.select("host", "trust", "distrust")
-        if not mass or change <= tolerance * mass:
-            break
-    return scores
+        moved = [F.abs(F.col(c) - F.col(f"old_{c}")) > tolerance * F.col(c) for c in ("trust", "distrust")]
+        if summed.where(moved[0] | moved[1]).isEmpty():
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], page_id: str = "page_id", url: str = "url",
