@@ -19,6 +19,8 @@ PAGES = "page_id long, url string, html string, host string, verdict string, rul
     (f"<div id=sidebar><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></div><div class=story><p>{BODY}</p><p>{BODY}</p>"
      "<script>var x = '<p>no</p>'</script></div><div class='cookie-notice'>We use cookies</div>",
      f"{BODY.strip()}\n\n{BODY.strip()}"),
+    ("<body><div>" + "<div>{}</div>".format(f"<p>{BODY * 6}</p>" * 5) * 2 + "</div></body>",
+     "\n\n".join([(BODY * 6).strip()] * 10)),
     ("", ""), (None, ""), ("<nav><a href=/>Home</a></nav>", ""), ("<p>unclosed <i>text", "unclosed text"),
 ])
 def test_main_text(html, text):

@@ -145,7 +145,7 @@ def main_elements(tree: PageTree) -> list[Element]:
     inside = {id(x) for x in path[:path.index(best)]}
     found: list[Element] = []
     for node in tree.elements:  # parents come before their children
-        also = node.tag in ARTICLE and node.density >= threshold and node.dense_sum >= best.dense_sum / 2
+        also = node.tag not in INLINE and node.density >= threshold
         if id(node.parent) in inside:
             inside.add(id(node))
         elif (node is best or also and node not in path) and not node.skip:
