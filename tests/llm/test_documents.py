@@ -234,6 +234,19 @@ def test_disguised_insults_count_like_plain_ones(spark):
     assert not any(found[2000 + i] for i in range(40))
 
 
+def test_words_of_symbols_and_short_spaced_words_are_restored():
+    # Made up for the test: mild insults and harmless words.
+    plain = np.array([toxicity.letter_classes()[ord(c)] for c in " you ass there pass the idiot his stop list " * 50], np.int64)
+    triples = np.zeros((toxicity.CLASSES,) * 3)
+    np.add.at(triples, (plain[:-2], plain[1:-1], plain[2:]), 1)
+    marks = toxicity.TextMarks(toxicity.Restorer(triples))
+    for text in ("a$$", "@$$", "4$$,", "a s s", "@ $ $"):
+        assert set(marks["ass"]) <= marks.of(f"such {text} here"), text
+    for text in ("!d10t", "1d10t", "|d|0t", "i d i o t"):
+        assert set(marks["idiot"]) <= marks.of(f"such {text} here"), text
+    assert not set(marks["ass"]) & marks.of("for 455 or $455 each")
+
+
 def test_quality_needs_no_labels(spark):
     good = [(i, prose(i, 60), "en") for i in range(150)]
     # Deliberately corrupted text.

@@ -30,8 +30,11 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 LOOKALIKE_COST, GAP_COST, REPEAT_COST, OTHER_COST = 1.0, 1.5, 1.0, 15.0
 GAPS = " .-_*'~/\\"
 EDGES = ".,;:!?\"'()[]{}<>%#&*|-_/\\~^=+`´«»“”„…"
+LEADING = "".join(set(EDGES) - set("!|+"))  # before a word, these three stand for its first letter
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
-SPACED = re.compile(r"(?<!\S)[^\W_](?: [^\W_]){3,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!€£])(?: (?:[^\W_]|[@$!€£])){2,}(?!\S)")
+# Digits without any letter are a number or a price, not a word.
+NUMBER = re.compile(r"[$€£+(]?\d[\d.,:/()+-]*[$€£]?")
 WORD = re.compile(r"[^\W\d_]+")
 CLASSES = 64  # letters of the character model; class 0 is everything that is no letter
 SAMPLE_DOCS = 6_000  # labelled documents that the scorer learns from
@@ -80,20 +83,24 @@ class Restorer:
         self.classes = {chr(i): int(classes[i]) for i in np.flatnonzero(classes[:0x100])}
         self.restore = functools.lru_cache(maxsize=100_000)(self.restore)
 
-    def options(self, char: str, before: str) -> list[tuple[str, float]]:
-        """Letters that a character may stand for (none: it was put in), each with its cost."""
+    def options(self, char: str, before: str, double: bool = False) -> list[tuple[str, float]]:
+        """Letters that a character may stand for (none: it was put in), each with its cost.
+
+        A look-alike that stands exactly twice is a double letter, not a drawn-out one.
+        """
         if char in self.classes:
             return [(char, 0.0)] + [("", REPEAT_COST)] * (char == before)
         found = [(x, LOOKALIKE_COST) for x in LOOKALIKES.get(char, "")]
-        return found + [("", REPEAT_COST if char == before else GAP_COST if char in GAPS else OTHER_COST)]
+        return found + [("", REPEAT_COST if char == before and not (found and double) else GAP_COST if char in GAPS else OTHER_COST)]
 
     def restore(self, word: str) -> str:
         """Viterbi path through the word's lattice; states are the last two letters."""
         paths = {(0, 0): (0.0, None)}
         before = ""
-        for char in word:
+        for place, char in enumerate(word):
+            double = word[place + 1:place + 2] != char and word[max(0, place - 2):place] != char * 2
             after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-            for letter, cost in self.options(char, before):
+            for letter, cost in self.options(char, before, double):
                 for (a, b), (total, path) in paths.items():
                     if letter:
                         c = self.classes[letter]
@@ -113,12 +120,12 @@ class Restorer:
 
 def disguised(token: str) -> str:
     """The part of a lower-case token that may hide a word, or nothing."""
-    core = token.strip(EDGES)
-    inner = core.strip("$@")
-    if inner.isalpha() and len(core) - len(inner) != 1:
-        return inner if DRAWN_OUT.search(inner) else ""
-    letters = sum(map(str.isalpha, core))
-    return core if letters >= 2 and 3 * letters >= len(core) else ""
+    core = token.lstrip(LEADING).rstrip(EDGES)
+    if core.isalpha():
+        return core if DRAWN_OUT.search(core) else ""
+    if NUMBER.fullmatch(core):
+        return ""
+    return core if sum(c.isalpha() or c in LOOKALIKES for c in core) >= 2 else ""
 
 
 def token_words(token: str, restorer: Restorer) -> list[str]:
@@ -156,7 +163,7 @@ class TextMarks(dict):
         """Codes of the features of a whole text."""
         lower = text.lower()
         tokens = set(lower.split())
-        if sum(len(t) == 1 for t in tokens) >= 3:
+        if sum(len(t) == 1 for t in tokens) >= 2:
             tokens.update(m.replace(" ", "-") for m in SPACED.findall(lower))
         return set(chain.from_iterable(map(self.__getitem__, tokens)))
 
