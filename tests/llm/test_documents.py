@@ -90,16 +90,16 @@ def test_near_copies_are_found_among_many_texts_with_one_long_passage(spark):
 
 
 def test_near_copies_that_differ_where_others_do_are_found(spark):
-    passage, texts = prose(22, 265).split(), []
+    passage, texts = prose(22, 250).split(), []
     for i in range(150):
-        own, other = prose(3000 + i, 39).split(), prose(5000 + i, 29).split()
-        texts += [(i, " ".join(passage + own), "en"), (1000 + i, " ".join(passage + own[:10] + other), "en")]
+        own, other = prose(3000 + i, 50).split(), prose(5000 + i, 30).split()
+        texts += [(i, " ".join(passage + own), "en"), (1000 + i, " ".join(passage + own[:20] + other), "en")]
     docs = spark.createDataFrame(rows_of(texts), SCHEMA)
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert classes == {i: i % 1000 for i, _, _ in texts}
 
 
-def test_similarity_is_the_share_of_shingles_aligned():
+def test_similarity_is_the_share_of_codes_aligned():
     rng = random.Random(5)
     for _ in range(60):
         a = [rng.randrange(30) for _ in range(rng.randint(1, 40))]

@@ -1,13 +1,17 @@
 """Near-duplicate documents by order MinHash, verified by banded alignment.
 
-A document is its sequence of five-word shingles. Each sketch takes the few
-shingles with the smallest hashes, a repeated shingle counting anew at each
-occurrence, and keeps them in text order. So equal sketches point at texts that
-share shingles in the same order, which is what few edits leave. They join most
-copies at little cost. Texts that are still apart are then compared wherever they
-share one of their rarest shingles, which similar texts always do, so no link is
-lost. Candidates are aligned: their similarity is the number of shingles matched in
-order over the number of all shingles of both texts, matched ones counted once.
+Each sketch of a document takes the few five-word shingles with the smallest hashes,
+a repeated shingle counting anew at each occurrence, and keeps them in text order.
+So equal sketches point at texts that share shingles in the same order, which is
+what few edits leave. Candidates are aligned word by word: their similarity is the
+number of words matched in order over the number of all words of both texts,
+matched ones counted once.
+
+Sketches find almost all links. An exact search finds those they miss between texts
+that share four fifths of their shingles or more. It first counts, for every text,
+the shingles that no other text has. With more than a fifth of those a text can't be
+in such a pair, whatever passages it shares with others, so few texts are left to
+be joined on their shingles.
 """
 
 from __future__ import annotations
@@ -28,9 +32,10 @@ from vidlens.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Texts at the least similarity share one sketch with a chance of 0.8 ** 3, any of 12 with 0.9998.
-SKETCHES, SKETCH_SHINGLES = 12, 3
-USE_COUNTERS = 1 << 18  # counters of shingle uses; shingles that share one only change the order of rareness
+# With one word in 20 changed, texts share a sketch with a chance of 0.25, any of 16 with 0.99.
+SKETCHES, SKETCH_SHINGLES = 16, 3
+PART_SHINGLES = 4_000_000  # shingles that a task compares at once
+ALIGNED_ROWS = 4096  # words of one text aligned with the same stretch of the other
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,220 +79,275 @@ def order_sketches(codes: np.ndarray) -> np.ndarray:
     return mixed(sketches)
 
 
-def aligned(a: np.ndarray, b: np.ndarray, band: int) -> int:
-    """Longest common subsequence of two code sequences within ``band`` places of the diagonal."""
-    start, stop = 0, min(len(a), len(b))
-    unequal = np.flatnonzero(a[:stop] != b[:stop])
-    if not len(unequal):
-        return stop
-    start = int(unequal[0])
-    a, b = a[start:], b[start:]
-    # Row i holds the best counts for b's places i - band to i + band.
-    padded = np.concatenate([np.zeros(band, b.dtype), b, np.zeros(band + len(a), b.dtype)])
-    valid = np.zeros(len(padded), bool)
-    valid[band:band + len(b)] = True
-    best = np.zeros(2 * band + 2, np.int64)
-    for i, code in enumerate(a):
-        window = slice(i, i + 2 * band + 1)
-        equal = (padded[window] == code) & valid[window]
-        best[:-1] = np.maximum.accumulate(np.maximum(best[:-1] + equal, best[1:]))
-        best[-1] = best[-2]
-    return start + int(best[-2])
+def aligned(a: list[int], b: list[int], band: int) -> int:
+    """Longest common subsequence of two code sequences, at least within ``band`` places of the diagonal.
+
+    Bit j of ``free`` is set while place ``low + j`` of ``b`` adds nothing to the count,
+    so a whole row of the alignment is one sum of long integers.
+    """
+    matched = low = width = free = 0
+    for start in range(0, len(a), ALIGNED_ROWS):
+        base, top = min(len(b), max(0, start - band)), min(len(b), start + ALIGNED_ROWS + band)
+        left = base - low
+        matched += left - (free & ((1 << left) - 1)).bit_count()
+        full = (1 << (top - base)) - 1
+        free = (free >> left) | (full >> (width - left) << (width - left))
+        low, width = base, top - base
+        places: dict[int, int] = {}
+        for j in range(width):
+            places[b[low + j]] = places.get(b[low + j], 0) | 1 << j
+        for code in a[start:start + ALIGNED_ROWS]:
+            met = free & places.get(code, 0)
+            if met:
+                free = ((free + met) | (free - met)) & full
+    return matched + width - free.bit_count()
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Ordered similarity of two shingle sequences; 0 as soon as it can't reach ``least``."""
+    """Ordered similarity of two sequences of codes; 0 as soon as it can't reach ``least``."""
     total = len(a) + len(b)
     if not total:
         return 1.0
     needed = least / (1 + least) * total
-    # Shingles that only one text has can't be matched.
+    if min(len(a), len(b)) < needed:
+        return 0.0
+    # Words that only one text has can't be matched.
     left, right = a[np.isin(a, b)], b[np.isin(b, a)]
     if min(len(left), len(right)) < needed:
         return 0.0
-    matched = aligned(left, right, int(total - 2 * needed) + 1)
+    unequal = np.flatnonzero(left[:len(right)] != right[:len(left)])
+    same = int(unequal[0]) if len(unequal) else min(len(left), len(right))
+    matched = same + aligned(left[same:].tolist(), right[same:].tolist(), int(total - 2 * needed) + 1)
     share = matched / (total - matched)
     return share if share >= least else 0.0
 
 
-def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Key, a digest of the text's words and the sketches of each document."""
+def words_of(text: str | None) -> list[str]:
+    """The compared words: letter case and white space don't count."""
+    return (text or "").lower().split()
+
+
+def node_of(content: bytes) -> int:
+    """The first half of a content digest as a number."""
+    return int.from_bytes(content[:8], "little", signed=True)
+
+
+def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Key, text and a code of the exact text, which tells apart rows that share a key."""
+    return docs.select(F.col(key).alias("doc"), F.col(text).alias("body"), F.xxhash64(text).alias("body_code"))
+
+
+def sketch_documents(texts: DataFrame) -> DataFrame:
+    """doc, body_code, a digest of the text's words, its ``node`` and number of shingles, and its sketches."""
     def setup():
         codes = WordCodes()
 
-        def compute(texts: list) -> dict:
-            words = [codes.of((t or "").lower().split()) for t in texts]
-            return {"content": [xxhash.xxh3_128_digest(w.tobytes()) for w in words],
-                    "sketches": [order_sketches(shingle_codes(w)).view(np.int64) for w in words]}
+        def compute(bodies: list) -> dict:
+            words = [codes.of(words_of(t)) for t in bodies]
+            shingles = [shingle_codes(w) for w in words]
+            contents = [xxhash.xxh3_128_digest(w.tobytes()) for w in words]
+            return {"content": contents, "node": [node_of(c) for c in contents], "size": [len(s) for s in shingles],
+                    "sketches": [order_sketches(s).view(np.int64) for s in shingles]}
 
         return compute
 
-    return with_text_columns(docs, text, setup, "content binary, sketches array<long>", [key])
+    return with_text_columns(texts, "body", setup, "content binary, node long, size int, sketches array<long>",
+                             ["doc", "body_code"])
 
 
 def candidate_pairs(grouped: DataFrame) -> DataFrame:
     """Pairs of texts with an equal sketch: each text with three leaders of its group.
 
-    ``grouped`` has ``content`` and ``sketch``. Links run through a group's leaders,
+    ``grouped`` has ``id``, ``node`` and ``sketch``. Links run through a group's leaders,
     which differ from group to group, so the number of pairs stays in proportion to
     the number of texts. Similar texts of a large group that no leader joins are left
-    to ``rare_pairs``.
+    to ``shingle_pairs``.
     """
     leaders = (grouped.groupBy("sketch")
-               .agg(F.min("content").alias("low"), F.max("content").alias("high"),
-                    F.min_by("content", F.xxhash64("content", "sketch")).alias("other"))
+               .agg(F.min_by("id", "node").alias("low"), F.max_by("id", "node").alias("high"),
+                    F.min_by("id", F.xxhash64("node", "sketch")).alias("other"))
                .where("low != high").select("sketch", F.explode(F.array("low", "high", "other")).alias("leader")))
-    return (grouped.join(leaders, "sketch").where("content != leader")
-            .select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct())
+    return (grouped.join(leaders, "sketch").where("id != leader")
+            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
-def verified_links(pairs: DataFrame, contents: DataFrame, docs: DataFrame, key: str, text: str,
-                   least: float) -> DataFrame:
-    """The pairs whose texts reach the least similarity, with it: a, b, similarity."""
-    texts = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    ends = pairs.select(F.col("a").alias("content")).unionAll(pairs.select("b")).distinct()
-    texts = cut_lineage(contents.select("content", "doc").join(ends, "content").join(texts, "doc").select("content", "body"))
-    both = (pairs.join(texts.select(F.col("content").alias("a"), F.col("body").alias("text_a")), "a")
-            .join(texts.select(F.col("content").alias("b"), F.col("body").alias("text_b")), "b"))
+def deal_shingles(texts: DataFrame, parts: int) -> DataFrame:
+    """All shingles by range of code, packed by text: part, nodes, counts, shingles.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A shingle costs four bytes in the shuffle: the upper half of its code is in its part.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        known: dict[bytes, tuple[str, np.ndarray]] = {}
-
-        def shingles(content: bytes, body: pa.Scalar) -> np.ndarray:
-            if content not in known:
-                if len(known) >= 64:
-                    known.clear()
-                known[content] = shingle_codes(codes.of(body.as_py().lower().split()))
-            return known[content]
-
         for batch in batches:
-            a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-            shares = [similarity(shingles(x, s), shingles(y, t), least)
-                      for x, y, s, t in zip(a, b, batch.column("text_a"), batch.column("text_b"))]
-            made = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shares, pa.float64())],
-                                              names=["a", "b", "similarity"])
-            yield made.filter(pa.array([s > 0 for s in shares], pa.bool_()))
+            for piece in text_slices(batch, "body"):
+                words = [codes.of(words_of(t)) for t in piece.column("body").to_pylist()]
+                found = {node_of(xxhash.xxh3_128_digest(w.tobytes())): shingle_codes(w) for w in words}
+                nodes = np.fromiter(found, np.int64, len(found))
+                shingles = np.concatenate(list(found.values()))
+                owner = np.repeat(np.arange(len(nodes)), [len(s) for s in found.values()])
+                part = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                used, starts = np.unique(part[order], return_index=True)
+                rows = []
+                for own in np.split(order, starts[1:]) if len(used) else []:
+                    which, counts = np.unique(owner[own], return_counts=True)
+                    rows.append((nodes[which].tobytes(), counts.astype(np.int32).tobytes(), shingles[own].astype(np.uint32).tobytes()))
+                packed = [pa.array([r[i] for r in rows], pa.binary()) for i in range(3)]
+                yield pa.RecordBatch.from_arrays([pa.array(used), *packed], names=["part", "nodes", "counts", "shingles"])
+
+    return texts.select("body").mapInArrow(deal, "part long, nodes binary, counts binary, shingles binary")
+
+
+def count_own(part: pa.Table) -> pa.Table:
+    """Of one range of codes, how many shingles each text has that no other text has: node, own."""
+    nodes, counts, shingles = (np.frombuffer(b"".join(part.column(n).to_pylist()), t)
+                               for n, t in (("nodes", np.int64), ("counts", np.int32), ("shingles", np.uint32)))
+    order = np.argsort(shingles, kind="stable")
+    ranked, owner = shingles[order], np.repeat(nodes, counts)[order]
+    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+    alone = np.minimum.reduceat(owner, starts) == np.maximum.reduceat(owner, starts)
+    found, own = np.unique(owner[starts[alone]], return_counts=True)
+    return pa.table({"node": found, "own": own})
+
+
+def shared_contents(texts: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """Contents that share enough shingles with other texts to reach the least similarity with one: id."""
+    parts = (contents.agg(F.sum("size")).first()[0] or 0) // PART_SHINGLES + 1
+    own = (deal_shingles(texts, parts).groupBy("part").applyInArrow(count_own, "node long, own long")
+           .groupBy("node").agg(F.sum("own").alias("own")))
+    lacking = F.coalesce("own", F.lit(0)) <= F.col("size") * (1 - least) + 1e-6
+    return contents.join(own, "node", "left").where(lacking & (F.col("size") > 0)).select("id")
+
+
+def smallest_shingles(codes: np.ndarray, least: float) -> np.ndarray:
+    """The first shingles of a text by code, of which any similar text has at least one.
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary, similarity double")
+    A similar text shares at least ``least`` of this one's shingles, so it can't
+    lack one more than the rest.
+    """
+    taken = len(codes) - math.ceil(least * len(codes) - 1e-6) + 1
+    return np.sort(occurrence_labelled(codes))[:taken]
 
 
-def shingle_uses(docs: DataFrame, text: str) -> np.ndarray:
-    """How often the shingles of each counter occur in all texts; every task sums up its own first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, found = WordCodes(), np.zeros(USE_COUNTERS, np.int64)
-        for batch in batches:
-            for part in text_slices(batch, text):
-                made = [occurrence_labelled(shingle_codes(codes.of((t or "").lower().split())))
-                        for t in part.column(text).to_pylist()]
-                found += np.bincount(counters(np.concatenate(made)), minlength=USE_COUNTERS)
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], names=["counter", "uses"])
+def stored_words(texts: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """Words as codes, number of shingles and first shingles of the given contents, one row each."""
+    def setup():
+        codes = WordCodes()
 
-    uses = np.zeros(USE_COUNTERS, np.int64)
-    rows = docs.select(text).mapInArrow(count, "counter long, uses long").groupBy("counter").agg(F.sum("uses")).toPandas()
-    uses[rows.iloc[:, 0].to_numpy(np.int64)] = rows.iloc[:, 1]
-    return uses
+        def compute(bodies: list) -> dict:
+            words = [codes.of(words_of(t)) for t in bodies]
+            shingles = [shingle_codes(w) for w in words]
+            return {"words": [(w >> np.uint64(32)).astype(np.uint32).view(np.int32) for w in words],
+                    "size": [len(s) for s in shingles],
+                    "first": [smallest_shingles(s, least).view(np.int64) for s in shingles]}
 
+        return compute
 
-def counters(codes: np.ndarray) -> np.ndarray:
-    """The counter of each shingle."""
-    return (codes % np.uint64(USE_COUNTERS)).astype(np.int64)
+    wanted = contents.select("id", F.col("doc").alias("of"), F.col("body_code").alias("of_code"))
+    rows = texts.join(wanted, F.col("doc").eqNullSafe(F.col("of")) & (F.col("body_code") == F.col("of_code")))
+    made = with_text_columns(rows.select("id", "body"), "body", setup,
+                             "words array<int>, size int, first array<long>", ["id"])
+    return cut_lineage(made.dropDuplicates(["id"]))
 
 
-def rarest_shingles(codes: np.ndarray, uses: np.ndarray, least: float) -> np.ndarray:
-    """The rarest shingles of a text, rarest first, of which any similar text has at least one.
+def verified_links(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """The pairs whose texts reach the least similarity, with it: a, b, similarity."""
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = [similarity(x.values.to_numpy(), y.values.to_numpy(), least)
+                      for x, y in zip(batch.column("words_a"), batch.column("words_b"))]
+            made = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shares, pa.float64())],
+                                              names=["a", "b", "similarity"])
+            yield made.filter(pa.array([s > 0 for s in shares], pa.bool_()))
 
-    A similar text shares at least ``least`` of this one's shingles, so it can't
-    lack one more than the rest.
-    """
-    labelled = occurrence_labelled(codes)
-    taken = len(labelled) - math.ceil(least * len(labelled) - 1e-6) + 1
-    return labelled[np.lexsort((labelled, uses[counters(labelled)]))[:taken]]
+    both = (pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
+            .join(words.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b"))
+    return both.select("a", "b", "words_a", "words_b").mapInArrow(verify, "a long, b long, similarity double")
 
 
-def rare_pairs(docs: DataFrame, text: str, roots: DataFrame, least: float) -> DataFrame:
-    """All pairs of texts of different components that may reach the least similarity: a, b.
+def shingle_pairs(words: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of different components that may share the least part of their shingles: a, b.
 
     Two texts of m and n shingles need ``least / (1 + least) * (m + n)`` common
-    ones. The rarest common one then has at least as many places from it to the end
-    in either text's order of rareness. Texts of one component never meet, however many
+    ones. The first common one then has at least as many places from it to the end
+    in either text's order of codes. Texts of one component never meet, however many
     they are.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(shingle_uses(docs, text))
-
-    def setup():
-        codes = WordCodes()
-
-        def compute(texts: list) -> dict:
-            words = [codes.of((t or "").lower().split()) for t in texts]
-            shingles = [shingle_codes(w) for w in words]
-            return {"content": [xxhash.xxh3_128_digest(w.tobytes()) for w in words], "size": [len(s) for s in shingles],
-                    "rare": [rarest_shingles(s, sent.value, least).view(np.int64) for s in shingles]}
-
-        return compute
-
-    rare = with_text_columns(docs, text, setup, "content binary, size int, rare array<long>", []).dropDuplicates(["content"])
-    rare = cut_lineage(rare.join(roots.withColumnRenamed("node", "content"), "content", "left")
-                       .withColumn("root", F.coalesce("root", "content")))
-    placed = rare.select("content", "root", "size", F.posexplode("rare").alias("place", "shingle"))
-    mixed = (placed.groupBy("shingle").agg(F.min(F.xxhash64("root")).alias("first"), F.max(F.xxhash64("root")).alias("last"))
-             .where("first != last").select("shingle"))
+    rooted = (words.select("id", "size", "first").join(roots.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("root", F.coalesce("root", "id")))
+    placed = cut_lineage(rooted.select("id", "root", "size", F.posexplode("first").alias("place", "shingle")))
+    mixed = (placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low != high").select("shingle"))
     placed = cut_lineage(placed.join(mixed, "shingle"))
     needed = 2 * least / (1 + least)
-    # The shorter text of a pair (by content if equally long) has its common shingle among fewer places.
+    # The shorter text of a pair (by id if equally long) has its common shingle among fewer places.
     short = placed.where(F.col("place") <= F.col("size") * (1 - needed) + 1e-6)
-    heads = placed.select("shingle", "root").distinct()
-    apart = (short.select("shingle", F.col("root").alias("root_a")).distinct()
-             .join(heads.withColumnRenamed("root", "root_b"), "shingle").where("root_a != root_b"))
-    a = short.select("shingle", F.col("root").alias("root_a"), F.col("content").alias("a"), F.col("size").alias("m"),
+    a = short.select("shingle", F.col("root").alias("root_a"), F.col("id").alias("a"), F.col("size").alias("m"),
                      F.col("place").alias("i"))
-    b = placed.select("shingle", F.col("root").alias("root_b"), F.col("content").alias("b"), F.col("size").alias("n"),
+    b = placed.select("shingle", F.col("root").alias("root_b"), F.col("id").alias("b"), F.col("size").alias("n"),
                       F.col("place").alias("j"))
     common = (F.col("m") + F.col("n")) * (needed / 2) - 1e-6
-    return (apart.join(a, ["shingle", "root_a"]).join(b, ["shingle", "root_b"])
-            .where((F.struct("m", "a") < F.struct("n", "b")) & (F.col("m") - F.col("i") >= common)
-                   & (F.col("n") - F.col("j") >= common))
+    return (a.join(b, "shingle")
+            .where((F.col("root_a") != F.col("root_b")) & (F.struct("m", "a") < F.struct("n", "b"))
+                   & (F.col("m") - F.col("i") >= common) & (F.col("n") - F.col("j") >= common))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def linked_contents(contents: DataFrame, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
+def linked_contents(contents: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Component of every text that has a near-duplicate: node, root."""
-    first = cut_lineage(candidate_pairs(contents.select("content", F.explode("sketches").alias("sketch"))))
-    links = cut_lineage(verified_links(first, contents, docs, key, text, least))
+    first = cut_lineage(candidate_pairs(contents.select("id", "node", F.explode("sketches").alias("sketch"))))
+    shared = cut_lineage(shared_contents(texts, contents, least))
+    ends = first.select(F.col("a").alias("id")).unionAll(first.select("b")).unionAll(shared).distinct()
+    words = stored_words(texts, contents.join(ends, "id", "left_semi"), least)
+    links = cut_lineage(verified_links(first, words, least))
     roots = components(links)
     # No pair is aligned twice.
-    pairs = cut_lineage(rare_pairs(docs, text, roots, least).join(first, ["a", "b"], "left_anti"))
-    found = cut_lineage(verified_links(pairs, contents, docs, key, text, least))
+    pairs = cut_lineage(shingle_pairs(words.join(shared, "id", "left_semi"), roots, least)
+                        .join(first, ["a", "b"], "left_anti"))
+    found = cut_lineage(verified_links(pairs, words, least))
     return roots if found.isEmpty() else components(links.unionByName(found))
 
 
+def rooted_rows(texts: DataFrame, least: float) -> DataFrame:
+    """Every row's doc and body_code with the number of its component of similar texts: root."""
+    sketched = cut_lineage(sketch_documents(texts))
+    contents = cut_lineage(sketched.groupBy("content").agg(
+        F.min(F.struct("doc", "body_code")).alias("row"), F.any_value("node").alias("node"), F.any_value("size").alias("size"),
+        F.any_value("sketches").alias("sketches"))
+        .select(F.monotonically_increasing_id().alias("id"), "content", "row.*", "node", "size", "sketches"))
+    roots = linked_contents(contents, texts, least).withColumnRenamed("node", "id")
+    rooted = cut_lineage(contents.select("content", "id").join(roots, "id", "left")
+                         .select("content", F.coalesce("root", "id").alias("root")))
+    return cut_lineage(sketched.select("doc", "body_code", "content").join(rooted, "content").select("doc", "body_code", "root"))
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """Class of every document: key, ``class_id`` (the class's least key) and ``class_size``.
 
     Documents are in one class if links of at least the given similarity join
     them. Letter case and white space don't count; null, empty and blank texts are
-    copies of each other. Equal texts are compared once. A document whose key is
-    null has a class by equal text only. Each input row has one row in the result.
+    copies of each other. Equal texts are compared once. Each input row has one row in
+    the result, also if its key is null or repeated; ``class_id`` is null only if all
+    keys of the class are. An empty table gives an empty result.
     """
-    sketched = cut_lineage(sketch_documents(docs, key, text).withColumnRenamed(key, "doc"))
-    contents = cut_lineage(sketched.groupBy("content")
-                           .agg(F.min("doc").alias("doc"), F.any_value("sketches").alias("sketches")))
-    roots = linked_contents(contents, docs, key, text, least).withColumnRenamed("node", "content")
-    rooted = cut_lineage(sketched.select("doc", "content").join(roots, "content", "left")
-                         .select("doc", F.coalesce("root", "content").alias("root")))
+    rooted = rooted_rows(keyed_texts(docs, key, text), least)
     # Stored, so that the join reads plain tables and can split a class with very many documents.
     classes = cut_lineage(rooted.groupBy("root").agg(F.min("doc").alias("class_id"), F.count("*").alias("class_size")))
     return rooted.join(classes, "root").select(F.col("doc").alias(key), "class_id", "class_size")
 
 
 def keep_one_of_each(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the least key of each class, with all their columns.
+    """One document of each class, with all its columns: the one with the least key, then any of the rows that repeat it.
 
-    Of rows with the same key one stays. A document without a key stays unless
-    another one without a key has the same text.
+    Documents without a key stay only if no other one of their class has a key.
+    Different texts with the same key are different documents.
     """
-    firsts = near_duplicate_classes(docs, least, key, text).where(F.col(key) == F.col("class_id")).select(key).distinct()
-    keyed = docs.join(firsts, key, "left_semi").dropDuplicates([key])
-    return keyed.unionByName(docs.where(F.col(key).isNull()).dropDuplicates([text]))
+    rooted = rooted_rows(keyed_texts(docs, key, text), least)
+    order = F.struct(F.col("doc").isNull().alias("lost"), "doc", "body_code")
+    kept = cut_lineage(rooted.groupBy("root").agg(F.min(order).alias("row"))
+                       .select(F.col("row.doc").alias("doc"), F.col("row.body_code").alias("body_code")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("doc"), F.xxhash64(text).alias("body_code"))
+    found = rows.alias("r").join(kept.alias("k"), F.col("r.doc").eqNullSafe(F.col("k.doc"))
+                                 & (F.col("r.body_code") == F.col("k.body_code")), "left_semi")
+    return found.dropDuplicates(["doc", "body_code"]).select("row.*")
