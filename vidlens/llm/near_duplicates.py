@@ -9,20 +9,19 @@ matched ones counted once.
 
 Sketches find almost all links. An exact search finds those they miss between texts
 that share four fifths of their shingles or more. It first counts, for every text,
-the shingles that no other text has. With more than a fifth of those a text can't be
-in such a pair, whatever passages it shares with others, so few texts are left to
-be joined on their shingles.
+the shingles that no other text has, then those that only its own linked copies have.
+With more than a fifth of those a text can't be in a further pair, whatever passages it
+shares with others, so hardly any text is left to be joined on its shingles.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlens.llm.components import components
@@ -171,11 +170,59 @@ def candidate_pairs(grouped: DataFrame) -> DataFrame:
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
-def deal_shingles(texts: DataFrame, parts: int) -> DataFrame:
-    """All shingles by range of code, packed by text: part, nodes, counts, shingles.
+def packed_shingles(nodes: np.ndarray, owners: np.ndarray, shingles: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """The shingles of some texts by range of code, packed by text: part, nodes, owners, counts, shingles.
 
     A shingle costs four bytes in the shuffle: the upper half of its code is in its part.
     """
+    text = np.repeat(np.arange(len(nodes)), [len(s) for s in shingles])
+    codes = np.concatenate(shingles)
+    part = ((codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    used, starts = np.unique(part[order], return_index=True)
+    rows = []
+    for own in np.split(order, starts[1:]) if len(used) else []:
+        which, counts = np.unique(text[own], return_counts=True)
+        rows.append([x.tobytes() for x in (nodes[which], owners[which], counts.astype(np.int32), codes[own].astype(np.uint32))])
+    packed = [pa.array([r[i] for r in rows], pa.binary()) for i in range(4)]
+    return pa.RecordBatch.from_arrays([pa.array(used), *packed], names=["part", "nodes", "owners", "counts", "shingles"])
+
+
+PACKED = "part long, nodes binary, owners binary, counts binary, shingles binary"
+
+
+def count_own(part: pa.Table) -> pa.Table:
+    """Of one range of codes, how many shingles of each text belong to its owner alone: node, own."""
+    nodes, owners, counts, shingles = (
+        np.frombuffer(b"".join(part.column(n).to_pylist()), t)
+        for n, t in (("nodes", np.int64), ("owners", np.int64), ("counts", np.int32), ("shingles", np.uint32)))
+    order = np.argsort(shingles, kind="stable")
+    ranked, node, owner = shingles[order], np.repeat(nodes, counts)[order], np.repeat(owners, counts)[order]
+    new = np.r_[True, ranked[1:] != ranked[:-1]]
+    starts = np.flatnonzero(new)
+    alone = np.minimum.reduceat(owner, starts) == np.maximum.reduceat(owner, starts)
+    # A shingle that a text or its copies repeat counts once.
+    once = new | np.r_[True, node[1:] != node[:-1]]
+    found, own = np.unique(node[once & np.repeat(alone, np.diff(np.r_[starts, len(ranked)]))], return_counts=True)
+    return pa.table({"node": found, "own": own})
+
+
+def sharing(packed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The ``texts`` (node, size) that share enough shingles with other owners to reach the least similarity."""
+    own = packed.groupBy("part").applyInArrow(count_own, "node long, own long").groupBy("node").agg(F.sum("own").alias("own"))
+    lacking = F.coalesce("own", F.lit(0)) <= F.col("size") * (1 - least) + 1e-6
+    return texts.join(own, "node", "left").where(lacking & (F.col("size") > 0)).drop("own")
+
+
+def parts_of(texts: DataFrame) -> int:
+    """Ranges of codes, each with about ``PART_SHINGLES`` shingles of the texts."""
+    return (texts.agg(F.sum("size")).first()[0] or 0) // PART_SHINGLES + 1
+
+
+def sharing_texts(texts: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """Contents that share enough shingles with other texts to be similar to one: id."""
+    parts = parts_of(contents)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
@@ -183,70 +230,49 @@ def deal_shingles(texts: DataFrame, parts: int) -> DataFrame:
                 words = [codes.of(words_of(t)) for t in piece.column("body").to_pylist()]
                 found = {node_of(xxhash.xxh3_128_digest(w.tobytes())): shingle_codes(w) for w in words}
                 nodes = np.fromiter(found, np.int64, len(found))
-                shingles = np.concatenate(list(found.values()))
-                owner = np.repeat(np.arange(len(nodes)), [len(s) for s in found.values()])
-                part = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                used, starts = np.unique(part[order], return_index=True)
-                rows = []
-                for own in np.split(order, starts[1:]) if len(used) else []:
-                    which, counts = np.unique(owner[own], return_counts=True)
-                    rows.append((nodes[which].tobytes(), counts.astype(np.int32).tobytes(), shingles[own].astype(np.uint32).tobytes()))
-                packed = [pa.array([r[i] for r in rows], pa.binary()) for i in range(3)]
-                yield pa.RecordBatch.from_arrays([pa.array(used), *packed], names=["part", "nodes", "counts", "shingles"])
+                yield packed_shingles(nodes, nodes, list(found.values()), parts)
 
-    return texts.select("body").mapInArrow(deal, "part long, nodes binary, counts binary, shingles binary")
+    return sharing(texts.select("body").mapInArrow(deal, PACKED), contents.select("id", "node", "size"), least).select("id")
 
 
-def count_own(part: pa.Table) -> pa.Table:
-    """Of one range of codes, how many shingles each text has that no other text has: node, own."""
-    nodes, counts, shingles = (np.frombuffer(b"".join(part.column(n).to_pylist()), t)
-                               for n, t in (("nodes", np.int64), ("counts", np.int32), ("shingles", np.uint32)))
-    order = np.argsort(shingles, kind="stable")
-    ranked, owner = shingles[order], np.repeat(nodes, counts)[order]
-    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-    alone = np.minimum.reduceat(owner, starts) == np.maximum.reduceat(owner, starts)
-    found, own = np.unique(owner[starts[alone]], return_counts=True)
-    return pa.table({"node": found, "own": own})
+def sharing_components(words: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Texts that share enough shingles with texts of other components to be similar to one: the rows of ``words``, and root.
 
+    What only the copies of a text share with it doesn't count, so hardly any text is left.
+    """
+    rooted = cut_lineage(words.join(roots.withColumnRenamed("node", "id"), "id", "left")
+                         .select(F.col("id").alias("node"), F.coalesce("root", "id").alias("root"), "size", "words"))
+    parts = parts_of(rooted)
 
-def shared_contents(texts: DataFrame, contents: DataFrame, least: float) -> DataFrame:
-    """Contents that share enough shingles with other texts to reach the least similarity with one: id."""
-    parts = (contents.agg(F.sum("size")).first()[0] or 0) // PART_SHINGLES + 1
-    own = (deal_shingles(texts, parts).groupBy("part").applyInArrow(count_own, "node long, own long")
-           .groupBy("node").agg(F.sum("own").alias("own")))
-    lacking = F.coalesce("own", F.lit(0)) <= F.col("size") * (1 - least) + 1e-6
-    return contents.join(own, "node", "left").where(lacking & (F.col("size") > 0)).select("id")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                shingles = [stored_shingles(w.values.to_numpy()) for w in batch.column("words")]
+                yield packed_shingles(batch.column("node").to_numpy(), batch.column("root").to_numpy(), shingles, parts)
 
+    return sharing(rooted.select("node", "root", "words").mapInArrow(deal, PACKED), rooted, least).withColumnRenamed("node", "id")
 
-def smallest_shingles(codes: np.ndarray, least: float) -> np.ndarray:
-    """The first shingles of a text by code, of which any similar text has at least one.
 
-    A similar text shares at least ``least`` of this one's shingles, so it can't
-    lack one more than the rest.
-    """
-    taken = len(codes) - math.ceil(least * len(codes) - 1e-6) + 1
-    return np.sort(occurrence_labelled(codes))[:taken]
+def stored_shingles(words: np.ndarray) -> np.ndarray:
+    """Shingle codes of a text's stored words."""
+    return shingle_codes(words.view(np.uint32).astype(np.uint64))
 
 
-def stored_words(texts: DataFrame, contents: DataFrame, least: float) -> DataFrame:
-    """Words as codes, number of shingles and first shingles of the given contents, one row each."""
+def stored_words(texts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Words of the given contents as codes, and their number of shingles, one row each."""
     def setup():
         codes = WordCodes()
 
         def compute(bodies: list) -> dict:
-            words = [codes.of(words_of(t)) for t in bodies]
-            shingles = [shingle_codes(w) for w in words]
-            return {"words": [(w >> np.uint64(32)).astype(np.uint32).view(np.int32) for w in words],
-                    "size": [len(s) for s in shingles],
-                    "first": [smallest_shingles(s, least).view(np.int64) for s in shingles]}
+            words = [(codes.of(words_of(t)) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in bodies]
+            return {"words": words, "size": [len(stored_shingles(w)) for w in words]}
 
         return compute
 
     wanted = contents.select("id", F.col("doc").alias("of"), F.col("body_code").alias("of_code"))
     rows = texts.join(wanted, F.col("doc").eqNullSafe(F.col("of")) & (F.col("body_code") == F.col("of_code")))
     made = with_text_columns(rows.select("id", "body"), "body", setup,
-                             "words array<int>, size int, first array<long>", ["id"])
+                             "words array<int>, size int", ["id"])
     return cut_lineage(made.dropDuplicates(["id"]))
 
 
@@ -265,20 +291,36 @@ def verified_links(pairs: DataFrame, words: DataFrame, least: float) -> DataFram
     return both.select("a", "b", "words_a", "words_b").mapInArrow(verify, "a long, b long, similarity double")
 
 
-def shingle_pairs(words: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of every text, of which any similar text has at least one: id, root, size, shingle, place.
+
+    A similar text shares at least ``least`` of this one's shingles, so it can't lack
+    one more than the rest. Rareness is an exact count over the given texts.
+    """
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, words in enumerate(batch.column("words")):
+                codes = pa.array(occurrence_labelled(stored_shingles(words.values.to_numpy())).view(np.int64))
+                own = [pa.repeat(batch.column(n)[i], len(codes)) for n in ("id", "root", "size")]
+                yield pa.RecordBatch.from_arrays([*own, codes], names=["id", "root", "size", "shingle"])
+
+    spelt = cut_lineage(texts.select("id", "root", "size", "words").mapInArrow(spell, "id long, root long, size int, shingle long"))
+    uses = spelt.groupBy("shingle").agg(F.count("*").alias("uses"), (F.min("root") != F.max("root")).alias("mixed"))
+    order = Window.partitionBy("id").orderBy("uses", "shingle")
+    taken = F.col("size") - F.ceil(F.col("size") * least - 1e-6)
+    return (spelt.join(uses, "shingle").withColumn("place", F.row_number().over(order) - 1)
+            .where((F.col("place") <= taken) & F.col("mixed")).drop("uses", "mixed"))
+
+
+def shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
     """All pairs of texts of different components that may share the least part of their shingles: a, b.
 
     Two texts of m and n shingles need ``least / (1 + least) * (m + n)`` common
-    ones. The first common one then has at least as many places from it to the end
-    in either text's order of codes. Texts of one component never meet, however many
+    ones. The rarest common one then has at least as many places from it to the end
+    in either text's order of rareness. Texts of one component never meet, however many
     they are.
     """
-    rooted = (words.select("id", "size", "first").join(roots.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("root", F.coalesce("root", "id")))
-    placed = cut_lineage(rooted.select("id", "root", "size", F.posexplode("first").alias("place", "shingle")))
-    mixed = (placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low != high").select("shingle"))
-    placed = cut_lineage(placed.join(mixed, "shingle"))
+    placed = cut_lineage(rarest_shingles(texts, least))
     needed = 2 * least / (1 + least)
     # The shorter text of a pair (by id if equally long) has its common shingle among fewer places.
     short = placed.where(F.col("place") <= F.col("size") * (1 - needed) + 1e-6)
@@ -296,13 +338,14 @@ def shingle_pairs(words: DataFrame, roots: DataFrame, least: float) -> DataFrame
 def linked_contents(contents: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Component of every text that has a near-duplicate: node, root."""
     first = cut_lineage(candidate_pairs(contents.select("id", "node", F.explode("sketches").alias("sketch"))))
-    shared = cut_lineage(shared_contents(texts, contents, least))
+    shared = cut_lineage(sharing_texts(texts, contents, least))
     ends = first.select(F.col("a").alias("id")).unionAll(first.select("b")).unionAll(shared).distinct()
-    words = stored_words(texts, contents.join(ends, "id", "left_semi"), least)
+    words = stored_words(texts, contents.join(ends, "id", "left_semi"))
     links = cut_lineage(verified_links(first, words, least))
     roots = components(links)
     # No pair is aligned twice.
-    pairs = cut_lineage(shingle_pairs(words.join(shared, "id", "left_semi"), roots, least)
+    apart = sharing_components(words.join(shared, "id", "left_semi"), roots, least)
+    pairs = cut_lineage(shingle_pairs(apart, least)
                         .join(first, ["a", "b"], "left_anti"))
     found = cut_lineage(verified_links(pairs, words, least))
     return roots if found.isEmpty() else components(links.unionByName(found))
