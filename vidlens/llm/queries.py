@@ -12,9 +12,13 @@ from vidlens.llm.line_rules import clean_lines
 from vidlens.llm.main_text import extract_pages
 from vidlens.llm.near_duplicates import near_duplicate_classes
 from vidlens.llm.quality_model import score_quality
+from vidlens.llm.ranked_search import search_documents
 from vidlens.llm.shards import assign_shards
 from vidlens.llm.toxicity import score_toxicity
+from vidlens.llm.web_archives import read_archives, write_archives
+from vidlens.llm.whitening import whiten
 from vidlens.llm.word_language import label_languages
+from vidlens.session import work_path
 from vidlens.sources.tables import read_table
 
 SHARDS = 24
@@ -85,3 +89,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     scored = score_toxicity(docs, labels, ~held_out(), keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by shared terms."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return search_documents(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's record after writing all pages as WARC archives and reading them back."""
+    folder = work_path(spark, "web-archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four largest principal components, scaled to unit variance."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
