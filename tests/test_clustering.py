@@ -7,6 +7,7 @@ import pytest
 
 from vidlens.operators import clustering as C
 from vidlens.operators import kernel_kmeans
+from vidlens.plans import queries as q
 from vidlens.operators.gram import block_products
 
 
@@ -104,10 +105,32 @@ def test_hashed_seeds_are_distinct_prefixes(spark):
     assert all(by_k[9][c] == by_k[5][c] for c in range(5))
 
 
-def test_every_k_has_one_range_of_centres():
-    ks = [k for r in range(40) for k in kernel_kmeans._ks(r)]
-    assert ks == list(range(1, len(ks) + 1))
-    assert all(kernel_kmeans.first_centre(k) // kernel_kmeans.CENTRES == r for r in range(40) for k in kernel_kmeans._ks(r))
+def test_fewer_distances_are_computed_from_round_to_round(spark):
+    """Groups that lie apart soon keep their labels by bounds alone; the result equals plain k-means."""
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.poisson(3, size=(40, 6)) + 30 * np.eye(6)[i] for i in range(5)]).round()
+    names = [f"c{i:03d}" for i in range(len(x))]
+    entries = spark.createDataFrame([(n, d, float(v)) for n, row in zip(names, x) for d, v in enumerate(row) if v], "channel string, dim int, value double")
+    channels = spark.createDataFrame([(n,) for n in names], "channel string")
+    start = [0, 1, 2, 80, 130]
+    result = C.kmeans(entries, channels, C.seeds_frame(spark, {5: [names[i] for i in start]}))
+    labels, _ = _numpy_lloyd(x, start)[:2]
+    found = {r["channel"]: r["cluster"] for r in result.assignments.collect()}
+    assert [found[n] for n in names] == list(labels)
+    assert result.measured[0] == len(x) and result.measured[-1] < len(x) / 2
+    sums = {(r["cluster"], r["dim"]): r["total"] for r in result.centroids.totals.collect()}
+    recount = {(c, d): x[np.array(labels) == c, d].sum() for c in range(5) for d in range(6)}
+    assert sums == {k: v for k, v in recount.items() if v}
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3])
+def test_clustering_few_channels(spark, n):
+    entries = spark.createDataFrame([(f"c{i}", i, 1.0) for i in range(n)], "channel string, dim int, value double")
+    channels = entries.select("channel")
+    result = C.kmeans(entries, channels, C.hashed_seeds(channels, [min(2, n)], 1))
+    assert result.assignments.count() == result.assignments.select("channel").distinct().count() == n
+    assert C.clustering_score(result.assignments).count() == min(n, 1)
+    assert C.kmeans(entries, channels, C.hashed_seeds(channels, [min(2, n)], 1), move_centroids=False).assignments.count() == n
 
 
 @pytest.mark.parametrize("n", [25, 300])
@@ -128,3 +151,13 @@ def test_sweep_kmeans_matches_numpy(spark, n):
         labels, iterations, d2 = _numpy_lloyd(x, idx)
         want = {i: (int(labels[i]), iterations, round(float(d2[i]), 6)) for i in range(n)}
         assert {r["channel"]: (r["cluster"], r["iteration"], round(r["d2"], 6)) for r in got if r["k"] == k} == want
+
+
+def test_starting_centres_follow_k_and_seed(spark, odd_dir):
+    chosen = {seed: {(r.cluster, r.channel) for r in q.initial_centroids(spark, odd_dir, k=3, seed=seed).collect()} for seed in (1, 2)}
+    assert all(sorted(c for c, _ in rows) == [0, 1, 2] for rows in chosen.values()) and chosen[1] != chosen[2]
+    names = [c for _, c in sorted(chosen[1])]
+    assert {r.cluster for r in q.assign_clusters(spark, odd_dir, seeds=names).collect()} <= {0, 1, 2}
+    assert {r.iteration for r in q.kmeans(spark, odd_dir, seeds=names, max_iter=1).collect()} == {1}
+    with pytest.raises(ValueError):
+        q.initial_centroids(spark, odd_dir, k=1)

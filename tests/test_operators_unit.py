@@ -102,6 +102,15 @@ def test_vectors_and_running_totals(spark):
                        ("b", "eel"): 1, ("z", "cat"): 2, ("z", "dog"): 2, ("z", "eel"): 1}
 
 
+def test_running_totals_over_many_ranges_of_channels(spark, monkeypatch):
+    monkeypatch.setattr(text, "RANGE_CHANNELS", 3)
+    rows = [(f"c{i:02d}", w, 1 + i * len(w) % 5) for i in range(20) for w, step in (("all", 1), ("some", 7), ("last", 19)) if i % step == 0 and (w != "last" or i)]
+    channels = spark.createDataFrame([(f"c{i:02d}",) for i in range(20)], "channel string")
+    found = {(r.channel, r.word): r.n for r in text.cumulative_word_counts(spark.createDataFrame(rows, "channel string, word string, n long"), channels).collect()}
+    totals = {(f"c{i:02d}", w): sum(n for c, word, n in rows if word == w and c <= f"c{i:02d}") for i in range(20) for w in ("all", "some", "last")}
+    assert found == {k: n for k, n in totals.items() if n}
+
+
 def test_empty_vocabulary_gives_empty_vectors(spark):
     videos = spark.createDataFrame([(1, "a", "ab"), (2, "b", "")],
                                    "line_id long, channel string, title string")

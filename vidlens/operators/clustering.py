@@ -9,6 +9,11 @@ members' vectors (``total``) and their number ``m``; the squared distance
 
 is then evaluated on integer-valued sums, which keeps ties exact for count data.
 
+Later rounds do little work. Every channel keeps an upper bound of the distance to its
+own centre and a lower bound of that to any other one. The centres' moves loosen both,
+and only where they meet are distances computed again. Sums of members are kept up by
+taking the channels that changed cluster out of one and into the other.
+
 Each round cuts lineage with a written table in the shared checkpoint folder;
 Spark's driver only sees the number of changed labels per k, and a k leaves the
 active set once it has converged.
@@ -26,6 +31,9 @@ from vidlens.functions.ranking import rank_distinct
 from vidlens.session import cut_lineage
 
 
+BOUND_SLACK = 1e-6  # relative distance from which bounds count as met
+
+
 @dataclass
 class Centroids:
     """Centres per (k, cluster): sparse sums ``totals`` (k, cluster, dim, total) and sizes (k, cluster, m)."""
@@ -41,6 +49,14 @@ class Centroids:
         sizes = table.select("k", "cluster", "m").distinct()
         return Centroids(totals, sizes)
 
+    def with_empty_from(self, previous: "Centroids") -> "Centroids":
+        """These centres, but the previous one where a cluster has no member."""
+        filled = self.sizes.where("m > 0")
+        kept = previous.sizes.join(filled, ["k", "cluster"], "left_anti")
+        return Centroids(
+            self.totals.unionByName(previous.totals.join(kept.select("k", "cluster"), ["k", "cluster"], "left_semi")),
+            filled.unionByName(kept))
+
     def only(self, ks: list[int]) -> "Centroids":
         return Centroids(self.totals.where(F.col("k").isin(ks)),
                          self.sizes.where(F.col("k").isin(ks)))
@@ -91,20 +107,24 @@ def _centre_stats(cents: Centroids) -> DataFrame:
     return cents.sizes.join(csq, ["k", "cluster"], "left").fillna(0.0, ["csq"])
 
 
-def centroid_distances(entries: DataFrame, norms: DataFrame, cents: Centroids) -> DataFrame:
-    """k, channel, cluster, d2 for every channel and every centre of every k.
+def centroid_distances(entries: DataFrame, norms: DataFrame, cents: Centroids,
+                       only: DataFrame | None = None) -> DataFrame:
+    """k, channel, cluster, d2 for every channel and every centre of every k, or of ``only`` the given (k, channel).
 
     Dot products come from joining entries with the centres on dim. The full channel-by-centre grid is
     generated from the small table of centre statistics, so pairs that share no
     dimension still get their distance.
     """
     stats = _centre_stats(cents)
-    stat_list = stats.select(
-        F.collect_list(F.struct("k", "cluster", "m", "csq"))).scalar()
-    grid = norms.select("channel", "sq", F.inline(stat_list))
-    dots = (entries.join(cents.totals, "dim")
-            .groupBy("k", "cluster", "channel")
-            .agg(F.sum(F.col("value") * F.col("total")).alias("dot")))
+    if only is None:
+        grid = norms.select("channel", "sq", F.inline(stats.select(F.collect_list(F.struct("k", "cluster", "m", "csq"))).scalar()))
+        met = entries.join(cents.totals, "dim")
+    else:
+        per_k = stats.groupBy("k").agg(F.collect_list(F.struct("cluster", "m", "csq")).alias("_centres"))
+        grid = (only.select("k", "channel").join(norms, "channel").join(per_k, "k")
+                .select("k", "channel", "sq", F.inline("_centres")))
+        met = only.select("k", "channel").join(entries, "channel").join(cents.totals, ["k", "dim"])
+    dots = met.groupBy("k", "cluster", "channel").agg(F.sum(F.col("value") * F.col("total")).alias("dot"))
     m = F.col("m").cast("double")
     numerator = m * m * F.col("sq") - 2.0 * m * F.coalesce(F.col("dot"), F.lit(0.0)) + F.col("csq")
     return (grid.join(dots, ["k", "cluster", "channel"], "left")
@@ -113,9 +133,10 @@ def centroid_distances(entries: DataFrame, norms: DataFrame, cents: Centroids) -
 
 
 def nearest(distances: DataFrame, keys: tuple[str, ...] = ("k", "channel"),
-            tolerance: float = TIE_RELATIVE) -> DataFrame:
+            tolerance: float = TIE_RELATIVE, second: bool = False) -> DataFrame:
     """Per key, the cluster with the smallest d2; ties within ``tolerance`` go to the lowest cluster.
 
+    ``second`` adds ``other_d2``, the smallest d2 to any other cluster (null if there is none).
     Each group holds one row per centre of its k, so it is bounded by k.
     """
     grouped = distances.groupBy(*keys).agg(
@@ -124,7 +145,8 @@ def nearest(distances: DataFrame, keys: tuple[str, ...] = ("k", "channel"),
     best = F.array_min(F.transform(F.filter("_c", lambda c: c["d2"] <= limit), lambda c: c["cluster"]))
     chosen = grouped.select(*keys, "_c", best.alias("cluster"))
     d2 = F.get(F.filter("_c", lambda c: c["cluster"] == F.col("cluster")), 0)["d2"]
-    return chosen.select(*keys, "cluster", d2.alias("d2"))
+    others = F.transform(F.filter("_c", lambda c: c["cluster"] != F.col("cluster")), lambda c: c["d2"])
+    return chosen.select(*keys, "cluster", d2.alias("d2"), *[F.array_min(others).alias("other_d2")] * second)
 
 
 def assign_clusters(entries: DataFrame, norms: DataFrame, cents: Centroids) -> DataFrame:
@@ -138,9 +160,32 @@ def update_centroids(entries: DataFrame, assignments: DataFrame, previous: Centr
     sizes = members.groupBy("k", "cluster").agg(F.count(F.lit(1)).alias("m"))
     totals = (members.join(entries, "channel")
               .groupBy("k", "cluster", "dim").agg(F.sum("value").alias("total")))
-    kept_sizes = previous.sizes.join(sizes, ["k", "cluster"], "left_anti")
-    kept_totals = previous.totals.join(kept_sizes.select("k", "cluster"), ["k", "cluster"], "left_semi")
-    return Centroids(totals.unionByName(kept_totals), sizes.unionByName(kept_sizes))
+    return Centroids(totals, sizes).with_empty_from(previous)
+
+
+def shifted_centroids(entries: DataFrame, changed: DataFrame, members: Centroids) -> Centroids:
+    """The members' sums after some channels changed cluster.
+
+    ``changed`` comes from :func:`changed_assignments`, ``members`` has the sums and
+    counts before it. Only the changed channels' entries are read. A cluster that is
+    left without members stays, with a count of 0.
+    """
+    gone = changed.select("k", "channel", F.col("previous_cluster").alias("cluster"), F.lit(-1).alias("sign"))
+    moves = gone.unionByName(changed.select("k", "channel", "cluster", F.lit(1).alias("sign")))
+    sizes = (members.sizes.select("k", "cluster", "m").unionByName(moves.select("k", "cluster", F.col("sign").cast("long").alias("m")))
+             .groupBy("k", "cluster").agg(F.sum("m").alias("m")))
+    totals = (moves.join(entries, "channel").select("k", "cluster", "dim", (F.col("value") * F.col("sign")).alias("total"))
+              .unionByName(members.totals).groupBy("k", "cluster", "dim").agg(F.sum("total").alias("total")).where("total != 0"))
+    return Centroids(totals, sizes)
+
+
+def centre_moves(before: Centroids, after: Centroids) -> DataFrame:
+    """k, cluster, move, most: how far each centre moved, and the farthest move in its k."""
+    means = [centre_vectors(c).withColumn("value", F.col("value") * sign) for c, sign in ((before, -1), (after, 1))]
+    squares = (means[0].unionByName(means[1]).groupBy("k", "cluster", "dim").agg(F.sum("value").alias("by"))
+               .groupBy("k", "cluster").agg(F.sqrt(F.sum(F.col("by") * F.col("by"))).alias("move")))
+    moves = after.sizes.select("k", "cluster").join(squares, ["k", "cluster"], "left").fillna(0.0, ["move"])
+    return moves.select("*", F.max("move").over(Window.partitionBy("k")).alias("most"))
 
 
 def changed_assignments(current: DataFrame, previous: DataFrame) -> DataFrame:
@@ -165,12 +210,32 @@ class KMeansResult:
     history: DataFrame      # k, iteration, channel, cluster
     centroids: Centroids    # final centres (means of final members; empty ones kept)
     iterations: dict[int, int]
+    measured: list[int] | None = None  # channels whose distances were computed, by round, over all k
 
 
 def _counts_by_k(df: DataFrame) -> dict[int, int]:
     return {row["k"]: row["n"] for row in df.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _bounded_labels(entries: DataFrame, norms: DataFrame, cents: Centroids, previous: DataFrame, moves: DataFrame) -> DataFrame:
+    """Labels after the centres moved; distances are computed only for channels whose bounds meet."""
+    bounds = previous.join(F.broadcast(moves), ["k", "cluster"]).select(
+        "k", "channel", "cluster", (F.col("upper") + F.col("move")).alias("upper"), (F.col("lower") - F.col("most")).alias("lower"))
+    # A little more than met, so that ties are always decided by distances.
+    met = F.col("upper") * (1 + BOUND_SLACK) >= F.col("lower")
+    fresh = nearest(centroid_distances(entries, norms, cents, bounds.where(met)), second=True)
+    before = bounds.where(met).select("k", "channel", F.col("cluster").alias("previous_cluster"))
+    kept = bounds.where(~met).select("k", "channel", "cluster", F.col("cluster").alias("previous_cluster"), "upper", "lower",
+                                     F.lit(False).alias("measured"))
+    return _with_bounds(fresh.join(before, ["k", "channel"])).unionByName(kept)
+
+
+def _with_bounds(labels: DataFrame) -> DataFrame:
+    """Labels with exact distances as their bounds."""
+    return labels.select("k", "channel", "cluster", "previous_cluster", F.sqrt("d2").alias("upper"),
+                         F.sqrt(F.coalesce("other_d2", F.lit(float("inf")))).alias("lower"), F.lit(True).alias("measured"))
+
+
 def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
            max_iter: int | None = DEFAULT_MAX_ITER, move_centroids: bool = True,
            fail_unconverged: bool = False) -> KMeansResult:
@@ -181,61 +246,66 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
     labels equal the previous round's, or after ``max_iter`` rounds (then
     ``fail_unconverged`` decides whether that is an error). ``move_centroids=False``
     reproduces the original job, whose centres never moved: the second round
-    repeats the first, so every k stops after two rounds.
+    repeats the first, so every k stops after two rounds. Without seeds the result is empty.
     """
+    spark = entries.sparkSession
     entries = cut_lineage(entries.select("channel", "dim", "value"))
     norms = cut_lineage(point_norms(entries, channels))
     active = sorted(_counts_by_k(seeds))
     cents = seed_centroids(entries, seeds).materialise()
-    final_labels: list[DataFrame] = []
-    final_cents: list[Centroids] = []
-    rounds: list[DataFrame] = []
+    final_labels, final_cents, rounds = [], [], []
     iterations: dict[int, int] = {}
-    previous = None
+    measured: list[int] = []
+    members = labels = moves = None
     iteration = 0
-    columns = ["k", "channel", "cluster", "iteration", "d2"]
+
+    def finish(ks: list[int], centres: Centroids) -> None:
+        """Keep the labels of some k, with their distances to the given centres."""
+        own = labels.where(F.col("k").isin(ks)).select("k", "channel", "cluster")
+        distances = centroid_distances(entries, norms, centres.only(ks), own)
+        final_labels.append(own.withColumn("iteration", F.lit(iteration)).join(distances, ["k", "channel", "cluster"]))
+        final_cents.append(centres.only(ks))
+        iterations.update({k: iteration for k in ks})
+
     while active:
         iteration += 1
-        labels = cut_lineage(_with_previous(assign_clusters(entries, norms, cents), previous)
-                             .withColumn("iteration", F.lit(iteration)))
+        if labels is None:
+            first = nearest(centroid_distances(entries, norms, cents), second=True)
+            found = _with_bounds(first.withColumn("previous_cluster", F.lit(None).cast("int")))
+        else:
+            found = _bounded_labels(entries, norms, cents, labels.where(F.col("k").isin(active)), moves)
+        labels = cut_lineage(found.withColumn("iteration", F.lit(iteration)))
         rounds.append(labels)
         if not move_centroids:
             # The second round would repeat the first exactly.
-            again = labels.withColumn("iteration", F.lit(iteration + 1))
-            rounds.append(again)
-            final_labels.append(again.select(*columns))
-            final_cents.append(cents)
-            iterations.update({k: iteration + 1 for k in active})
+            iteration += 1
+            rounds.append(labels.withColumn("iteration", F.lit(iteration)))
+            finish(active, cents)
             break
-        converged: list[int] = []
-        if previous is not None:
-            changed = _changed_by_k(labels)
-            converged = [k for k in active if changed.get(k, 0) == 0]
-        capped: list[int] = []
-        if max_iter is not None and iteration >= max_iter:
-            capped = [k for k in active if k not in converged]
-            if capped and fail_unconverged:
-                raise RuntimeError(f"k-means did not converge within {max_iter} rounds for k={capped}")
-        moved = update_centroids(entries, labels, cents).materialise()
-        if converged:
-            # Converged: the centres of this round are the means of the final members.
-            final_labels.append(labels.where(F.col("k").isin(converged)).select(*columns))
-            final_cents.append(moved.only(converged))
-        if capped:
-            capped_cents = moved.only(capped)
-            redo = centroid_distances(entries, norms, capped_cents)
-            own = (labels.where(F.col("k").isin(capped)).drop("d2")
-                   .join(redo, ["k", "channel", "cluster"]))
-            final_labels.append(own.select(*columns))
-            final_cents.append(capped_cents)
-        iterations.update({k: iteration for k in converged + capped})
-        active = [k for k in active if k not in converged and k not in capped]
-        cents = moved.only(active)
-        previous = labels.where(F.col("k").isin(active)).select("k", "channel", "cluster")
-    centroids = Centroids(_union([c.totals for c in final_cents]),
-                          _union([c.sizes for c in final_cents]))
+        changed, used, seen = _changed_by_k(labels)
+        measured.append(seen)
+        if members is None:
+            empty = Centroids(cents.totals.where("false"), cents.sizes.where("false"))
+            members = update_centroids(entries, labels, empty).materialise()
+        else:
+            moved = changed_assignments(labels, labels.select("k", "channel", F.col("previous_cluster").alias("cluster")))
+            members = shifted_centroids(entries, moved, members).materialise()
+        after = members if all(used[k] == k for k in active) else members.with_empty_from(cents).materialise()
+        converged = [k for k in active if iteration > 1 and changed.get(k, 0) == 0]
+        capped = [k for k in active if k not in converged] if max_iter is not None and iteration >= max_iter else []
+        if capped and fail_unconverged:
+            raise RuntimeError(f"k-means did not converge within {max_iter} rounds for k={capped}")
+        if converged or capped:
+            finish(converged + capped, after)
+        active = [k for k in active if k not in iterations]
+        moves = cut_lineage(centre_moves(cents.only(active), after.only(active))) if active else None
+        cents, members = after.only(active), members.only(active)
+    if not rounds:
+        nothing = spark.createDataFrame([], "k int, channel string, cluster int, iteration int, d2 double")
+        return KMeansResult(nothing, nothing.select("k", "iteration", "channel", "cluster"), cents, {}, [])
+    centroids = Centroids(_union([c.totals for c in final_cents]), _union([c.sizes for c in final_cents]))
     history = _union(rounds).select("k", "iteration", "channel", "cluster")
-    return KMeansResult(_union(final_labels), history, centroids, iterations)
+    return KMeansResult(_union(final_labels), history, centroids, iterations, measured)
 
 
 def _with_previous(labels: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -246,11 +316,12 @@ def _with_previous(labels: DataFrame, previous: DataFrame | None) -> DataFrame:
     return labels.join(prev, ["k", "channel"], "left")
 
 
-def _changed_by_k(labels: DataFrame) -> dict[int, int]:
-    """Number of channels per k whose label differs from the previous round."""
-    changed = labels.where(~F.col("cluster").eqNullSafe(F.col("previous_cluster")))
-    return {row["k"]: row["n"] for row in
-            changed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+def _changed_by_k(labels: DataFrame) -> tuple[dict[int, int], dict[int, int], int]:
+    """Per k, the channels whose label differs from the previous round and the clusters in use; channels measured in all k."""
+    changed = (~F.col("cluster").eqNullSafe(F.col("previous_cluster"))).cast("long")
+    rows = labels.groupBy("k").agg(F.sum(changed).alias("n"), F.count_distinct("cluster").alias("used"),
+                                   F.sum(F.col("measured").cast("long")).alias("seen")).collect()
+    return {r["k"]: r["n"] for r in rows}, {r["k"]: r["used"] for r in rows}, sum(r["seen"] for r in rows)
 
 
 def _round_summary(labels: DataFrame) -> tuple[dict[int, int], dict[int, int]]:

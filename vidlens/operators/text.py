@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from vidlens.config import MIN_WORD_LENGTH, TOKEN_SPLIT_REGEX, WORD_KEEP, WORD_KEEP_AS_CODED
 from vidlens.functions.ranking import rank_distinct
 from vidlens.functions.vectors import dense_from_sorted, sorted_entries
+from vidlens.session import cut_lineage
+
+RANGE_CHANNELS = 1024  # channels whose running totals are summed in one group
 
 
 def split_titles(videos: DataFrame) -> DataFrame:
@@ -121,17 +124,25 @@ def cumulative_word_counts(counts: DataFrame, channels: DataFrame) -> DataFrame:
     """Running totals of each word over channels in byte order of name: channel, word, n.
 
     This is what the original vector job emitted, because its counts were never
-    reset between channels. Each word's entries form a short window (at most one
-    row per channel); a running total of c over ranks [r_j, r_next) is emitted for
+    reset between channels. A running total of c over ranks [r_j, r_next) is emitted for
     every channel rank in that span, so only rows with n > 0 are produced.
+
+    Totals are summed in two levels: over whole ranges of ``RANGE_CHANNELS`` channels, then
+    within each range. So a word that every channel uses is spread over many tasks.
     """
     ranked = rank_channels(channels)
     n_channels = ranked.select(F.count(F.lit(1))).scalar()
-    by_rank = counts.join(ranked, "channel").select("word", "rank", "n")
-    w = Window.partitionBy("word").orderBy("rank")
-    spans = by_rank.select(
+    by_rank = cut_lineage(counts.join(ranked, "channel").select(
+        "word", "rank", "n", F.floor(F.col("rank") / RANGE_CHANNELS).alias("_range")))
+    over = Window.partitionBy("word").orderBy("_range")
+    ranges = (by_rank.groupBy("word", "_range").agg(F.sum("n").alias("_all"), F.min("rank").alias("_first"))
+              .select("word", "_range",
+                      F.coalesce(F.sum("_all").over(over.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                      F.coalesce(F.lead("_first").over(over), n_channels).alias("_end")))
+    within = Window.partitionBy("word", "_range").orderBy("rank")
+    spans = by_rank.join(ranges, ["word", "_range"]).select(
         "word", "rank",
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
-        F.coalesce(F.lead("rank").over(w), n_channels).alias("_next"))
+        (F.col("_before") + F.sum("n").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("n"),
+        F.coalesce(F.lead("rank").over(within), "_end").alias("_next"))
     grid = spans.select("word", "n", F.explode(F.sequence("rank", F.col("_next") - 1)).alias("rank"))
     return grid.join(ranked, "rank").select("channel", "word", "n")

@@ -210,9 +210,9 @@ def kmeans_sweep_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.kmeans_sweep_export(spark, data_dir, work_path(spark, "kmeans_sweep"))
 
 
-def elbow_curve_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+def elbow_curve_as_coded(spark: SparkSession, data_dir: str, seeds_by_k: dict[int, list[str]] | None = None) -> DataFrame:
     """The original elbow curve: fixed seeds over running-total vectors."""
-    return jobs.elbow_curve_as_coded(spark, data_dir, work_path(spark, "elbow_as_coded"))
+    return jobs.elbow_curve_as_coded(spark, data_dir, work_path(spark, "elbow_as_coded"), seeds_by_k=seeds_by_k)
 
 
 def export_channel_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,23 +439,30 @@ def predict_title_success(spark: SparkSession, data_dir: str, model_path: str |
 SWEEP_KS = (2, 3, 4, 5, 6, 8, 10, 12, 16)
 
 
-def _seeds(corpus: Corpus, seeds_by_k: dict[int, list[str]] | None, ks: tuple[int, ...]) -> DataFrame:
+def _seeds(corpus: Corpus, seeds_by_k: dict[int, list[str]] | None, ks: tuple[int, ...], seed: int = DEFAULT_SEED) -> DataFrame:
     """k, cluster, channel from the caller's names, else hashed ones for each of ``ks`` that has enough channels."""
     if seeds_by_k:
         return clustering.seeds_frame(corpus.spark, seeds_by_k)
     n = corpus.channels.count()
     return clustering.hashed_seeds(corpus.channels, sorted({min(k, n) for k in ks} if len(ks) == 1 else
-                                                           {k for k in ks if k <= n}), DEFAULT_SEED)
+                                                           {k for k in ks if k <= n}), seed)
 
 
-def _one_start(corpus: Corpus, seeds: list[str] | None) -> DataFrame:
-    return _seeds(corpus, {len(seeds): seeds} if seeds else None, (DEFAULT_K,))
+def _one_start(corpus: Corpus, seeds: list[str] | None, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+    return _seeds(corpus, {len(seeds): seeds} if seeds else None, (k,), seed)
 
 
-def initial_centroids(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
-    """k starting centres: the vectors of k distinct channels, labelled 0 to k-1."""
+def initial_centroids(spark: SparkSession, data_dir: str, seeds: list[str] | None = None, k: int = DEFAULT_K,
+                      seed: int = DEFAULT_SEED) -> DataFrame:
+    """k starting centres: the vectors of k distinct channels, labelled 0 to k-1.
+
+    The channels are those in ``seeds``, else a choice by hash that ``seed`` decides; if
+    there are fewer than k channels, all of them.
+    """
+    if k < 2:
+        raise ValueError("k must be 2 or more")
     corpus = Corpus(spark, data_dir)
-    return _one_start(corpus, seeds).join(corpus.vectors, "channel").select(
+    return _one_start(corpus, seeds, k, seed).join(corpus.vectors, "channel").select(
         F.col("cluster").cast("int"), "channel", "vector")
 
 
@@ -508,14 +515,16 @@ def changed_assignments(spark: SparkSession, data_dir: str, seeds: list[str] | N
         "channel", F.col("previous_cluster").cast("int"), F.col("cluster").cast("int"))
 
 
-def _kmeans(corpus: Corpus, seeds: list[str] | None, move_centroids: bool = True) -> clustering.KMeansResult:
-    return clustering.kmeans(corpus.entries, corpus.channels, _one_start(corpus, seeds),
-                             max_iter=DEFAULT_MAX_ITER, move_centroids=move_centroids)
+def _kmeans(corpus: Corpus, seeds: list[str] | None, move_centroids: bool = True, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
+            max_iter: int = DEFAULT_MAX_ITER) -> clustering.KMeansResult:
+    return clustering.kmeans(corpus.entries, corpus.channels, _one_start(corpus, seeds, k, seed),
+                             max_iter=max_iter, move_centroids=move_centroids)
 
 
-def kmeans(spark: SparkSession, data_dir: str, seeds: list[str] | None = None) -> DataFrame:
-    """Lloyd's k-means from seeded centres until no label changes."""
-    result = _kmeans(Corpus(spark, data_dir), seeds)
+def kmeans(spark: SparkSession, data_dir: str, seeds: list[str] | None = None, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
+           max_iter: int = DEFAULT_MAX_ITER) -> DataFrame:
+    """Lloyd's k-means until no label changes, or for ``max_iter`` rounds; starts as in :func:`initial_centroids`."""
+    result = _kmeans(Corpus(spark, data_dir), seeds, k=k, seed=seed, max_iter=max_iter)
     return result.assignments.select("channel", F.col("cluster").cast("int"),
                                      F.col("iteration").cast("int"), "d2")
 
@@ -579,8 +588,8 @@ def channel_cluster_summary(spark: SparkSession, data_dir: str, seeds_by_k: dict
     seeds = _seeds(corpus, seeds_by_k, SWEEP_KS)
     result = clustering.kmeans(corpus.entries, corpus.channels, seeds, max_iter=DEFAULT_MAX_ITER)
     scores = {r["k"]: r["avg_sq_distance"] for r in clustering.clustering_score(result.assignments).collect()}
-    chosen = k if k is not None else min(scores, key=lambda x: (scores[x] * x, x))
-    if chosen not in scores:
+    chosen = k if k is not None else min(scores, key=lambda x: (scores[x] * x, x), default=0)
+    if scores and chosen not in scores:
         raise ValueError(f"k={chosen} is not part of the sweep")
     members = result.assignments.where(F.col("k") == chosen).select("channel", "cluster")
     words = clustering.top_words(clustering.centre_vectors(result.centroids).where(F.col("k") == chosen),
