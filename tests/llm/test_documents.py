@@ -126,6 +126,16 @@ def plain_distance(pattern: str, text: str) -> int:
     return min(row)
 
 
+def test_short_items_match_as_whole_words_and_blank_ones_never(spark):
+    items = spark.createDataFrame([(1, "Who is it?"), (2, " " * 40), (3, None), (4, "猫はどこ"), (5, "ice")], "item_id long, text string")
+    texts = [(1, "He asked: who\nis it? Nobody.", "en"), (2, "who is at?", "en"), (3, "白い猫はどこですか", "en"), (4, "nice price, iced", "en"), (5, "ICE!", "en"), (6, None, "en")]
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
+    found = {(r.doc_id, r.item_id, r.start_char, r.end_char) for r in benchmark_leaks.find_leaks(docs, items).collect()}
+    assert found == {(1, 1, 10, 20), (3, 4, 2, 6), (5, 5, 0, 3)}
+    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, items).collect()) == [2, 4, 6]
+    assert benchmark_leaks.find_leaks(docs, items.where("item_id = 2")).isEmpty()
+
+
 def test_passages_are_found_within_the_edit_budget_only(spark):
     rng = random.Random(3)
     items = [(i, prose(30 + i, 20)) for i in range(5)]

@@ -3,6 +3,7 @@
 A benchmark item that occurs in a text with at most ``b`` edits, cut into ``b + 1``
 pieces, leaves at least one piece untouched. So exact hits of pieces point at every
 occurrence, and Myers' bit-parallel edit distance checks the text around a hit.
+Short items are found as whole words without edits only, so that chance hits stay rare.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from vidlens.llm.text_batches import with_text_columns
 from vidlens.session import cut_lineage
 
 MAX_EDIT_SHARE = 0.1  # edits among an item's characters
-MIN_CHARS = 30  # shorter items are ordinary phrases
+MIN_CHARS = 30  # shorter items must occur as they are
 BLOCK_CHARS = 4_000_000  # characters of items that are searched for at once
 MATCHES = "doc_id {key}, item_id {item}, start_char long, end_char long, edits int"
 
@@ -34,6 +35,12 @@ def plain(text: str) -> str:
     return lower
 
 
+def cuts_word(text: str, place: int) -> bool:
+    """Whether a place lies inside a word of a script that has blanks between words."""
+    around = text[max(0, place - 1):place + 1]
+    return len(around) == 2 and place > 0 and all(c.isalnum() and not ("\u0e00" <= c <= "\u0fff" or c >= "\u2e80") for c in around)
+
+
 def best_match(pattern_bits: dict[str, int], size: int, text: str) -> tuple[int, int]:
     """Least edit distance of a pattern to any part of a text, and where that part ends."""
     full, last = (1 << size) - 1, 1 << (size - 1)
@@ -76,11 +83,11 @@ class LeakFinder:
     which spares most chance hits the check of the whole item.
     """
 
-    def __init__(self, items: list[tuple[object, str]], max_edit_share: float):
-        self.items = []
+    def __init__(self, items: list[tuple[object, str]], max_edit_share: float, min_chars: int):
+        self.items, self.min_chars = [], min_chars
         pieces: dict[str, list[tuple]] = {}
         for number, (item, text) in enumerate(items):
-            budget = int(len(text) * max_edit_share)
+            budget = int(len(text) * max_edit_share) if len(text) >= min_chars else 0
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             bounds = [*range(0, max(1, budget), 2), budget + 1]
             for first, last in zip(bounds, bounds[1:]):
@@ -124,15 +131,18 @@ class LeakFinder:
                 if edits <= budget:
                     end += begin
                     back = text[max(0, end - size - budget):end][::-1]
-                    yield item, end - best_match(backward, size, back)[1], end, edits
+                    start = end - best_match(backward, size, back)[1]
+                    if size >= self.min_chars or not (cuts_word(text, start) or cuts_word(text, end)):
+                        yield item, start, end, edits
 
 
-def item_blocks(benchmark: DataFrame, item: str, text: str, min_chars: int) -> Iterator[list[tuple[object, str]]]:
-    """The benchmark's items in blocks of bounded size, streamed one partition at a time."""
+def item_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[object, str]]]:
+    """The benchmark's items that aren't blank, in blocks of bounded size, streamed one partition at a time."""
     block, size = [], 0
-    for row in benchmark.select(item, text).where(F.length(text) >= min_chars).toLocalIterator():
-        block.append((row[0], plain(row[1]).strip()))
-        size += len(row[1])
+    for row in benchmark.select(item, text).toLocalIterator():
+        if pattern := plain(row[1] or "").strip():
+            block.append((row[0], pattern))
+            size += len(pattern)
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
@@ -146,19 +156,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MA
     """One row for each benchmark passage in a document: where it lies and its edits.
 
     Letter case and kinds of white space don't count as edits. Items shorter than
-    ``min_chars`` and null texts match nothing; repeated documents and repeated
-    items are reported each. Only blocks of items of bounded size go to the tasks:
+    ``min_chars`` match as whole words without edits; null and blank texts on either side
+    match nothing; repeated documents and repeated items are reported each. Only blocks of items of bounded size go to the tasks:
     a larger benchmark is searched block by block, each over all documents.
     """
     spark = docs.sparkSession
     schema = MATCHES.format(key=docs.schema[key].dataType.simpleString(),
                             item=benchmark.schema[item].dataType.simpleString())
-    texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where(F.length("text") >= min_chars // 2)
+    texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where("text IS NOT NULL")
     found = []
-    for block in item_blocks(benchmark, item, item_text, min_chars):
+    for block in item_blocks(benchmark, item, item_text):
         if found:  # more than one block: finish each before the next is sent out
             found[-1] = cut_lineage(found[-1])
-        sent = spark.sparkContext.broadcast((block, max_edit_share))
+        sent = spark.sparkContext.broadcast((block, max_edit_share, min_chars))
 
         def search(frames: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             finder = LeakFinder(*sent.value)
@@ -179,8 +189,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float =
     Each block of items is one more pass over the documents still left; a column
     named ``leaked`` is replaced and dropped.
     """
-    for block in item_blocks(benchmark, item, item_text, min_chars):
-        sent = docs.sparkSession.sparkContext.broadcast((block, max_edit_share))
+    for block in item_blocks(benchmark, item, item_text):
+        sent = docs.sparkSession.sparkContext.broadcast((block, max_edit_share, min_chars))
 
         def setup(sent=sent):
             finder = LeakFinder(*sent.value)
