@@ -129,5 +129,5 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text: str = "te
 
     return with_text_columns(
         docs, text, setup,
-        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lost_words long, "
-        "base_failed boolean, kept boolean" + ", clean_text string" * cleaned, keep)
+        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+        "base_failed boolean, kept boolean, n_lost_words long" + ", clean_text string" * cleaned, keep)
