@@ -18,7 +18,9 @@ from vidlens.llm.linear_model import HASH_STEPS
 from vidlens.llm.text_batches import with_text_columns
 from vidlens.llm.word_codes import WordCodes, mixed
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs such as ½ or Ⅷ count as word characters in patterns, but aren't letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 FEATURE_BITS = 18
 LONGEST_GRAM = 4
 KEPT_WORDS = 500_000
