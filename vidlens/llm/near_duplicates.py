@@ -9,9 +9,9 @@ matched ones counted once.
 
 Sketches find almost all links. An exact search finds those they miss between texts
 that share four fifths of their shingles or more. It first counts, for every text,
-the shingles that no other text has, then those that only its own linked copies have.
-With more than a fifth of those a text can't be in a further pair, whatever passages it
-shares with others, so hardly any text is left to be joined on its shingles.
+the shingles that any other text has too, then those that texts outside its own group of
+linked copies have. With less than four fifths of those a text can't be in a further pair,
+whatever passages it shares, so hardly any text is left to be joined on its shingles.
 """
 
 from __future__ import annotations
@@ -191,27 +191,27 @@ def packed_shingles(nodes: np.ndarray, owners: np.ndarray, shingles: list[np.nda
 PACKED = "part long, nodes binary, owners binary, counts binary, shingles binary"
 
 
-def count_own(part: pa.Table) -> pa.Table:
-    """Of one range of codes, how many shingles of each text belong to its owner alone: node, own."""
+def count_shared(part: pa.Table) -> pa.Table:
+    """Of one range of codes, how many shingles of each text other owners have too: node, shared.
+
+    Copies of a text in different slices are counted together, which only keeps a text too many.
+    """
     nodes, owners, counts, shingles = (
         np.frombuffer(b"".join(part.column(n).to_pylist()), t)
         for n, t in (("nodes", np.int64), ("owners", np.int64), ("counts", np.int32), ("shingles", np.uint32)))
     order = np.argsort(shingles, kind="stable")
     ranked, node, owner = shingles[order], np.repeat(nodes, counts)[order], np.repeat(owners, counts)[order]
-    new = np.r_[True, ranked[1:] != ranked[:-1]]
-    starts = np.flatnonzero(new)
-    alone = np.minimum.reduceat(owner, starts) == np.maximum.reduceat(owner, starts)
-    # A shingle that a text or its copies repeat counts once.
-    once = new | np.r_[True, node[1:] != node[:-1]]
-    found, own = np.unique(node[once & np.repeat(alone, np.diff(np.r_[starts, len(ranked)]))], return_counts=True)
-    return pa.table({"node": found, "own": own})
+    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+    mixed_up = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
+    found, shared = np.unique(node[np.repeat(mixed_up, np.diff(np.r_[starts, len(ranked)]))], return_counts=True)
+    return pa.table({"node": found, "shared": shared})
 
 
 def sharing(packed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The ``texts`` (node, size) that share enough shingles with other owners to reach the least similarity."""
-    own = packed.groupBy("part").applyInArrow(count_own, "node long, own long").groupBy("node").agg(F.sum("own").alias("own"))
-    lacking = F.coalesce("own", F.lit(0)) <= F.col("size") * (1 - least) + 1e-6
-    return texts.join(own, "node", "left").where(lacking & (F.col("size") > 0)).drop("own")
+    shared = (packed.groupBy("part").applyInArrow(count_shared, "node long, shared long")
+              .groupBy("node").agg(F.sum("shared").alias("shared")))
+    return texts.join(shared, "node").where(F.col("shared") >= F.col("size") * least - 1e-6).drop("shared")
 
 
 def parts_of(texts: DataFrame) -> int:
