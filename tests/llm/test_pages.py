@@ -21,6 +21,20 @@ PAGES = "page_id long, url string, html string, host string, verdict string, rul
      f"{BODY.strip()}\n\n{BODY.strip()}"),
     ("<body><div>" + "<div>{}</div>".format(f"<p>{BODY * 6}</p>" * 5) * 2 + "</div></body>",
      "\n\n".join([(BODY * 6).strip()] * 10)),
+    # A head without an end, text in a form around the page, and wrappers named after what they have beside the story.
+    (f"<html><head><title>Name</title><meta charset=utf-8><body><p>{BODY}</p><p>{BODY}</p></body>", f"{BODY.strip()}\n\n{BODY.strip()}"),
+    (f"<head><title>Name</title><p>{BODY}</p>", BODY.strip()),
+    (f"<body><div class='page has-sidebar no-comments'><article><p>{BODY}</p></article></div>", BODY.strip()),
+    (f"<body><div class='content-sidebar'><div id=sidebar><p>Aside</p></div><article><p>{BODY}</p></article></div>", BODY.strip()),
+    (f"<form id=page><div class=menu><a href=/>Home</a></div><div><p>{BODY * 3}</p></div></form>", (BODY * 3).strip()),
+    # Comments longer than the story, each an article of its own.
+    (f"<article><p>{BODY}</p></article><section id=comments><article class=comment><p>{BODY * 9}</p></article></section>",
+     BODY.strip()),
+    (f"<div class=story><p>{BODY}</p></div><div class=comments><p>{BODY * 9}</p></div>", BODY.strip()),
+    # A title and a lead beside the story.
+    (f"<body><h1>Title</h1><p>A short lead.</p><div class=story><p>{BODY * 5}</p><p>{BODY * 5}</p></div><div><a href=/>More</a></div>",
+     "\n\n".join(["Title", "A short lead.", *[(BODY * 5).strip()] * 2])),
+    (f"<body><h1>Title</h1><p>Site news</p><article><p>{BODY * 5}</p></article>", f"Title\n\n{(BODY * 5).strip()}"),
     ("", ""), (None, ""), ("<nav><a href=/>Home</a></nav>", ""), ("<p>unclosed <i>text", "unclosed text"),
 ])
 def test_main_text(html, text):
