@@ -37,17 +37,22 @@ SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!€£])(?: (?:[^\W_]|[@$!€£])){2,}
 NUMBER = re.compile(r"[$€£+(]?\d[\d.,:/()+-]*[$€£]?")
 WORD = re.compile(r"[^\W\d_]+")
 CLASSES = 64  # letters of the character model; class 0 is everything that is no letter
+PLAIN, SHARED = 26, 33  # classes of a to z, and those that all other letters share
 SAMPLE_DOCS = 6_000  # labelled documents that the scorer learns from
 STEMS = (4, 5, 6, 7)  # letters of word beginnings that are features besides whole words
 TOXIC_FROM = 0.7
 
 
+@functools.cache
 def letter_classes() -> np.ndarray:
-    """Class of each code point: a to z, then the small Latin letters from ß to ÿ."""
-    table = np.zeros(0x110000, np.uint8)
-    table[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    table[0xDF:0x100] = np.arange(27, 27 + 33)
-    table[0xF7] = 0
+    """Class of each code point: one for each of a to z; other letters share classes in turn.
+
+    Neighbours in an alphabet differ in class, so words of any alphabet can be told from drawn-out ones.
+    """
+    letters = np.array([chr(i).isalpha() for i in range(0x110000)])
+    table = np.where(letters, PLAIN + 1 + (np.arange(0x110000) - 0xDF) % SHARED, 0).astype(np.uint8)
+    table[ord("A"):ord("Z") + 1] = 0
+    table[ord("a"):ord("z") + 1] = np.arange(1, PLAIN + 1)
     return table
 
 
@@ -79,8 +84,7 @@ class Restorer:
         single = triples.sum((0, 1)) + 1.0
         smooth = 5.0 * single / single.sum()
         self.cost = -np.log((triples + smooth) / (triples.sum(2, keepdims=True) + 5.0))
-        classes = letter_classes()
-        self.classes = {chr(i): int(classes[i]) for i in np.flatnonzero(classes[:0x100])}
+        self.classes = letter_classes()
         self.restore = functools.lru_cache(maxsize=100_000)(self.restore)
 
     def options(self, char: str, before: str, double: bool = False) -> list[tuple[str, float]]:
@@ -88,7 +92,7 @@ class Restorer:
 
         A look-alike that stands exactly twice is a double letter, not a drawn-out one.
         """
-        if char in self.classes:
+        if self.classes[ord(char)]:
             return [(char, 0.0)] + [("", REPEAT_COST)] * (char == before)
         found = [(x, LOOKALIKE_COST) for x in LOOKALIKES.get(char, "")]
         return found + [("", REPEAT_COST if char == before and not (found and double) else GAP_COST if char in GAPS else OTHER_COST)]
@@ -103,7 +107,7 @@ class Restorer:
             for letter, cost in self.options(char, before, double):
                 for (a, b), (total, path) in paths.items():
                     if letter:
-                        c = self.classes[letter]
+                        c = int(self.classes[ord(letter)])
                         state, made = (b, c), (total + cost + self.cost[a, b, c], (path, letter))
                     else:
                         state, made = (a, b), (total + cost, path)
@@ -134,12 +138,6 @@ def token_words(token: str, restorer: Restorer) -> list[str]:
     return WORD.findall(token) + [restorer.restore(hidden)] * bool(hidden)
 
 
-def restored_text(text: str, restorer: Restorer) -> str:
-    """The text in lower case with disguised words replaced by restored ones."""
-    spaced = SPACED.sub(lambda m: restorer.restore(m[0]), text.lower())
-    return re.sub(r"\S+", lambda m: m[0].replace(h, restorer.restore(h)) if (h := disguised(m[0])) else m[0], spaced)
-
-
 def word_marks(word: str) -> list[str]:
     """Features of a word: itself, marked by a blank, and its beginnings."""
     return [word + " ", *(word[:n] for n in STEMS if n <= len(word))]
