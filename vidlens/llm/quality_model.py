@@ -25,7 +25,6 @@ from vidlens.session import cut_lineage
 FEATURE_BITS = 16
 SAMPLE_DOCS = 10_000  # documents that the scorer learns from
 GOOD, BAD, SILENT = "+", "-", "0"
-VOTES = BAD + SILENT + GOOD
 # Shares of a text: (labeller, bad from, good up to).
 LIMITS = {"symbols": (0.05, 0.01), "shouting": (0.3, 0.05), "separators": (0.1, 0.02), "capitals": (0.5, 0.1),
           "repeated pairs": (0.5, 0.3), "commonest word": (0.3, 0.2), "odd words": (0.3, 0.15)}
@@ -34,25 +33,27 @@ RUNS = [(re.compile(r"[^\W\d_]+"), lambda m: "a" if m[0].islower() else "A" if m
 
 
 def label_model(patterns: dict[str, int], rounds: int = 100) -> tuple[dict[str, float], np.ndarray]:
-    """Probability of good for each combination of votes, and each labeller's vote rates.
+    """Probability of good for each combination of votes, and each labeller's share of good votes.
 
-    Documents with two bad votes or more start as bad; each round re-estimates
-    every labeller's chance of each vote in good and in bad documents.
+    Documents with two bad votes or more start as bad; each round re-estimates how
+    often a labeller that votes calls good documents (first row) and bad ones (second
+    row) good. Silence says nothing. A labeller that would call bad documents good more
+    often than good ones is taken to guess, so no vote ever counts against its meaning.
     """
     names = list(patterns)
     if not names:
-        return {}, np.zeros((0, 2, 3))
+        return {}, np.zeros((2, 0))
     counts = np.array([patterns[n] for n in names], float)
-    votes = np.array([[VOTES.index(v) for v in n] for n in names])
-    good = sigmoid(4.0 - 3.0 * (votes == VOTES.index(BAD)).sum(1))
-    each = np.eye(3)[votes]
+    praised, blamed = (np.array([[v == vote for v in n] for n in names], float) for vote in (GOOD, BAD))
+    good = sigmoid(4.0 - 3.0 * blamed.sum(1))
     for _ in range(rounds):
-        weights = np.stack([1 - good, good], 1) * counts[:, None]
-        rates = np.einsum("pc,plv->lcv", weights, each) + 1.0
-        rates /= rates.sum(2, keepdims=True)
-        prior = (weights.sum(0) + 1.0) / (weights.sum() + 2.0)
-        logs = np.log(prior)[None] + np.einsum("plv,lcv->pc", each, np.log(rates))
-        good = sigmoid(logs[:, 1] - logs[:, 0])
+        weights = np.stack([good, 1 - good]) * counts
+        yes, cast = weights @ praised + 1.0, weights @ (praised + blamed) + 2.0
+        rates = yes / cast
+        rates = np.where(rates[0] < rates[1], yes.sum(0) / cast.sum(0), rates)
+        prior = weights.sum(1) + 1.0
+        good = sigmoid(np.log(prior[0] / prior[1]) + praised @ np.log(rates[0] / rates[1])
+                       + blamed @ np.log((1 - rates[0]) / (1 - rates[1])))
     return dict(zip(names, good.tolist())), rates
 
 
