@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import SCHEMA, prose, rows_of
 from vidlens.llm import benchmark_leaks, byte_pairs, line_rules, near_duplicates, quality_model, shards, toxicity
 from vidlens.llm import word_language
+from vidlens.llm.components import components
 
 LABELS = "doc_id long, toxic int"
 
@@ -23,6 +25,35 @@ def edited(text: str, every: int) -> str:
     return " ".join("changed" if i % every == every - 1 else w for i, w in enumerate(words))
 
 
+# Linked groups
+
+def test_components_equal_a_search_from_node_to_node(spark):
+    rng = random.Random(5)
+    links = [(i, i + 1) for i in range(1000, 1200)] + [(5000, i) for i in range(5001, 5400)] + [(7, 7), (9001, 9000), (9000, 9001)]
+    links += [(rng.randrange(300), rng.randrange(300)) for _ in range(140)]
+    near: dict[int, set] = {}
+    for a, b in links:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    groups, seen = set(), set()
+    for start in near:
+        if start not in seen:
+            reached, ahead = {start}, [start]
+            while ahead:
+                more = near[ahead.pop()] - reached
+                reached |= more
+                ahead += more
+            seen |= reached
+            groups.add(frozenset(reached))
+    found: dict[int, set] = {}
+    rows = components(spark.createDataFrame(links, "a long, b long")).collect()
+    for row in rows:
+        found.setdefault(row.root, set()).add(row.node)
+    assert set(map(frozenset, found.values())) == groups and len(rows) == len(near)
+    assert all(root in nodes for root, nodes in found.items())
+    assert components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
 # Line rules
 
 def plain_statistics(text: str) -> dict:
@@ -257,6 +288,67 @@ def test_words_of_symbols_and_short_spaced_words_are_restored():
     assert not set(marks["ass"]) & marks.of("for 455 or $455 each")
 
 
+def test_drawn_out_words_of_any_alphabet_are_restored():
+    # Made up for the test: harmless words.
+    words = "głupi żółty дорога собака δρόμος".split()
+    plain = np.array([toxicity.letter_classes()[ord(c)] for c in f" {' '.join(words)} " * 50], np.int64)
+    triples = np.zeros((toxicity.CLASSES,) * 3)
+    np.add.at(triples, (plain[:-2], plain[1:-1], plain[2:]), 1)
+    restorer = toxicity.Restorer(triples)
+    for word in words:
+        for place, letter in enumerate(word):
+            drawn_out = word[:place] + letter * 4 + word[place + 1:]
+            assert restorer.restore(drawn_out) == word
+            assert restorer.restore(drawn_out) == cheapest_reading(restorer, drawn_out)
+
+
+def cheapest_reading(restorer, word: str) -> str:
+    """The best of all paths through a drawn-out word's lattice, each added up on its own."""
+    readings = []
+    for chosen in itertools.product(*[restorer.options(c, b) for c, b in zip(word, " " + word)]):
+        text = "".join(letter for letter, _ in chosen)
+        c = [0, 0, *(int(restorer.classes[ord(x)]) for x in text), 0]
+        readings.append((sum(cost for _, cost in chosen) + sum(restorer.cost[t] for t in zip(c, c[1:], c[2:])), text))
+    return min(readings)[1]
+
+
+def test_votes_never_count_against_their_meaning():
+    rng = random.Random(3)
+    # Nearly all documents are good; two labellers are often silent on them, one only guesses.
+    votes = Counter("".join([rng.choice("+0"), rng.choice("+0"), rng.choice("+-"), *"+++"]) for _ in range(9900))
+    votes.update({"00++++": 50, "---+--": 40, "-0---0": 10})
+    good, rates = quality_model.label_model(dict(votes))
+    assert (rates[0] >= rates[1]).all()
+    assert all((p >= 0.5) == (v[0] != "-") for v, p in good.items())
+    for v, p in good.items():
+        for i in range(6):
+            better = good.get(v[:i] + "+" + v[i + 1:], 1.0)
+            assert v[i] != "-" or better >= p - 1e-12
+
+
+def test_label_model_equals_document_by_document_estimation():
+    rng = random.Random(4)
+    docs = ["".join(rng.choices("+0-", (7, 2, 1) if rng.random() < 0.7 else (1, 2, 7))[0] for _ in range(4)) for _ in range(300)]
+    docs = [d if rng.random() < 0.5 else d[0] * 4 for d in docs]
+    chance = [1 / (1 + np.exp(3 * d.count("-") - 4)) for d in docs]
+    for _ in range(100):
+        rates = []
+        for i in range(4):
+            yes = [1 + sum(w for d, w in zip(docs, ws) if d[i] == "+") for ws in (chance, [1 - c for c in chance])]
+            cast = [2 + sum(w for d, w in zip(docs, ws) if d[i] != "0") for ws in (chance, [1 - c for c in chance])]
+            fair = yes[0] / cast[0] >= yes[1] / cast[1]
+            rates.append([y / c for y, c in zip(yes, cast)] if fair else [sum(yes) / sum(cast)] * 2)
+        prior, after = (1 + sum(chance)) / (2 + len(docs)), []
+        for d in docs:
+            good, bad = prior, 1 - prior
+            for vote, (g, b) in zip(d, rates):
+                good, bad = (good * g, bad * b) if vote == "+" else (good * (1 - g), bad * (1 - b)) if vote == "-" else (good, bad)
+            after.append(good / (good + bad))
+        chance = after
+    found, _ = quality_model.label_model(dict(Counter(docs)))
+    assert [found[d] for d in docs] == pytest.approx(chance, abs=1e-9)
+
+
 def test_quality_needs_no_labels(spark):
     good = [(i, prose(i, 60), "en") for i in range(150)]
     # Deliberately corrupted text.

@@ -1,33 +1,44 @@
-"""Connected components of links between nodes, by minimum labels and pointer jumps."""
+"""Connected components of links between nodes, by contraction."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlens.session import cut_lineage
 
 
 def components(links: DataFrame, rounds: int = 50) -> DataFrame:
-    """Smallest node reachable from every linked node: node, root.
+    """One node that stands for all nodes reachable from each linked node: node, root.
 
-    ``links`` has the columns ``a`` and ``b``. Each round takes the smallest label
-    among a node and its neighbours, then the label of that label, so long chains
-    close in a few rounds. Sums are combined before the shuffle and joins can be
-    split, so a node with very many links is no hot spot. Every round is stored in
-    the shared checkpoint folder.
+    ``links`` has the columns ``a`` and ``b``. Each round, every node joins the one
+    that a hash, new in each round, puts first among itself and its neighbours; links
+    between joined nodes go, and of equal ones one stays. So the links left shrink
+    by a constant share a round, also along chains, and a group with very many links
+    is done after one or two. Least nodes are combined before the shuffle and joins
+    can be split, so a node with very many links is no hot spot. Every round is
+    stored in the shared checkpoint folder. Without links the result is empty.
     """
-    both = cut_lineage(links.select(F.col("a").alias("node"), F.col("b").alias("next"))
-                       .unionAll(links.select(F.col("b"), F.col("a"))).distinct())
-    labels = cut_lineage(both.groupBy("node").agg(F.min("next").alias("near"))
-                         .select("node", F.least("node", "near").alias("root")))
-    for _ in range(rounds):
-        near = (both.join(labels.select(F.col("node").alias("next"), "root"), "next").select("node", "root")
-                .unionAll(labels).groupBy("node").agg(F.min("root").alias("near")))
-        onward = labels.select(F.col("node").alias("near"), F.col("root").alias("far"))
-        after = cut_lineage(near.join(onward, "near").join(labels, "node")
-                            .select("node", F.least("near", "far").alias("root"), F.col("root").alias("before")))
-        labels = after.select("node", "root")
-        if after.where("root != before").isEmpty():
-            return labels
-    raise RuntimeError(f"components still change after {rounds} rounds")
+    left = cut_lineage(links.select("a", "b").distinct())
+    steps = []
+    while not steps or not left.isEmpty():
+        if len(steps) == rounds:
+            raise RuntimeError(f"components are still linked after {rounds} rounds")
+
+        def placed(node: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(len(steps)), node).alias("place"), F.col(node).alias("node"))
+
+        both = left.unionAll(left.select("b", "a"))
+        joined = cut_lineage(both.groupBy("a").agg(F.min(placed("b")).alias("first"))
+                             .select(F.col("a").alias("node"), F.least("first", placed("a"))["node"].alias("root")))
+        steps.append(joined)
+        ends = (left.join(joined.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a")
+                .join(joined.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b")
+                .where("root_a != root_b"))
+        left = cut_lineage(ends.select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+                           .distinct())
+    roots = steps.pop()
+    for joined in reversed(steps):
+        onward = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        roots = cut_lineage(joined.join(onward, "root", "left").select("node", F.coalesce("last", "root").alias("root")))
+    return roots
