@@ -16,12 +16,13 @@ whatever passages it shares, so hardly any text is left to be joined on its shin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlens.llm.components import components
@@ -191,22 +192,40 @@ def packed_shingles(nodes: np.ndarray, owners: np.ndarray, shingles: list[np.nda
 PACKED = "part long, nodes binary, owners binary, counts binary, shingles binary"
 
 
-def count_shared(part: pa.Table) -> pa.Table:
-    """Of one range of codes, how many shingles of each text other owners have too: node, shared.
-
-    Copies of a text in different slices are counted together, which only keeps a text too many.
-    """
+def by_shingle(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of one range of codes, each shingle of each text: its text and code, its uses, and whether several owners have it."""
     nodes, owners, counts, shingles = (
         np.frombuffer(b"".join(part.column(n).to_pylist()), t)
         for n, t in (("nodes", np.int64), ("owners", np.int64), ("counts", np.int32), ("shingles", np.uint32)))
     order = np.argsort(shingles, kind="stable")
     ranked, node, owner = shingles[order], np.repeat(nodes, counts)[order], np.repeat(owners, counts)[order]
     starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+    uses = np.diff(np.r_[starts, len(ranked)])
     mixed_up = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
-    found, shared = np.unique(node[np.repeat(mixed_up, np.diff(np.r_[starts, len(ranked)]))], return_counts=True)
+    return node, ranked, np.repeat(uses, uses), np.repeat(mixed_up, uses)
+
+
+def count_shared(part: pa.Table) -> pa.Table:
+    """Of one range of codes, how many shingles of each text other owners have too: node, shared.
+
+    Copies of a text in different slices are counted together, which only keeps a text too many.
+    """
+    node, _, _, mixed_up = by_shingle(part)
+    found, shared = np.unique(node[mixed_up], return_counts=True)
     return pa.table({"node": found, "shared": shared})
 
 
+def count_uses(part: pa.Table) -> pa.Table:
+    """Of one range of codes, the shingles of each text that other owners have too, with their uses: id, uses, shingles."""
+    node, ranked, uses, mixed_up = by_shingle(part)
+    own = np.flatnonzero(mixed_up)
+    own = own[np.argsort(node[own], kind="stable")]
+    found, starts = np.unique(node[own], return_index=True)
+    codes = ranked[own].astype(np.int64) | part.column("part")[0].as_py() << 32
+    split = [[x.tobytes() for x in np.split(values, starts[1:])][:len(found)] for values in (uses[own], codes)]
+    return pa.table({"id": found, "uses": pa.array(split[0], pa.binary()), "shingles": pa.array(split[1], pa.binary())})
+
+
 def sharing(packed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The ``texts`` (node, size) that share enough shingles with other owners to reach the least similarity."""
     shared = (packed.groupBy("part").applyInArrow(count_shared, "node long, shared long")
@@ -295,21 +314,33 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
     """The rarest shingles of every text, of which any similar text has at least one: id, root, size, shingle, place.
 
     A similar text shares at least ``least`` of this one's shingles, so it can't lack
-    one more than the rest. Rareness is an exact count over the given texts.
+    one more than the rest. Rareness is an exact count over the given texts; first of
+    all come the shingles that no other component has. Only the rarest ones become rows.
     """
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = parts_of(texts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, words in enumerate(batch.column("words")):
-                codes = pa.array(occurrence_labelled(stored_shingles(words.values.to_numpy())).view(np.int64))
-                own = [pa.repeat(batch.column(n)[i], len(codes)) for n in ("id", "root", "size")]
-                yield pa.RecordBatch.from_arrays([*own, codes], names=["id", "root", "size", "shingle"])
+            if batch.num_rows:
+                shingles = [occurrence_labelled(stored_shingles(w.values.to_numpy())) for w in batch.column("words")]
+                yield packed_shingles(batch.column("id").to_numpy(), batch.column("root").to_numpy(), shingles, parts)
 
-    spelt = cut_lineage(texts.select("id", "root", "size", "words").mapInArrow(spell, "id long, root long, size int, shingle long"))
-    uses = spelt.groupBy("shingle").agg(F.count("*").alias("uses"), (F.min("root") != F.max("root")).alias("mixed"))
-    order = Window.partitionBy("id").orderBy("uses", "shingle")
-    taken = F.col("size") - F.ceil(F.col("size") * least - 1e-6)
-    return (spelt.join(uses, "shingle").withColumn("place", F.row_number().over(order) - 1)
-            .where((F.col("place") <= taken) & F.col("mixed")).drop("uses", "mixed"))
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (size, counted) in enumerate(zip(batch.column("size").to_pylist(), batch.column("counted").to_pylist())):
+                uses, shingles = (np.frombuffer(b"".join(c[n] for c in counted), np.int64) for n in ("uses", "shingles"))
+                order = np.lexsort((shingles, uses))
+                places = np.arange(size - len(order), size)
+                taken = places <= size - math.ceil(size * least - 1e-6)
+                own = [pa.repeat(batch.column(n)[i], int(taken.sum())) for n in ("id", "root", "size")]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(shingles[order][taken]), pa.array(places[taken])],
+                                                 names=["id", "root", "size", "shingle", "place"])
+
+    counted = (texts.select("id", "root", "words").mapInArrow(deal, PACKED).groupBy("part")
+               .applyInArrow(count_uses, "id long, uses binary, shingles binary")
+               .groupBy("id").agg(F.collect_list(F.struct("uses", "shingles")).alias("counted")))
+    return (texts.select("id", "root", "size").join(counted, "id")
+            .mapInArrow(choose, "id long, root long, size int, shingle long, place long"))
 
 
 def shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
@@ -344,7 +375,7 @@ def linked_contents(contents: DataFrame, texts: DataFrame, least: float) -> Data
     links = cut_lineage(verified_links(first, words, least))
     roots = components(links)
     # No pair is aligned twice.
-    apart = sharing_components(words.join(shared, "id", "left_semi"), roots, least)
+    apart = cut_lineage(sharing_components(words.join(shared, "id", "left_semi"), roots, least))
     pairs = cut_lineage(shingle_pairs(apart, least)
                         .join(first, ["a", "b"], "left_anti"))
     found = cut_lineage(verified_links(pairs, words, least))
