@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 
 from tests.compare import assert_same_rows, rows_of_spark
+from vidlens.operators.similarity import candidate_pairs, sign_channels
 from vidlens.plans import queries as q
 
 
@@ -43,3 +44,18 @@ def test_hashed_pairs_are_exact_and_nearly_all(spark, sf_dir):
         found = {(r.channel_a, r.channel_b): r.cosine for r in q.similar_channel_pairs_lsh(spark, sf_dir, threshold).collect()}
         assert all(np.isclose(c, cosine(*pair)) for pair, c in found.items())
         assert len(want & found.keys()) >= 0.9 * len(want)
+
+
+def test_candidates_per_channel_stay_level(spark):
+    """Four times as many invented channels, in pairs of similar ones, bring no more candidates for each."""
+    found = {}
+    for n in (1000, 4000):
+        rng = np.random.default_rng(n)
+        dims = rng.integers(0, 5000, (n // 2, 30))
+        rows = [(f"c{i}-{twin}", int(d), float(v)) for i, own in enumerate(dims) for twin in (0, 1)
+                for d, v in zip(np.unique(own)[twin:], rng.integers(3, 6, 30))]
+        entries = spark.createDataFrame(rows, "channel string, dim long, value double")
+        pairs = {(r.channel_a, r.channel_b) for r in candidate_pairs(sign_channels(entries, 0.8), 0.8).collect()}
+        assert sum((f"c{i}-0", f"c{i}-1") in pairs for i in range(n // 2)) >= 0.95 * n / 2
+        found[n] = len(pairs) / n
+    assert found[4000] <= 1.1 * found[1000] and found[1000] < 1

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,38 +55,88 @@ def recommended_titles(similar: DataFrame, selected: DataFrame, top: int = 10) -
     return ranked.where(F.col("rank") <= top).select("channel", "rank", "other_channel", "line_id", "title", "views")
 
 
-BAND_BITS = 8
+MIN_BAND_BITS = 8
 # Chance that a pair exactly at the threshold shares no band.
 MISSED = 0.02
+# Signature bits that every candidate pair is compared by, and how many standard deviations
+# more of them than expected may differ: 1 of 2000 pairs exactly at the threshold is beyond that.
+COMPARED_BITS = 256
+SPREAD = 3.3
+SIGNATURES = "channel string, norm double, compared array<long>, bands array<long>"
+
+
+def _side_bits(dims: np.ndarray, values: np.ndarray, n_bits: int) -> np.ndarray:
+    """On which side of each of ``n_bits`` random hyperplanes a sparse vector lies."""
+    words = np.arange(-(-n_bits // 64), dtype=np.uint64)
+    total = np.zeros(len(words) * 64)
+    for at in range(0, len(dims), 1024):
+        # splitmix64 of dimension and word number: a hyperplane's sign for a dimension is the same in every task.
+        x = (dims[at:at + 1024, None].astype(np.uint64) * np.uint64(len(words)) + words + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        signs = np.unpackbits((x ^ (x >> np.uint64(31))).view(np.uint8), axis=1)
+        total += values[at:at + 1024] @ (signs * 2.0 - 1.0)
+    return total[:n_bits] > 0
+
+
+def signatures(entries: DataFrame, band_bits: int, n_bands: int) -> DataFrame:
+    """channel, norm, compared, bands of every non-zero vector: ``n_bands`` numbers of ``band_bits`` bits each."""
+    n_bits = max(band_bits * n_bands, COMPARED_BITS)
+    powers = 1 << np.arange(band_bits, dtype=np.int64)
+
+    def sign(batches):
+        for batch in batches:
+            rows = []
+            for channel, vector in zip(batch["channel"], batch["vector"]):
+                dims, values = np.array([e["dim"] for e in vector]), np.array([e["value"] for e in vector], float)
+                bits = _side_bits(dims, values, n_bits)
+                rows.append((channel, float(np.sqrt(values @ values)), np.packbits(bits[:COMPARED_BITS]).view(np.int64),
+                             bits[:band_bits * n_bands].reshape(n_bands, band_bits) @ powers))
+            yield pd.DataFrame(rows, columns=["channel", "norm", "compared", "bands"])
+
+    vectors = entries.groupBy("channel").agg(F.collect_list(F.struct("dim", "value")).alias("vector"))
+    return vectors.mapInPandas(sign, SIGNATURES)
+
+
+def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
+    """channel_a, channel_b of signatures that share a band and differ in few enough bits to reach the threshold."""
+    differing = math.acos(threshold) / math.pi
+    most = COMPARED_BITS * differing + SPREAD * math.sqrt(COMPARED_BITS * differing * (1 - differing))
+    side = lambda name: signed.select(F.col("channel").alias(f"channel_{name}"), F.col("compared").alias(name),
+                                      F.posexplode("bands").alias("band_no", "band"))
+    differ = sum((F.bit_count(F.get("a", i).bitwiseXOR(F.get("b", i))) for i in range(COMPARED_BITS // 64)), F.lit(0))
+    return (side("a").join(side("b"), ["band_no", "band"]).where((F.col("channel_a") < F.col("channel_b")) & (differ <= most))
+            .select("channel_a", "channel_b").distinct())
+
+
+def sign_channels(entries: DataFrame, threshold: float) -> DataFrame:
+    """Signatures whose bands fit the number of channels and the threshold.
+
+    A band has as many bits as the number of channels has digits in base two, so that a
+    channel shares each band with about one unrelated channel, however many there are.
+    There are enough bands for a pair at the threshold to share one. They are stored.
+    """
+    n = entries.select("channel").distinct().count()
+    band_bits = max(MIN_BAND_BITS, n.bit_length())
+    agreeing = (1 - math.acos(threshold) / math.pi) ** band_bits
+    n_bands = 1 if agreeing == 1 else math.ceil(math.log(MISSED) / math.log(1 - agreeing))
+    return cut_lineage(signatures(entries, band_bits, n_bands))
 
 
 def hashed_similar_pairs(entries: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """channel_a, channel_b, cosine of pairs that reach the threshold, from hashed candidates.
+    """channel_a, channel_b, cosine of pairs that reach the threshold (0 to 1), from hashed candidates.
 
     Each bit of a channel's signature says on which side of a random hyperplane its
-    vector lies, so similar vectors share many bits. Channels with an equal band of
-    bits are candidates, and only their exact cosines are computed. A lower threshold
-    takes more bands.
+    vector lies, so similar vectors share many bits. Channels with an equal band of bits
+    are compared by more bits, and exact cosines are computed for those still similar.
     """
-    agreeing = (1 - math.acos(min(1.0, threshold)) / math.pi) ** BAND_BITS
-    n_bands = 1 if agreeing == 1 else math.ceil(math.log(MISSED) / math.log(1 - agreeing))
     filled = cut_lineage(entries.where(F.col("value") != 0).select("channel", "dim", "value"))
-    sides = []
-    for bit in range(BAND_BITS * n_bands):
-        hashed = F.xxhash64("dim", F.lit(bit // 64))
-        sides.append(F.sum(F.when(F.shiftright(hashed, bit % 64).bitwiseAND(F.lit(1)) == 1, F.col("value"))
-                           .otherwise(-F.col("value"))) > 0)
-    bands = [F.concat(F.lit(f"{b}:"), *[side.cast("int").cast("string") for side in sides[b * BAND_BITS:(b + 1) * BAND_BITS]])
-             for b in range(n_bands)]
-    signed = cut_lineage(filled.groupBy("channel").agg(F.array(*bands).alias("bands"),
-                                                              F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm")))
-    banded = signed.select("channel", F.explode("bands").alias("band"))
-    pairs = (banded.withColumnRenamed("channel", "channel_a").join(banded.withColumnRenamed("channel", "channel_b"), "band")
-             .where("channel_a < channel_b").select("channel_a", "channel_b").distinct())
+    signed = sign_channels(filled, threshold)
+    pairs = candidate_pairs(signed, threshold)
     side = lambda name: filled.select(F.col("channel").alias(f"channel_{name}"), "dim", F.col("value").alias(name))
     norm = lambda name: signed.select(F.col("channel").alias(f"channel_{name}"), F.col("norm").alias(f"norm_{name}"))
     dots = (pairs.join(side("a"), "channel_a").join(side("b"), ["channel_b", "dim"])
             .groupBy("channel_a", "channel_b").agg(F.sum(F.col("a") * F.col("b")).alias("dot")))
     return (dots.join(norm("a"), "channel_a").join(norm("b"), "channel_b")
             .select("channel_a", "channel_b", (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("cosine"))
-            .where(F.col("cosine") >= threshold))
+            .where(F.col("cosine") >= threshold - 1e-12))
