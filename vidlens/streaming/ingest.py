@@ -1,13 +1,17 @@
 """Structured Streaming ingest of stored video responses.
 
-Stored video batches are read as a file stream. Every query keeps its progress
-and operator state in a checkpoint folder and writes each micro-batch with
-``foreachBatch`` into a partition named after the batch id, overwriting that
-partition if the batch is replayed; a restart after a failure therefore neither
-loses nor duplicates output. Readers merge the partitions into the final table.
-
-* ``video_upserts``: latest record per video (a streaming aggregate, no
-  watermark: a late row is never dropped, it just loses to a newer fetch)
+Stored video batches are read as a file stream. Every query keeps its progress in a
+checkpoint folder and writes each micro-batch with ``foreachBatch`` into a partition
+named after the batch id, overwriting that partition if the batch is replayed; a restart
+after a failure therefore neither loses nor duplicates output. Readers merge the
+partitions into the final table.
+
+Latest records and word sightings are merged on disk (:mod:`vidlens.streaming.merged_batches`),
+so those streams hold no state, however many videos there are. Only the hourly volume
+keeps some, and its watermark bounds it.
+
+* ``video_upserts``: latest record per video (a late row is never dropped, it just loses
+  to a newer fetch)
 * ``read_channel_averages``: channel means over that table, which follow the latest
   counters
 * ``hourly_volume``: records per channel and event-time hour, with a watermark
@@ -22,10 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vidlens.operators import engagement, responses, text
 from vidlens.session import work_path
+from vidlens.streaming.merged_batches import merging_writer, read_merged
 
 VIDEO_BATCHES_SCHEMA = ("channel string, batch_no int, fetched_at timestamp, "
                         "received_at timestamp, body string")
-RECORD_COLUMNS = ["title", "views", "likes", "dislikes", "comments"]
 
 
 def read_video_batches_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -41,21 +45,9 @@ def _table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_video_batches_stream(spark, data_dir, "video_batches.parquet")
 
 
-def _partition_writer(table: str, transform=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-    return write
-
-
-def _start(df: DataFrame, table: str, checkpoint: str, mode: str,
-           transform=None) -> StreamingQuery:
+def _start(df: DataFrame, write, checkpoint: str, mode: str = "append") -> StreamingQuery:
     return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .foreachBatch(_partition_writer(table, transform)).trigger(availableNow=True).start())
-
-
-def _read_partitions(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, batch_id long").parquet(table).drop("batch_id")
+            .foreachBatch(write).trigger(availableNow=True).start())
 
 
 # Latest record per video --------------------------------------------------------------
@@ -65,18 +57,15 @@ UPSERT_SCHEMA = ("channel string, video_id string, fetched_at timestamp, title s
 
 
 def video_upserts(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Start the upsert stream: each batch writes the videos whose latest record changed."""
-    items = responses.video_items(stream).drop("batch_no")
-    latest = items.groupBy("channel", "video_id").agg(
-        F.max_by(F.struct("fetched_at", *RECORD_COLUMNS), "fetched_at").alias("_r"))
-    flat = latest.select("channel", "video_id", "_r.*")
-    return _start(flat, table, checkpoint, "update")
+    """Start the upsert stream: each batch merges its latest records into the table."""
+    items = responses.video_items(stream).select(*responses.VIDEO_COLUMNS)
+    merge = responses.latest_records
+    return _start(items, merging_writer(table, UPSERT_SCHEMA, merge, merge), checkpoint)
 
 
 def read_upserted_videos(spark: SparkSession, table: str) -> DataFrame:
     """The upserted table: one row per video with the record of its greatest fetched_at."""
-    return responses.latest_records(_read_partitions(spark, table, UPSERT_SCHEMA)).select(
-        *responses.VIDEO_COLUMNS)
+    return responses.latest_records(read_merged(spark, table, UPSERT_SCHEMA)).select(*responses.VIDEO_COLUMNS)
 
 
 def _ingested(spark: SparkSession, data_dir: str, out: str) -> str:
@@ -124,7 +113,10 @@ def hourly_volume(stream: DataFrame, table: str, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("n_records")))
     flat = counts.select("channel", F.col("window.start").alias("window_start"),
                          F.col("window.end").alias("window_end"), "n_records")
-    return _start(flat, table, checkpoint, "update")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    return _start(flat, write, checkpoint, "update")
 
 
 def read_hourly_volume(spark: SparkSession, table: str) -> DataFrame:
@@ -155,6 +147,10 @@ def _sightings(videos: DataFrame) -> DataFrame:
             .agg(F.min("fetched_at").alias("fetched_at")))
 
 
+def _merged_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("word", "channel", "video_id").agg(F.min("fetched_at").alias("fetched_at"))
+
+
 def word_first_sightings(videos: DataFrame) -> DataFrame:
     """word, first_fetched_at, first_channel, n_videos from video records.
 
@@ -166,17 +162,16 @@ def word_first_sightings(videos: DataFrame) -> DataFrame:
 
 def finish_first_seen(sightings: DataFrame) -> DataFrame:
     """Merge sightings (possibly from several batches) into one row per word."""
-    per_video = sightings.groupBy("word", "channel", "video_id").agg(F.min("fetched_at").alias("t"))
-    return per_video.groupBy("word").agg(
-        F.min(F.struct("t", "channel")).alias("_first"), F.count(F.lit(1)).alias("n_videos")
+    return _merged_sightings(sightings).groupBy("word").agg(
+        F.min(F.struct(F.col("fetched_at").alias("t"), "channel")).alias("_first"), F.count(F.lit(1)).alias("n_videos")
     ).select("word", F.col("_first.t").alias("first_fetched_at"),
              F.col("_first.channel").alias("first_channel"), "n_videos")
 
 
 def word_sightings(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Start writing each batch's word sightings (aggregated within the batch)."""
+    """Start merging each batch's word sightings into the table."""
     items = responses.video_items(stream).select("channel", "video_id", "fetched_at", "title")
-    return _start(items, table, checkpoint, "append", transform=_sightings)
+    return _start(items, merging_writer(table, SIGHTING_SCHEMA, _sightings, _merged_sightings), checkpoint)
 
 
 def first_seen_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,4 +179,4 @@ def first_seen_words(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "first_seen_words")
     stream = _table_stream(spark, data_dir)
     word_sightings(stream, f"{out}/sightings", f"{out}/_checkpoint").awaitTermination()
-    return finish_first_seen(_read_partitions(spark, f"{out}/sightings", SIGHTING_SCHEMA))
+    return finish_first_seen(read_merged(spark, f"{out}/sightings", SIGHTING_SCHEMA))
