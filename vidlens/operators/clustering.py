@@ -236,10 +236,10 @@ def _with_bounds(labels: DataFrame) -> DataFrame:
                          F.sqrt(F.coalesce("other_d2", F.lit(float("inf")))).alias("lower"), F.lit(True).alias("measured"))
 
 
-def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
+def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame | Centroids,
            max_iter: int | None = DEFAULT_MAX_ITER, move_centroids: bool = True,
            fail_unconverged: bool = False) -> KMeansResult:
-    """Lloyd's k-means from given seeds, for every k in ``seeds`` at once.
+    """Lloyd's k-means from given seeds or centres, for every k in ``seeds`` at once.
 
     A round assigns every channel to its nearest centre and then moves each
     non-empty centre to its members' mean. A k stops after the first round whose
@@ -251,8 +251,8 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame,
     spark = entries.sparkSession
     entries = cut_lineage(entries.select("channel", "dim", "value"))
     norms = cut_lineage(point_norms(entries, channels))
-    active = sorted(_counts_by_k(seeds))
-    cents = seed_centroids(entries, seeds).materialise()
+    cents = (seeds if isinstance(seeds, Centroids) else seed_centroids(entries, seeds)).materialise()
+    active = sorted(_counts_by_k(cents.sizes))
     final_labels, final_cents, rounds = [], [], []
     iterations: dict[int, int] = {}
     measured: list[int] = []

@@ -55,6 +55,47 @@ def recommended_titles(similar: DataFrame, selected: DataFrame, top: int = 10) -
     return ranked.where(F.col("rank") <= top).select("channel", "rank", "other_channel", "line_id", "title", "views")
 
 
+def closest_channels(profiles: DataFrame, counts: DataFrame, top: int = 5) -> DataFrame:
+    """user_id, channel of the ``top`` channels whose word counts have the greatest cosine with a viewer's.
+
+    ``profiles`` has user_id, word, n and ``counts`` channel, word, n. Only viewers and
+    channels that share a word meet. Ties (within 1e-12) go by the channel's name.
+    """
+    norms = counts.groupBy("channel").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
+    # A viewer's own norm scales all cosines alike, but ties are judged on true cosines.
+    own = profiles.groupBy("user_id").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("own_norm"))
+    dots = (profiles.withColumnRenamed("n", "seen").join(counts, "word").groupBy("user_id", "channel")
+            .agg(F.sum(F.col("seen") * F.col("n")).alias("dot")))
+    cosines = dots.join(norms, "channel").join(own, "user_id").select(
+        "user_id", "channel", F.round(F.col("dot") / (F.col("norm") * F.col("own_norm")), 12).alias("cosine"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("cosine"), "channel")
+    return cosines.select("*", F.row_number().over(order).alias("place")).where(F.col("place") <= top).select("user_id", "channel")
+
+
+def titles_for_viewers(history: DataFrame, videos: DataFrame, words: DataFrame, counts: DataFrame, selected: DataFrame,
+                       top: int = 10) -> DataFrame:
+    """user_id, rank, channel, line_id, title, views: successful titles of the channels closest to a viewer's history.
+
+    ``history`` has user_id and line_id; views of unknown videos and repeated ones don't
+    count. Titles that the viewer has seen in that channel are left out.
+    """
+    viewed = history.select("user_id", "line_id").where("user_id IS NOT NULL").distinct()
+    profiles = viewed.join(words.select("line_id", "word"), "line_id").groupBy("user_id", "word").agg(F.count("*").alias("n"))
+    close = closest_channels(profiles, counts)
+    seen = cut_lineage(viewed.join(videos.select("line_id", "channel", "title"), "line_id").select("user_id", "channel", "title").distinct())
+    best = F.max_by(F.struct("views", "line_id"), F.struct("views", -F.col("line_id")))
+    titles = selected.groupBy("channel", "title").agg(best.alias("best")).select("channel", "title", "best.*")
+    by_views = [F.desc("views"), F.asc("line_id")]
+    placed = titles.select("*", F.row_number().over(Window.partitionBy("channel").orderBy(*by_views)).alias("place"))
+    # No more of a channel's titles are needed than the viewer has seen there, and ``top`` beyond.
+    n_seen = seen.groupBy("user_id", "channel").agg(F.count("*").alias("n_seen"))
+    places = close.join(n_seen, ["user_id", "channel"], "left").select(
+        "user_id", "channel", F.explode(F.sequence(F.lit(1), (F.coalesce("n_seen", F.lit(0)) + top).cast("int"))).alias("place"))
+    offered = places.join(placed, ["channel", "place"]).join(seen, ["user_id", "channel", "title"], "left_anti")
+    ranked = offered.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*by_views)))
+    return ranked.where(F.col("rank") <= top).select("user_id", "rank", "channel", "line_id", "title", "views")
+
+
 MIN_BAND_BITS = 8
 # Chance that a pair exactly at the threshold shares no band.
 MISSED = 0.02

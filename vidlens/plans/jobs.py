@@ -260,3 +260,39 @@ def engagement_report_refresh(spark: SparkSession, data_dir: str, out_dir: str)
                                        F.col("_row").alias("line_id"), "title"),
                        f"{out_dir}/titles")
     return selected.select("channel", "source", "video_id", "line_id", "title")
+
+
+def refresh_channel_clusters(spark: SparkSession, data_dir: str, out_path: str, seeds: list[str] | None = None,
+                             start_path: str | None = None) -> DataFrame:
+    """Cluster the channels again after ingesting the stored responses, from the earlier centres.
+
+    The earlier centres are those kept at ``start_path`` by another run, else those of a
+    k-means run over the videos on file from the channels in ``seeds`` (by default
+    hashed ones). The new centres are kept at ``out_path``. Centres are stored by word, so
+    they fit any later vocabulary. Returns channel, is_seed, old_cluster, new_cluster and d2,
+    the squared distance to the new centre, for every channel before or after.
+    """
+    corpus = Corpus(spark, data_dir)
+    ks = sweep_ks(corpus.channels.count())
+    if not ks:
+        return spark.createDataFrame([], "channel string, is_seed boolean, old_cluster int, new_cluster int, d2 double")
+    by_word = lambda counts: cut_lineage(counts.select("channel", F.col("word").alias("dim"), F.col("n").cast("double").alias("value")))
+    before = by_word(corpus.stored_counts)
+    if start_path:
+        centres, seeds = clustering.load_centroids(spark, start_path), []
+        old = clustering.assign_clusters(before, clustering.point_norms(before, corpus.channels), centres)
+    else:
+        if seeds is None:
+            seeds = [r["channel"] for r in clustering.hashed_seeds(corpus.channels, [min(DEFAULT_K, ks[-1])], DEFAULT_SEED).collect()]
+        if len(seeds) not in ks:
+            raise ValueError(f"there must be 2 to {ks[-1]} starting channels")
+        start = clustering.seeds_frame(spark, {len(seeds): sorted(seeds, key=str.encode)})
+        first = clustering.kmeans(before, corpus.channels, start)
+        old, centres = first.assignments, first.centroids
+    videos = cut_lineage(ingested_videos(spark, data_dir).select("line_id", "channel", "title"))
+    after = by_word(text.channel_word_counts(text.title_words(text.split_titles(videos))))
+    result = clustering.kmeans(after, text.video_channels(videos), centres)
+    clustering.save_centroids(result.centroids, out_path)
+    new = result.assignments.select("channel", F.col("cluster").cast("int").alias("new_cluster"), "d2")
+    return (old.select("channel", F.col("cluster").cast("int").alias("old_cluster")).join(new, "channel", "full")
+            .select("channel", F.col("channel").isin(seeds).alias("is_seed"), "old_cluster", "new_cluster", "d2"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from vidlens.config import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, WORD_KEEP_AS_CODED
 from vidlens.functions.lines import channel_from_file_name
-from vidlens.operators import (approx, clustering, engagement, manifest, parsing, quality,
-                               responses, similarity, success, text)
+from vidlens.operators import (approx, categories, clustering, engagement, manifest, new_titles, parsing,
+                               quality, responses, similarity, success, text)
 from vidlens.plans import jobs
 from vidlens.plans.corpus import Corpus
 from vidlens.session import work_path
@@ -375,6 +375,18 @@ def title_vs_performance_by_length(spark: SparkSession, data_dir: str) -> DataFr
     return quality.title_vs_performance_by_length(corpus.metrics, corpus.words, _selected(corpus))
 
 
+def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels, engagement and successful titles per category of the manifest."""
+    corpus = Corpus(spark, data_dir)
+    return categories.category_report(tables.manifest_lines(spark, data_dir), corpus.metrics, _selected(corpus))
+
+
+def suggest_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new titles for each channel's creators, from the word sequences of its successful titles."""
+    corpus = Corpus(spark, data_dir)
+    return new_titles.suggest_titles(corpus.words, _selected(corpus))
+
+
 # Approximate aggregates ----------------------------------------------------------------
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,6 +435,12 @@ def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.recommended_titles(similarity.similar_channels_topk(corpus.entries), _selected(corpus))
 
 
+def recommend_for_viewers(spark: SparkSession, data_dir: str, history: DataFrame) -> DataFrame:
+    """Ten successful titles for each viewer in ``history`` (user_id, line_id), from the channels closest to what they watched."""
+    corpus = Corpus(spark, data_dir)
+    return similarity.titles_for_viewers(history, corpus.videos, corpus.words, corpus.stored_counts, _selected(corpus))
+
+
 def predict_title_success(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Chance of every title to beat its channel's means, learned from the words of other titles."""
     videos = Corpus(spark, data_dir).videos.withColumn("ratio", engagement.ratio(F.col("likes"), F.col("dislikes")))
@@ -605,6 +623,12 @@ def channel_cluster_summary(spark: SparkSession, data_dir: str, seeds_by_k: dict
                     F.coalesce("top_words", F.array().cast("array<string>")).alias("top_words")))
 
 
+def refresh_channel_clusters(spark: SparkSession, data_dir: str, seeds: list[str] | None = None,
+                             start_path: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Which channels move to another cluster, or join one, once the stored responses are ingested."""
+    return jobs.refresh_channel_clusters(spark, data_dir, out_path or work_path(spark, "channel_centres"), seeds, start_path)
+
+
 def score_log_append(spark: SparkSession, data_dir: str, runs: int = 2,
                      seeds_by_k: dict[int, list[str]] | None = None, path: str | None = None) -> DataFrame:
     """Scores of several k appended by ``runs`` runs to the log at ``path``; returns the whole log."""

@@ -206,6 +206,23 @@ FROM names n LEFT JOIN listed l USING (channel) LEFT JOIN loaded v USING (channe
 LEFT JOIN fetched f USING (channel)
 """
 
+CATEGORY_REPORT_SQL = _VIDEOS + ", " + _MANIFEST_CTES + r"""
+, heads AS (
+  SELECT line_id, regexp_replace(regexp_replace(t, '^#+[ \t\n\x0B\f\r]*', ''), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS category
+  FROM mt WHERE starts_with(t, '#') AND NOT contains(t, ',') AND ltrim(t, '#') <> ''
+), members AS (
+  SELECT DISTINCT coalesce((SELECT arg_max(h.category, h.line_id) FROM heads h WHERE h.line_id < e.line_id), '') AS category, channel
+  FROM entries e
+), sel AS (SELECT m.channel, count(*) AS n FROM metrics m JOIN chan c USING (channel)
+           WHERE m.views > c.avg_views AND m.comments > c.avg_comments AND m.ratio > c.avg_ratio GROUP BY m.channel)
+SELECT n.category, count(DISTINCT m.channel) AS n_channels, count(DISTINCT v.channel) AS n_loaded, count(v.line_id) AS n_videos,
+       avg(v.views) AS avg_views, avg(v.comments) AS avg_comments, avg(v.ratio) AS avg_ratio,
+       coalesce((SELECT sum(sel.n) FROM sel JOIN members k USING (channel) WHERE k.category = n.category), 0)::BIGINT AS n_selected
+FROM (SELECT category FROM heads UNION SELECT category FROM members) n
+LEFT JOIN members m USING (category) LEFT JOIN metrics v USING (channel)
+GROUP BY n.category
+"""
+
 # Stored responses ----------------------------------------------------------------------
 
 CHANNEL_UPLOADS_SQL = """
