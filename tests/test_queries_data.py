@@ -337,3 +337,12 @@ def test_hourly_volume_counts_every_record_once(spark, sf_dir):
     records = q.videos_from_responses(spark, sf_dir).select("channel", "video_id", "fetched_at").distinct()
     hours = records.groupBy("channel", F.date_trunc("hour", "fetched_at").alias("hour")).count().collect()
     assert {(r.channel, r.window_start): r.n_records for r in volume} == {(r.channel, r.hour): r["count"] for r in hours}
+
+
+def test_streams_read_tables_of_several_files(spark, sf_dir, tmp_out):
+    batches = tables.read_table(spark, sf_dir, "video_batches")
+    batches.repartition(3, "channel").write.parquet(f"{tmp_out}/video_batches.parquet")
+    cols = ["channel", "window_start", "window_end", "n_records"]
+    assert_same_rows(rows_of_spark(streams.hourly_fetch_volume(spark, tmp_out), cols),
+                     rows_of_spark(streams.hourly_fetch_volume(spark, sf_dir), cols))
+    assert streams.streaming_video_ingest(spark, tmp_out).count() == q.latest_video_snapshot(spark, sf_dir).count() > 0

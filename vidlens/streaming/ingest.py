@@ -42,7 +42,8 @@ def read_video_batches_stream(spark: SparkSession, folder: str, file_glob: str =
 
 
 def _table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_video_batches_stream(spark, data_dir, "video_batches.parquet")
+    # As a pattern, the path may name a single file as well as a folder of files.
+    return read_video_batches_stream(spark, f"{data_dir.rstrip('/')}/video_batches[.]parquet")
 
 
 def _start(df: DataFrame, write, checkpoint: str, mode: str = "append") -> StreamingQuery:
