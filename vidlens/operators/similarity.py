@@ -1,8 +1,8 @@
 """Cosine similarity between channel word-count vectors.
 
 Pairs above a threshold are found from hashed signatures. Each channel's most similar
-ones are exact: every pair of channel blocks is multiplied inside one task
-(:mod:`vidlens.operators.gram`), and only the best candidates leave it.
+ones are exact. Both compare blocks of packed vectors inside one task
+(:mod:`vidlens.operators.vector_blocks`), and only the pairs asked for leave it.
 """
 
 from __future__ import annotations
@@ -14,23 +14,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlens.operators.gram import top_cosine_candidates
+from vidlens.operators.vector_blocks import most_similar, pack_vectors
 from vidlens.session import cut_lineage
 
 
-def nonzero_channels(entries: DataFrame) -> DataFrame:
-    """Channels with at least one non-zero vector entry."""
-    return entries.where(F.col("value") != 0).select("channel").distinct()
-
-
-def similar_channels_topk(entries: DataFrame, top: int = 5, block_size: int = 256) -> DataFrame:
+def similar_channels_topk(entries: DataFrame, top: int = 5) -> DataFrame:
     """channel, rank, other_channel, cosine: each channel's ``top`` most similar channels.
 
     Ties (within 1e-12) are ordered by the other channel's name; zero-vector
     channels take no part.
     """
-    channels = nonzero_channels(entries)
-    candidates = top_cosine_candidates(entries, channels, top, block_size)
+    candidates = most_similar(cut_lineage(pack_vectors(entries)), top).withColumnsRenamed({"name": "channel", "other": "other_channel"})
     w = Window.partitionBy("channel").orderBy(F.desc(F.round("cosine", 12)), F.asc("other_channel"))
     return (candidates.select("*", F.row_number().over(w).alias("rank"))
             .where(F.col("rank") <= top)
