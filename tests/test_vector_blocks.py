@@ -32,3 +32,13 @@ def test_top_channels_over_several_blocks(spark):
 def test_vectors_are_sent_to_few_blocks_however_many_there_are(spark):
     entries = spark.range(9000).select(F.concat(F.lit("c"), "id").alias("channel"), (F.col("id") % 7).alias("dim"), F.lit(1.0).alias("value"))
     assert count_blocks(pack_vectors(entries)) == 16
+
+
+def test_closest_channels_equal_plain_cosines(spark):
+    entries, unit = _counts(spark, 300)
+    counts = entries.select("channel", F.col("dim").cast("string").alias("word"), F.col("value").cast("long").alias("n"))
+    profiles = counts.where("channel < 'c00040'").select(F.substring("channel", 2, 5).cast("long").alias("user_id"), "word", "n")
+    found = similarity.closest_channels(profiles, counts)
+    cosines = np.round(unit[:40] @ unit.T, 12)
+    want = {(u, int(c)) for u in range(40) for c in np.lexsort((np.arange(300), -cosines[u]))[:5]}
+    assert {(r.user_id, int(r.channel[1:])) for r in found.collect()} == want

@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlens.operators.vector_blocks import most_similar, pack_vectors
+from vidlens.operators.text import index_vocabulary, vocabulary
+from vidlens.operators.vector_blocks import closest, most_similar, pack_vectors
 from vidlens.session import cut_lineage
 
 
@@ -52,18 +53,15 @@ def recommended_titles(similar: DataFrame, selected: DataFrame, top: int = 10) -
 def closest_channels(profiles: DataFrame, counts: DataFrame, top: int = 5) -> DataFrame:
     """user_id, channel of the ``top`` channels whose word counts have the greatest cosine with a viewer's.
 
-    ``profiles`` has user_id, word, n and ``counts`` channel, word, n. Only viewers and
-    channels that share a word meet. Ties (within 1e-12) go by the channel's name.
+    ``profiles`` has user_id, word, n and ``counts`` channel, word, n. Only cosines above 0
+    count. Ties (within 1e-12) go by the channel's name.
     """
-    norms = counts.groupBy("channel").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
-    # A viewer's own norm scales all cosines alike, but ties are judged on true cosines.
-    own = profiles.groupBy("user_id").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("own_norm"))
-    dots = (profiles.withColumnRenamed("n", "seen").join(counts, "word").groupBy("user_id", "channel")
-            .agg(F.sum(F.col("seen") * F.col("n")).alias("dot")))
-    cosines = dots.join(norms, "channel").join(own, "user_id").select(
-        "user_id", "channel", F.round(F.col("dot") / (F.col("norm") * F.col("own_norm")), 12).alias("cosine"))
-    order = Window.partitionBy("user_id").orderBy(F.desc("cosine"), "channel")
-    return cosines.select("*", F.row_number().over(order).alias("place")).where(F.col("place") <= top).select("user_id", "channel")
+    dims = cut_lineage(index_vocabulary(vocabulary(counts.select("word").unionByName(profiles.select("word")))))
+    packed = lambda of, name: cut_lineage(pack_vectors(of.join(dims, "word").select(name, "dim", F.col("n").alias("value")), name))
+    found = closest(packed(profiles, "user_id"), packed(counts, "channel"), top)
+    order = Window.partitionBy("name").orderBy(F.desc(F.round("cosine", 12)), "other")
+    return (found.select("*", F.row_number().over(order).alias("place")).where(F.col("place") <= top)
+            .select(F.col("name").alias("user_id"), F.col("other").alias("channel")))
 
 
 def titles_for_viewers(history: DataFrame, videos: DataFrame, words: DataFrame, counts: DataFrame, selected: DataFrame,
