@@ -34,6 +34,18 @@ def test_vectors_are_sent_to_few_blocks_however_many_there_are(spark):
     assert count_blocks(pack_vectors(entries)) == 16
 
 
+def test_hashed_pairs_are_verified_without_joining_vectors(spark, capsys):
+    entries, unit = _counts(spark, 600)
+    pairs = similarity.hashed_similar_pairs(entries, 0.8)
+    found = {(int(r.channel_a[1:]), int(r.channel_b[1:])): r.cosine for r in pairs.collect()}
+    cosines = unit @ unit.T
+    want = {(int(a), int(b)) for a, b in zip(*np.nonzero(np.triu(cosines >= 0.8, 1)))}
+    assert found.keys() <= want and len(found) >= 0.9 * len(want)
+    assert all(np.isclose(c, cosines[pair]) for pair, c in found.items())
+    pairs.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_closest_channels_equal_plain_cosines(spark):
     entries, unit = _counts(spark, 300)
     counts = entries.select("channel", F.col("dim").cast("string").alias("word"), F.col("value").cast("long").alias("n"))

@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlens.operators.text import index_vocabulary, vocabulary
-from vidlens.operators.vector_blocks import closest, most_similar, pack_vectors
+from vidlens.operators.vector_blocks import Block, block_pairs, closest, most_similar, pack_vectors, ranges
 from vidlens.session import cut_lineage
 
 
@@ -95,65 +95,106 @@ MISSED = 0.02
 # more of them than expected may differ: 1 of 2000 pairs exactly at the threshold is beyond that.
 COMPARED_BITS = 256
 SPREAD = 3.3
-SIGNATURES = "channel string, norm double, compared array<long>, bands array<long>"
+SIGNATURES = "name string, dims array<int>, vals array<double>, compared array<long>, bands array<long>"
+HASHED_STRIP = 256  # channels whose candidates are looked up at a time
 
 
 def _side_bits(dims: np.ndarray, values: np.ndarray, n_bits: int) -> np.ndarray:
     """On which side of each of ``n_bits`` random hyperplanes a sparse vector lies."""
     words = np.arange(-(-n_bits // 64), dtype=np.uint64)
-    total = np.zeros(len(words) * 64)
-    for at in range(0, len(dims), 1024):
+    above = np.zeros(len(words) * 64)
+    for at in range(0, len(dims), 128):
         # splitmix64 of dimension and word number: a hyperplane's sign for a dimension is the same in every task.
-        x = (dims[at:at + 1024, None].astype(np.uint64) * np.uint64(len(words)) + words + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        x = (dims[at:at + 128, None].astype(np.uint64) * np.uint64(len(words)) + words + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        signs = np.unpackbits((x ^ (x >> np.uint64(31))).view(np.uint8), axis=1)
-        total += values[at:at + 1024] @ (signs * 2.0 - 1.0)
-    return total[:n_bits] > 0
+        positive = np.unpackbits((x ^ (x >> np.uint64(31))).view(np.uint8), axis=1)
+        above += values[at:at + 128].astype(np.float32) @ positive.astype(np.float32)
+    return 2 * above[:n_bits] > values.sum()
 
 
-def signatures(entries: DataFrame, band_bits: int, n_bands: int) -> DataFrame:
-    """channel, norm, compared, bands of every non-zero vector: ``n_bands`` numbers of ``band_bits`` bits each."""
+def signatures(packed: DataFrame, band_bits: int, n_bands: int) -> DataFrame:
+    """Packed vectors with their signatures: compared, and bands, which are ``n_bands`` numbers of ``band_bits`` bits each."""
     n_bits = max(band_bits * n_bands, COMPARED_BITS)
     powers = 1 << np.arange(band_bits, dtype=np.int64)
 
     def sign(batches):
         for batch in batches:
-            rows = []
-            for channel, vector in zip(batch["channel"], batch["vector"]):
-                dims, values = np.array([e["dim"] for e in vector]), np.array([e["value"] for e in vector], float)
-                bits = _side_bits(dims, values, n_bits)
-                rows.append((channel, float(np.sqrt(values @ values)), np.packbits(bits[:COMPARED_BITS]).view(np.int64),
-                             bits[:band_bits * n_bands].reshape(n_bands, band_bits) @ powers))
-            yield pd.DataFrame(rows, columns=["channel", "norm", "compared", "bands"])
+            bits = [_side_bits(dims.values.to_numpy(), vals.values.to_numpy(), n_bits) for dims, vals in zip(batch["dims"], batch["vals"])]
+            compared = [np.packbits(b[:COMPARED_BITS]).view(np.int64) for b in bits]
+            bands = [b[:band_bits * n_bands].reshape(n_bands, band_bits) @ powers for b in bits]
+            yield pa.RecordBatch.from_arrays([batch["name"], batch["dims"], batch["vals"], pa.array(compared, pa.list_(pa.int64())),
+                                              pa.array(bands, pa.list_(pa.int64()))], ["name", "dims", "vals", "compared", "bands"])
 
-    vectors = entries.groupBy("channel").agg(F.collect_list(F.struct("dim", "value")).alias("vector"))
-    return vectors.mapInPandas(sign, SIGNATURES)
-
-
-def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
-    """channel_a, channel_b of signatures that share a band and differ in few enough bits to reach the threshold."""
-    differing = math.acos(threshold) / math.pi
-    most = COMPARED_BITS * differing + SPREAD * math.sqrt(COMPARED_BITS * differing * (1 - differing))
-    side = lambda name: signed.select(F.col("channel").alias(f"channel_{name}"), F.col("compared").alias(name),
-                                      F.posexplode("bands").alias("band_no", "band"))
-    differ = sum((F.bit_count(F.get("a", i).bitwiseXOR(F.get("b", i))) for i in range(COMPARED_BITS // 64)), F.lit(0))
-    return (side("a").join(side("b"), ["band_no", "band"]).where((F.col("channel_a") < F.col("channel_b")) & (differ <= most))
-            .select("channel_a", "channel_b").distinct())
+    return packed.mapInArrow(sign, SIGNATURES)
 
 
 def sign_channels(entries: DataFrame, threshold: float) -> DataFrame:
-    """Signatures whose bands fit the number of channels and the threshold.
+    """Packed vectors with signatures whose bands fit the number of channels and the threshold.
 
     A band has as many bits as the number of channels has digits in base two, so that a
     channel shares each band with about one unrelated channel, however many there are.
     There are enough bands for a pair at the threshold to share one. They are stored.
     """
-    n = entries.select("channel").distinct().count()
-    band_bits = max(MIN_BAND_BITS, n.bit_length())
+    packed = cut_lineage(pack_vectors(entries))
+    band_bits = max(MIN_BAND_BITS, packed.count().bit_length())
     agreeing = (1 - math.acos(threshold) / math.pi) ** band_bits
     n_bands = 1 if agreeing == 1 else math.ceil(math.log(MISSED) / math.log(1 - agreeing))
-    return cut_lineage(signatures(entries, band_bits, n_bands))
+    return cut_lineage(signatures(packed, band_bits, n_bands))
+
+
+def _sharing_a_band(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``a`` and of ``b`` (channels by bands) that have an equal band, each pair once."""
+    shared = np.zeros((len(a), len(b)), bool)
+    for own, other in zip(a.T, b.T):
+        order = np.argsort(other, kind="stable")
+        first, end = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
+        shared[np.repeat(np.arange(len(own)), end - first), order[ranges(first, end - first)]] = True
+    return np.nonzero(shared)
+
+
+def _cosines(a: Block, b: Block, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Exact cosines of the given pairs, which are in order of ``rows``."""
+    out, dense = np.empty(len(rows)), np.zeros(max(a.dims.max(), b.dims.max()) + 1)
+    chosen, starts = np.unique(rows, return_index=True)
+    for row, first, end in zip(chosen, starts, np.append(starts[1:], len(rows))):
+        own, cols = slice(a.ends[row], a.ends[row + 1]), others[first:end]
+        dense[a.dims[own]] = a.values[own]
+        lengths = b.ends[cols + 1] - b.ends[cols]
+        at = ranges(b.ends[cols], lengths)
+        dots = np.add.reduceat(b.values[at] * dense[b.dims[at]], np.cumsum(lengths) - lengths)
+        out[first:end] = dots / (a.norms[row] * b.norms[cols])
+        dense[a.dims[own]] = 0
+    return out
+
+
+def _hashed_pairs(signed: DataFrame, threshold: float, verified: bool) -> DataFrame:
+    """channel_a, channel_b, cosine of candidates; if ``verified``, with exact cosines and only from the threshold on."""
+    differing = math.acos(threshold) / math.pi
+    most = COMPARED_BITS * differing + SPREAD * math.sqrt(COMPARED_BITS * differing * (1 - differing))
+
+    def task(a: Block, b: Block, same: bool) -> pa.Table:
+        bands, compared = ([np.stack(x.table[c].to_numpy()).view(np.uint64) for x in (a, b)] for c in ("bands", "compared"))
+        found = []
+        for low in range(0, len(a), HASHED_STRIP):
+            rows, others = _sharing_a_band(bands[0][low:low + HASHED_STRIP], bands[1])
+            rows = rows + low
+            near = np.bitwise_count(compared[0][rows] ^ compared[1][others]).sum(axis=1) <= most
+            if same:
+                near &= rows < others
+            rows, others = rows[near], others[near]
+            cosines = _cosines(a, b, rows, others) if verified else np.ones(len(rows))
+            reached = cosines >= threshold - 1e-12
+            found.append((rows[reached], others[reached], cosines[reached]))
+        rows, others, cosines = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"name": a.names.take(pa.array(rows)), "other": b.names.take(pa.array(others)), "cosine": cosines})
+
+    return block_pairs(signed, task).select(F.least("name", "other").alias("channel_a"), F.greatest("name", "other").alias("channel_b"), "cosine")
+
+
+def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
+    """channel_a, channel_b of signatures that share a band and differ in few enough bits to reach the threshold."""
+    return _hashed_pairs(signed, threshold, verified=False).select("channel_a", "channel_b")
 
 
 def hashed_similar_pairs(entries: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -162,14 +203,6 @@ def hashed_similar_pairs(entries: DataFrame, threshold: float = 0.8) -> DataFram
     Each bit of a channel's signature says on which side of a random hyperplane its
     vector lies, so similar vectors share many bits. Channels with an equal band of bits
     are compared by more bits, and exact cosines are computed for those still similar.
+    All this happens where two blocks of channels meet, so candidates never leave a task.
     """
-    filled = cut_lineage(entries.where(F.col("value") != 0).select("channel", "dim", "value"))
-    signed = sign_channels(filled, threshold)
-    pairs = candidate_pairs(signed, threshold)
-    side = lambda name: filled.select(F.col("channel").alias(f"channel_{name}"), "dim", F.col("value").alias(name))
-    norm = lambda name: signed.select(F.col("channel").alias(f"channel_{name}"), F.col("norm").alias(f"norm_{name}"))
-    dots = (pairs.join(side("a"), "channel_a").join(side("b"), ["channel_b", "dim"])
-            .groupBy("channel_a", "channel_b").agg(F.sum(F.col("a") * F.col("b")).alias("dot")))
-    return (dots.join(norm("a"), "channel_a").join(norm("b"), "channel_b")
-            .select("channel_a", "channel_b", (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("cosine"))
-            .where(F.col("cosine") >= threshold - 1e-12))
+    return _hashed_pairs(sign_channels(entries, threshold), threshold, verified=True)
