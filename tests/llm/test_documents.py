@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import re
+import timeit
 from collections import Counter
 
 import numpy as np
@@ -247,6 +249,14 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert [(r.lang, r.words) for r in found[100].lang_runs] == [("de", 60), ("en", 20)]
 
 
+def test_words_are_split_fast_and_without_number_signs():
+    assert word_language.words_of("½ Cup a²b Ⅷ 12 x_y") == ["cup", "a", "b", "x", "y"]
+    assert word_language.words_of(None) == []
+    text, plain = prose(1, 50_000), re.compile(r"[^\W\d_]+")
+    least = lambda f: min(timeit.repeat(lambda: f(text), number=1, repeat=5))
+    assert least(word_language.words_of) < 5 * least(plain.findall)
+
+
 def test_messages_equal_a_plain_chain():
     rng = np.random.default_rng(0)
     evidence, starts, moves = rng.random((37, 3)), rng.random(37) < 0.2, rng.random((3, 3))

@@ -18,9 +18,10 @@ from vidlens.llm.linear_model import HASH_STEPS
 from vidlens.llm.text_batches import with_text_columns
 from vidlens.llm.word_codes import WordCodes, mixed
 
-# Signs such as ½ or Ⅷ count as word characters in patterns, but aren't letters.
+WORD = re.compile(r"[^\W\d_]+")
+# Signs such as ½ or Ⅷ count as word characters in patterns, but aren't letters. Matching without them is slow.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 FEATURE_BITS = 18
 LONGEST_GRAM = 4
 KEPT_WORDS = 500_000
@@ -32,6 +33,13 @@ RESCALE_STEPS = 8  # words between two rescalings of the messages
 SEGMENT_WORDS, SEGMENTS = 25, 4
 
 
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters, in lower case."""
+    lowered = (text or "").lower()
+    words = WORD.findall(lowered)
+    return words if not words or "".join(words).isalpha() else LETTERS.findall(lowered)
+
+
 def word_features(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
     """Entries (word number, feature) of n-grams, with blanks as word ends, and of whole words."""
     chars = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -149,7 +157,7 @@ def train(passages: list[tuple[str, str]], steps: int = 40, rate: float = 0.15,
     languages = sorted({language for language, _ in passages})
     segments = []
     for language, text in passages:
-        words = WORD.findall(text.lower())
+        words = words_of(text)
         segments += [(languages.index(language), words[i:i + SEGMENT_WORDS]) for i in range(0, len(words), SEGMENT_WORDS)]
     order = np.random.default_rng(0).permutation(len(segments))
     segments = [segments[i] for i in order]
@@ -215,7 +223,7 @@ def label_languages(docs: DataFrame, trained_on: Column, language: str = "lang",
         model = LanguageModel(*parts.value)
 
         def compute(texts: list) -> dict:
-            words = [WORD.findall((t or "").lower()) if model.languages else [] for t in texts]
+            words = [words_of(t) if model.languages else [] for t in texts]
             names, scores, runs = [UNDETERMINED] * len(texts), [0.0] * len(texts), [[] for _ in texts]
             if filled := [i for i, w in enumerate(words) if w]:
                 chances = model.label([words[i] for i in filled])
