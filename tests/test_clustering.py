@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vidlens.operators import clustering as C
 from vidlens.operators import kernel_kmeans
@@ -105,6 +106,25 @@ def test_hashed_seeds_are_distinct_prefixes(spark):
     assert all(by_k[9][c] == by_k[5][c] for c in range(5))
 
 
+@pytest.mark.parametrize("word", [False, True])
+def test_distances_do_not_depend_on_the_size_of_blocks(spark, monkeypatch, word):
+    """Many small blocks and parts of centres, with numbers or words as dimensions, give the plain distances."""
+    monkeypatch.setattr(C, "BLOCK_ENTRIES", 7)
+    x = np.random.default_rng(5).poisson(0.7, size=(20, 6))
+    x[4] = 0
+    entries, channels = _entries(spark, {f"c{i:02d}": list(v) for i, v in enumerate(x)})
+    if word:
+        entries = entries.withColumn("dim", F.concat(F.lit("w"), "dim"))
+    start = {2: [3, 4], 3: [0, 1, 2]}
+    cents = C.seed_centroids(entries, C.seeds_frame(spark, {k: [f"c{i:02d}" for i in idx] for k, idx in start.items()}))
+    norms = C.point_norms(entries, channels)
+    want = {(k, f"c{i:02d}", c): float(((x[i] - x[s]) ** 2).sum()) for k, idx in start.items() for c, s in enumerate(idx) for i in range(20)}
+    assert {(r.k, r.channel, r.cluster): r.d2 for r in C.centroid_distances(entries, norms, cents).collect()} == want
+    only = spark.createDataFrame([(2, "c07"), (3, "c07"), (3, "c04")], "k int, channel string")
+    some = {(r.k, r.channel, r.cluster): r.d2 for r in C.centroid_distances(entries, norms, cents, only).collect()}
+    assert some == {key: d2 for key, d2 in want.items() if key[:2] in {(2, "c07"), (3, "c07"), (3, "c04")}}
+
+
 def test_fewer_distances_are_computed_from_round_to_round(spark):
     """Groups that lie apart soon keep their labels by bounds alone; the result equals plain k-means."""
     rng = np.random.default_rng(3)

@@ -21,13 +21,18 @@ active set once it has converged.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlens.config import DEFAULT_MAX_ITER, TIE_RELATIVE
 from vidlens.functions.ranking import rank_distinct
+from vidlens.operators.vector_blocks import BLOCK_ENTRIES
 from vidlens.session import cut_lineage
 
 
@@ -40,14 +45,22 @@ class Centroids:
 
     totals: DataFrame
     sizes: DataFrame
+    packed: DataFrame | None = None  # if stored: k, cluster, m, dims, totals, one row per centre
+
+    def pack(self) -> DataFrame:
+        """k, cluster, m, dims, totals: one row per centre."""
+        if self.packed is not None:
+            return self.packed
+        entry = F.struct("dim", F.col("total").cast("double").alias("total"))
+        sums = self.totals.groupBy("k", "cluster").agg(F.collect_list(entry).alias("_entries"))
+        return self.sizes.join(sums, ["k", "cluster"], "left").select(
+            "k", "cluster", "m", F.col("_entries.dim").alias("dims"), F.col("_entries.total").alias("totals"))
 
     def materialise(self) -> "Centroids":
         """Write sums and sizes as one table and return both views of it."""
-        table = cut_lineage(self.sizes.join(self.totals, ["k", "cluster"], "left")
-                            .select("k", "cluster", "m", "dim", "total"))
-        totals = table.where(F.col("dim").isNotNull()).select("k", "cluster", "dim", "total")
-        sizes = table.select("k", "cluster", "m").distinct()
-        return Centroids(totals, sizes)
+        table = cut_lineage(self.pack())
+        totals = table.select("k", "cluster", F.inline(F.arrays_zip(F.col("dims").alias("dim"), F.col("totals").alias("total"))))
+        return Centroids(totals, table.select("k", "cluster", "m"), table)
 
     def with_empty_from(self, previous: "Centroids") -> "Centroids":
         """These centres, but the previous one where a cluster has no member."""
@@ -58,8 +71,8 @@ class Centroids:
             filled.unionByName(kept))
 
     def only(self, ks: list[int]) -> "Centroids":
-        return Centroids(self.totals.where(F.col("k").isin(ks)),
-                         self.sizes.where(F.col("k").isin(ks)))
+        chosen = F.col("k").isin(ks)
+        return Centroids(self.totals.where(chosen), self.sizes.where(chosen), None if self.packed is None else self.packed.where(chosen))
 
 
 def point_norms(entries: DataFrame, channels: DataFrame) -> DataFrame:
@@ -101,35 +114,82 @@ def seed_centroids(entries: DataFrame, seeds: DataFrame) -> Centroids:
     return Centroids(totals, sizes)
 
 
-def _centre_stats(cents: Centroids) -> DataFrame:
-    csq = cents.totals.groupBy("k", "cluster").agg(
-        F.sum(F.col("total") * F.col("total")).alias("csq"))
-    return cents.sizes.join(csq, ["k", "cluster"], "left").fillna(0.0, ["csq"])
-
-
-def centroid_distances(entries: DataFrame, norms: DataFrame, cents: Centroids,
+@dataclass
+class Points:
+    """Packed vectors of all channels, zero ones included (channel, sq, dims, vals), and the number of blocks they need."""
+
+    vectors: DataFrame
+    blocks: int
+
+
+def packed_points(entries: DataFrame, norms: DataFrame) -> Points:
+    """One stored row per channel, for many comparisons with centres."""
+    packed = entries.groupBy("channel").agg(F.collect_list(F.struct("dim", "value")).alias("_entries"))
+    vectors = cut_lineage(norms.join(packed, "channel", "left").select(
+        "channel", "sq", F.col("_entries.dim").alias("dims"), F.col("_entries.value").alias("vals")))
+    size = vectors.agg(F.sum(F.greatest(F.size("dims"), F.lit(1)))).first()[0] or 0
+    return Points(vectors, max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BLOCK_ENTRIES)))
+
+
+def _block_distances(points: pa.Table, centres: pa.Table) -> pa.Table:
+    """Squared distances of a block's points to the given centres, each point only for the k in its ``ks`` (null: all)."""
+    def flat(table: pa.Table, dims: str, values: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        lengths = pc.fill_null(pc.list_value_length(table[dims]), 0).to_numpy()
+        return pc.list_flatten(table[dims]), pc.list_flatten(table[values]).to_numpy(), lengths
+
+    dims, values, lengths = flat(points, "dims", "vals")
+    centre_dims, totals, centre_lengths = flat(centres, "dims", "totals")
+    # Dimensions may be numbers or words.
+    codes = pa.chunked_array([*dims.chunks, *centre_dims.chunks], dims.type).combine_chunks().dictionary_encode()
+    width, codes = len(codes.dictionary), codes.indices.to_numpy()
+    codes, centre_codes = codes[:len(dims)], codes[len(dims):]
+    owners, sq = np.repeat(np.arange(len(lengths)), lengths), points["sq"].to_numpy()
+    ends = np.append(0, np.cumsum(centre_lengths))
+    wanted = points["ks"].to_pylist()
+    rows_of = {k: np.flatnonzero([ks is None or k in ks for ks in wanted]) for k in set(centres["k"].to_pylist())}
+    out, dense = [], np.zeros(width)
+    for i, (k, cluster, m) in enumerate(zip(*(centres[c].to_pylist() for c in ("k", "cluster", "m")))):
+        own = slice(ends[i], ends[i + 1])
+        dense[centre_codes[own]] = totals[own]
+        dots = np.bincount(owners, values * dense[codes], len(lengths))
+        dense[centre_codes[own]] = 0
+        rows, m = rows_of[k], float(m)
+        d2 = (m * m * sq[rows] - 2.0 * m * dots[rows] + totals[own] @ totals[own]) / (m * m)
+        out.append(pa.table({"k": np.full(len(rows), k, np.int32), "channel": points["channel"].take(pa.array(rows)),
+                             "cluster": np.full(len(rows), cluster, np.int32), "d2": np.maximum(d2, 0.0)}))
+    return pa.concat_tables(out)
+
+
+def centroid_distances(entries: DataFrame, norms: DataFrame | Points, cents: Centroids,
                        only: DataFrame | None = None) -> DataFrame:
     """k, channel, cluster, d2 for every channel and every centre of every k, or of ``only`` the given (k, channel).
 
-    Dot products come from joining entries with the centres on dim. The full channel-by-centre grid is
-    generated from the small table of centre statistics, so pairs that share no
-    dimension still get their distance.
+    Blocks of packed vectors meet the centres inside tasks, so only distances leave them.
+    A task holds one block and up to ``BLOCK_ENTRIES`` entries of centres. ``norms`` may be
+    :func:`packed_points`, which are then not packed again.
     """
-    stats = _centre_stats(cents)
+    points = norms if isinstance(norms, Points) else packed_points(entries, norms)
+    centres = cents.pack()
+    size = centres.agg(F.sum(F.greatest(F.size("dims"), F.lit(1)))).first()[0] or 1
+    parts = math.ceil(size / BLOCK_ENTRIES)
+    vectors = points.vectors
     if only is None:
-        grid = norms.select("channel", "sq", F.inline(stats.select(F.collect_list(F.struct("k", "cluster", "m", "csq"))).scalar()))
-        met = entries.join(cents.totals, "dim")
+        vectors = vectors.withColumn("ks", F.lit(None).cast("array<int>"))
     else:
-        per_k = stats.groupBy("k").agg(F.collect_list(F.struct("cluster", "m", "csq")).alias("_centres"))
-        grid = (only.select("k", "channel").join(norms, "channel").join(per_k, "k")
-                .select("k", "channel", "sq", F.inline("_centres")))
-        met = only.select("k", "channel").join(entries, "channel").join(cents.totals, ["k", "dim"])
-    dots = met.groupBy("k", "cluster", "channel").agg(F.sum(F.col("value") * F.col("total")).alias("dot"))
-    m = F.col("m").cast("double")
-    numerator = m * m * F.col("sq") - 2.0 * m * F.coalesce(F.col("dot"), F.lit(0.0)) + F.col("csq")
-    return (grid.join(dots, ["k", "cluster", "channel"], "left")
-            .select("k", "channel", "cluster",
-                    F.greatest(numerator / (m * m), F.lit(0.0)).alias("d2")))
+        vectors = vectors.join(only.groupBy("channel").agg(F.collect_list("k").alias("ks")), "channel")
+    left = vectors.select("*", F.pmod(F.xxhash64("channel"), F.lit(points.blocks)).cast("int").alias("block"),
+                          F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    right = centres.select("*", F.explode(F.sequence(F.lit(0), F.lit(points.blocks - 1))).alias("block"),
+                           F.pmod(F.xxhash64("k", "cluster"), F.lit(parts)).cast("int").alias("part"))
+
+    def run(a: pa.Table, b: pa.Table) -> pa.Table:
+        return _block_distances(a, b) if len(a) and len(b) else pa.table(
+            {"k": pa.array([], pa.int32()), "channel": pa.array([], a["channel"].type), "cluster": pa.array([], pa.int32()),
+             "d2": pa.array([], pa.float64())})
+
+    channel = vectors.schema["channel"].dataType.simpleString()
+    return left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(
+        run, f"k int, channel {channel}, cluster int, d2 double")
 
 
 def nearest(distances: DataFrame, keys: tuple[str, ...] = ("k", "channel"),
@@ -149,7 +209,7 @@ def nearest(distances: DataFrame, keys: tuple[str, ...] = ("k", "channel"),
     return chosen.select(*keys, "cluster", d2.alias("d2"), *[F.array_min(others).alias("other_d2")] * second)
 
 
-def assign_clusters(entries: DataFrame, norms: DataFrame, cents: Centroids) -> DataFrame:
+def assign_clusters(entries: DataFrame, norms: DataFrame | Points, cents: Centroids) -> DataFrame:
     """k, channel, cluster, d2: each channel's nearest centre."""
     return nearest(centroid_distances(entries, norms, cents))
 
@@ -217,7 +277,7 @@ def _counts_by_k(df: DataFrame) -> dict[int, int]:
     return {row["k"]: row["n"] for row in df.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _bounded_labels(entries: DataFrame, norms: DataFrame, cents: Centroids, previous: DataFrame, moves: DataFrame) -> DataFrame:
+def _bounded_labels(entries: DataFrame, norms: Points, cents: Centroids, previous: DataFrame, moves: DataFrame) -> DataFrame:
     """Labels after the centres moved; distances are computed only for channels whose bounds meet."""
     bounds = previous.join(F.broadcast(moves), ["k", "cluster"]).select(
         "k", "channel", "cluster", (F.col("upper") + F.col("move")).alias("upper"), (F.col("lower") - F.col("most")).alias("lower"))
@@ -250,7 +310,7 @@ def kmeans(entries: DataFrame, channels: DataFrame, seeds: DataFrame | Centroids
     """
     spark = entries.sparkSession
     entries = cut_lineage(entries.select("channel", "dim", "value"))
-    norms = cut_lineage(point_norms(entries, channels))
+    norms = packed_points(entries, point_norms(entries, channels))
     cents = (seeds if isinstance(seeds, Centroids) else seed_centroids(entries, seeds)).materialise()
     active = sorted(_counts_by_k(cents.sizes))
     final_labels, final_cents, rounds = [], [], []
