@@ -122,24 +122,30 @@ def _top_rows(names: pa.Array, others: pa.Array, found: list, top: int) -> pa.Ta
     return pa.table({"name": names.take(pa.array(rows)), "other": others.take(pa.array(cols)), "cosine": cosines})
 
 
-def block_pairs(packed: DataFrame, task: Callable[[Block, Block, bool], pa.Table]) -> DataFrame:
-    """name, other, cosine: ``task(a, b, same)`` for every two blocks of the stored vectors, and each with itself (``same``)."""
-    n = count_blocks(packed)
-    block = F.pmod(F.xxhash64("name"), F.lit(n)).cast("int")
+def block_pairs(packed: DataFrame, task: Callable[[Block, Block, bool], pa.Table], value: str = "cosine") -> DataFrame:
+    """name, other, ``value``: ``task(a, b, same)`` for every two blocks of the stored vectors, and each with itself (``same``).
+
+    Vectors are dealt into blocks by their column ``block``, if there is one, else by a hash.
+    """
+    if "block" in packed.columns:
+        n, block = (packed.agg(F.max("block")).first()[0] or 0) + 1, F.col("block")
+    else:
+        n = count_blocks(packed)
+        block = F.pmod(F.xxhash64("name"), F.lit(n)).cast("int")
     columns = lambda: [F.col(c).alias(c) for c in packed.columns]
     left = packed.select(block.alias("i"), F.explode(F.sequence(block, F.lit(n - 1))).alias("j"), *columns())
     right = packed.select(F.explode(F.sequence(F.lit(0), block)).alias("i"), block.alias("j"), *columns())
-    return _meet(left, right, lambda a, b: task(a, b, a.table["i"][0] == b.table["j"][0]))
+    return _meet(left, right, lambda a, b: task(a, b, a.table["i"][0] == b.table["j"][0]), value)
 
 
-def _meet(left: DataFrame, right: DataFrame, task: Callable[[Block, Block], pa.Table]) -> DataFrame:
+def _meet(left: DataFrame, right: DataFrame, task: Callable[[Block, Block], pa.Table], value: str = "cosine") -> DataFrame:
     def run(a: pa.Table, b: pa.Table) -> pa.Table:
         if len(a) and len(b):
             return task(Block(a), Block(b))
-        return pa.table({"name": pa.array([], a["name"].type), "other": pa.array([], b["name"].type), "cosine": pa.array([], pa.float64())})
+        return pa.table({"name": pa.array([], a["name"].type), "other": pa.array([], b["name"].type), value: pa.array([], pa.float64())})
 
     types = [df.schema["name"].dataType.simpleString() for df in (left, right)]
-    return left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(run, f"name {types[0]}, other {types[1]}, cosine double")
+    return left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(run, f"name {types[0]}, other {types[1]}, {value} double")
 
 
 def most_similar(packed: DataFrame, top: int) -> DataFrame:
