@@ -10,6 +10,8 @@ import timeit
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +134,21 @@ def test_near_copies_that_differ_where_others_do_are_found(spark):
     assert classes == {i: i % 1000 for i, _, _ in texts}
 
 
+def test_shared_shingles_are_counted_without_a_row_for_each_text_and_range():
+    rng, parts = np.random.default_rng(3), 16
+    passage = rng.integers(0, 2**64, 200, np.uint64)
+    texts = {n: np.r_[passage[n:n + 90], rng.integers(0, 2**64, 60, np.uint64)] for n in range(40)}
+    slices = [np.arange(0, 25), np.arange(20, 40)]  # five texts have a copy in the other slice
+    packed = pa.Table.from_batches([near_duplicates.packed_shingles(i, nodes, nodes, [texts[n] for n in nodes], parts)
+                                    for i, nodes in enumerate(slices)])
+    counted = pa.concat_tables(near_duplicates.count_shared(packed.filter(pc.equal(packed["part"], p))) for p in range(parts))
+    assert counted.num_rows == parts * len(slices)
+    uses = Counter(code for codes in texts.values() for code in codes.tolist())
+    for i, nodes in enumerate(slices):
+        total = near_duplicates.total_shared(counted.filter(pc.equal(counted["slice"], i))).to_pydict()
+        assert dict(zip(total["node"], total["shared"])) == {n: sum(uses[c] > 1 for c in texts[n].tolist()) for n in nodes}
+
+
 def test_similarity_is_the_share_of_codes_aligned():
     rng = random.Random(5)
     for _ in range(60):

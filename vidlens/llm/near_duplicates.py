@@ -18,10 +18,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,10 +174,17 @@ def candidate_pairs(grouped: DataFrame) -> DataFrame:
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
-def packed_shingles(nodes: np.ndarray, owners: np.ndarray, shingles: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """The shingles of some texts by range of code, packed by text: part, nodes, owners, counts, shingles.
+def slice_numbers() -> Iterator[int]:
+    """Numbers for the slices of texts that a task packs, different from those of any other task."""
+    return count(TaskContext.get().partitionId() << 32)
+
+
+def packed_shingles(number: int, nodes: np.ndarray, owners: np.ndarray, shingles: list[np.ndarray],
+                    parts: int) -> pa.RecordBatch:
+    """The shingles of a slice of texts by range of code, packed by text: part, slice, nodes, owners, counts, shingles.
 
     A shingle costs four bytes in the shuffle: the upper half of its code is in its part.
+    Owners are left out where each text is its own.
     """
     text = np.repeat(np.arange(len(nodes)), [len(s) for s in shingles])
     codes = np.concatenate(shingles)
@@ -184,40 +194,52 @@ def packed_shingles(nodes: np.ndarray, owners: np.ndarray, shingles: list[np.nda
     rows = []
     for own in np.split(order, starts[1:]) if len(used) else []:
         which, counts = np.unique(text[own], return_counts=True)
-        rows.append([x.tobytes() for x in (nodes[which], owners[which], counts.astype(np.int32), codes[own].astype(np.uint32))])
+        owned = owners[which] if owners is not nodes else owners[:0]
+        rows.append([x.tobytes() for x in (nodes[which], owned, counts.astype(np.int32), codes[own].astype(np.uint32))])
     packed = [pa.array([r[i] for r in rows], pa.binary()) for i in range(4)]
-    return pa.RecordBatch.from_arrays([pa.array(used), *packed], names=["part", "nodes", "owners", "counts", "shingles"])
+    return pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), number)), *packed],
+                                      names=["part", "slice", "nodes", "owners", "counts", "shingles"])
 
 
-PACKED = "part long, nodes binary, owners binary, counts binary, shingles binary"
+PACKED = "part long, slice long, nodes binary, owners binary, counts binary, shingles binary"
 
 
-def by_shingle(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of one range of codes, each shingle of each text: its text and code, its uses, and whether several owners have it."""
+def by_shingle(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts of one range of codes, and for each of their shingles: place of the text, code, uses, whether several owners have it."""
     nodes, owners, counts, shingles = (
         np.frombuffer(b"".join(part.column(n).to_pylist()), t)
         for n, t in (("nodes", np.int64), ("owners", np.int64), ("counts", np.int32), ("shingles", np.uint32)))
     order = np.argsort(shingles, kind="stable")
-    ranked, node, owner = shingles[order], np.repeat(nodes, counts)[order], np.repeat(owners, counts)[order]
+    ranked, text = shingles[order], np.repeat(np.arange(len(nodes)), counts)[order]
+    owner = (owners if len(owners) else nodes)[text]
     starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
     uses = np.diff(np.r_[starts, len(ranked)])
     mixed_up = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
-    return node, ranked, np.repeat(uses, uses), np.repeat(mixed_up, uses)
+    return nodes, text, ranked, np.repeat(uses, uses), np.repeat(mixed_up, uses)
 
 
 def count_shared(part: pa.Table) -> pa.Table:
-    """Of one range of codes, how many shingles of each text other owners have too: node, shared.
+    """Of one range of codes, how many shingles of each text other owners have too, packed by slice: slice, nodes, shared."""
+    nodes, text, _, _, mixed_up = by_shingle(part)
+    shared = np.bincount(text[mixed_up], minlength=len(nodes)).astype(np.int32)
+    ends = np.cumsum(pc.binary_length(part.column("nodes")).to_numpy() // nodes.itemsize)[:-1]
+    packed = [[x[s > 0].tobytes() for x in (n, s)] for n, s in zip(np.split(nodes, ends), np.split(shared, ends))]
+    return pa.table({"slice": part.column("slice"), "nodes": pa.array([p[0] for p in packed], pa.binary()),
+                     "shared": pa.array([p[1] for p in packed], pa.binary())})
 
-    Copies of a text in different slices are counted together, which only keeps a text too many.
-    """
-    node, _, _, mixed_up = by_shingle(part)
-    found, shared = np.unique(node[mixed_up], return_counts=True)
-    return pa.table({"node": found, "shared": shared})
+
+def total_shared(ranges: pa.Table) -> pa.Table:
+    """Of one slice, how many shingles of each text other owners have too, over all ranges of codes: node, shared."""
+    nodes, shared = (np.frombuffer(b"".join(ranges.column(n).to_pylist()), t)
+                     for n, t in (("nodes", np.int64), ("shared", np.int32)))
+    found, text = np.unique(nodes, return_inverse=True)
+    return pa.table({"node": found, "shared": np.bincount(text, shared, len(found)).astype(np.int64)})
 
 
 def count_uses(part: pa.Table) -> pa.Table:
     """Of one range of codes, the shingles of each text that other owners have too, with their uses: id, uses, shingles."""
-    node, ranked, uses, mixed_up = by_shingle(part)
+    nodes, text, ranked, uses, mixed_up = by_shingle(part)
+    node = nodes[text]
     own = np.flatnonzero(mixed_up)
     own = own[np.argsort(node[own], kind="stable")]
     found, starts = np.unique(node[own], return_index=True)
@@ -227,9 +249,13 @@ def count_uses(part: pa.Table) -> pa.Table:
 
 
 def sharing(packed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The ``texts`` (node, size) that share enough shingles with other owners to reach the least similarity."""
-    shared = (packed.groupBy("part").applyInArrow(count_shared, "node long, shared long")
-              .groupBy("node").agg(F.sum("shared").alias("shared")))
+    """The ``texts`` (node, size) that share enough shingles with other owners to reach the least similarity.
+
+    Counts stay packed by slice until they are added up, so a text has one row, however many ranges of codes there are.
+    """
+    shared = (packed.groupBy("part").applyInArrow(count_shared, "slice long, nodes binary, shared binary")
+              .groupBy("slice").applyInArrow(total_shared, "node long, shared long")
+              .groupBy("node").agg(F.max("shared").alias("shared")))  # copies in different slices have equal counts
     return texts.join(shared, "node").where(F.col("shared") >= F.col("size") * least - 1e-6).drop("shared")
 
 
@@ -243,13 +269,13 @@ def sharing_texts(texts: DataFrame, contents: DataFrame, least: float) -> DataFr
     parts = parts_of(contents)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
+        codes, numbers = WordCodes(), slice_numbers()
         for batch in batches:
             for piece in text_slices(batch, "body"):
                 words = [codes.of(words_of(t)) for t in piece.column("body").to_pylist()]
                 found = {node_of(xxhash.xxh3_128_digest(w.tobytes())): shingle_codes(w) for w in words}
                 nodes = np.fromiter(found, np.int64, len(found))
-                yield packed_shingles(nodes, nodes, list(found.values()), parts)
+                yield packed_shingles(next(numbers), nodes, nodes, list(found.values()), parts)
 
     return sharing(texts.select("body").mapInArrow(deal, PACKED), contents.select("id", "node", "size"), least).select("id")
 
@@ -264,10 +290,11 @@ def sharing_components(words: DataFrame, roots: DataFrame, least: float) -> Data
     parts = parts_of(rooted)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = slice_numbers()
         for batch in batches:
             if batch.num_rows:
                 shingles = [stored_shingles(w.values.to_numpy()) for w in batch.column("words")]
-                yield packed_shingles(batch.column("node").to_numpy(), batch.column("root").to_numpy(), shingles, parts)
+                yield packed_shingles(next(numbers), batch.column("node").to_numpy(), batch.column("root").to_numpy(), shingles, parts)
 
     return sharing(rooted.select("node", "root", "words").mapInArrow(deal, PACKED), rooted, least).withColumnRenamed("node", "id")
 
@@ -320,10 +347,11 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
     parts = parts_of(texts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = slice_numbers()
         for batch in batches:
             if batch.num_rows:
                 shingles = [occurrence_labelled(stored_shingles(w.values.to_numpy())) for w in batch.column("words")]
-                yield packed_shingles(batch.column("id").to_numpy(), batch.column("root").to_numpy(), shingles, parts)
+                yield packed_shingles(next(numbers), batch.column("id").to_numpy(), batch.column("root").to_numpy(), shingles, parts)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
